@@ -12,7 +12,8 @@ STATE_DIR_KEY = "aerotune.state.dir"
 
 
 def build_session(app: str = "aerotune", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE re-plans joins and aggregations at run time (coalescing small shuffle
@@ -30,6 +31,8 @@ def build_session(app: str = "aerotune", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -26,7 +26,8 @@ def scale_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     state = tempfile.mkdtemp(prefix="aerotune-test-")
-    session = (build_session("aerotune-tests", master="local[4]", shuffle_partitions=4))
+    session = build_session("aerotune-tests", master="local[4]", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setCheckpointDir(os.path.join(state, "rdd"))
     session.conf.set("aerotune.state.dir", state)
     session.sparkContext.setLogLevel("ERROR")
