@@ -85,5 +85,5 @@ def compare_with_sql(df, sql: str, data_dir: str) -> None:
     actual = [tuple(r) for r in df.collect()]
     con = duck(data_dir)
     cols = df.columns
-    expected = con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
+    expected = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})").fetchall()
     rows_equal(actual, expected)
