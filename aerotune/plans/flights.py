@@ -395,7 +395,9 @@ DELAY_TOTALS_MERGE_SQL = MONTHLY_DELAY_ALL_ENTITIES_SQL
 FLIGHT_LATEST_VERSION_SQL = f"""SELECT {', '.join(LATEST_COLUMNS)} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY year, month, day, airline_id, flight_num, origin_airport_id, dest_airport_id, crs_dep_time
-    ORDER BY loaded_at DESC, source_file DESC) AS rn
+    ORDER BY loaded_at DESC, source_file DESC, arr_delay DESC NULLS LAST,
+             arr_delay_minutes DESC NULLS LAST, cancelled DESC NULLS LAST,
+             unique_carrier DESC NULLS LAST, origin DESC NULLS LAST, dest DESC NULLS LAST) AS rn
   FROM flight_records) WHERE rn = 1"""
 
 FLIGHT_DUPLICATE_AUDIT_SQL = """WITH d AS (
