@@ -79,10 +79,21 @@ def feature_pipeline(label: str = "downloads", features: list[str] | None = None
                                outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=trees,
                                    maxDepth=depth, featureSubsetStrategy="all",
-                                   impurity="variance", seed=seed)
+                                   impurity="variance", seed=seed, cacheNodeIds=True,
+                                   maxMemoryInMB=1024)
     return Pipeline(stages=[tokens, artist_vec, title_vec, assemble, forest])
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` partitions (default: the cluster's cores).
+
+    Tree training makes one pass per level over the rows; a table read from a
+    single small file would otherwise train in one task.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
 def embedding_stages(model: PipelineModel) -> PipelineModel:
     """The fitted stages up to the assembled feature vector."""
     return PipelineModel(stages=model.stages[:-1])

@@ -179,7 +179,7 @@ def train_model(table_: DataFrame, model_path: str, label: str = "downloads",
     """Split, fit on the training rows only, save, reload and evaluate on the held-out rows."""
     scalars = scalars if scalars is not None else feat.SCALARS
     usable = table_.filter(F.col(label).isNotNull() & F.col("price").isNotNull())
-    marked = usable.withColumn("split", feat.split_column()).persist()
+    marked = feat.spread(usable.withColumn("split", feat.split_column())).persist()
     train = marked.filter(F.col("split") == "train")
     test = marked.filter(F.col("split") == "test")
     pipe = feat.feature_pipeline(label, scalars, trees, depth,

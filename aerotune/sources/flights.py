@@ -85,9 +85,12 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line",
     """
     line = F.col(line_col)
     fields = F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
-    staged = (lines.filter(line != "")
-              .withColumn("_fields", fields)
-              .withColumn("_quotes", F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    # The split runs once per line inside a generator: predicates on the typed
+    # columns or the reason cannot be pushed below it, so the regular
+    # expression is never copied into each of the ~60 places that read a field.
+    staged = lines.filter(line != "").select(
+        *lines.columns, F.inline(F.array(F.struct(fields.alias("_fields"), quotes.alias("_quotes")))))
     typed_cols, bad_flags = [], []
     for pos, (name, kind) in FEED_FIELDS.items():
         value, bad = _typed(F.get(F.col("_fields"), pos), kind)
