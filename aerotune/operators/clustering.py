@@ -49,8 +49,8 @@ def seed_centroids(points: DataFrame, k: int, seed: int) -> dict[str, list[tuple
     distinct = points.select("task", "x", "y").distinct()
     draw = F.xxhash64(F.lit(seed), F.col("x"), F.col("y"))
     w = Window.partitionBy("task").orderBy(draw, "x", "y")
-    rows = (distinct.withColumn("_i", F.row_number().over(w) - 1)
-            .filter(F.col("_i") < k).collect())
+    rows = (distinct.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") <= k).withColumn("_i", F.col("_rn") - 1).collect())
     out: dict[str, list[tuple]] = {}
     for r in sorted(rows, key=lambda r: (r["task"], r["_i"])):
         out.setdefault(r["task"], []).append((int(r["_i"]), r["x"], r["y"]))

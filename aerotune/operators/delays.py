@@ -46,10 +46,16 @@ def delay_entries(valid: DataFrame, penalty: float = CANCELLED_PENALTY) -> DataF
 
 
 def monthly_totals(entries: DataFrame) -> DataFrame:
-    """Entry count, delay sum and one of the names per (record_type, code, year, month)."""
-    return (entries.groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("flights"),
-                 F.sum("value").alias("delay_sum"),
+    """Entry count, delay sum and one of the names per (record_type, code, year, month).
+
+    The name is first a grouping key, so the heavy aggregation over all
+    entries is a hash aggregate on fixed-width buffers; the few names a code
+    has in a month are then collapsed with ``min`` on the small result.
+    """
+    by_name = (entries.groupBy(*KEY, "name")
+               .agg(F.count(F.lit(1)).alias("flights"), F.sum("value").alias("delay_sum")))
+    return (by_name.groupBy(*KEY)
+            .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum"),
                  F.min("name").alias("name")))
 
 
@@ -85,6 +91,7 @@ def keep_busiest(totals: DataFrame, top: DataFrame) -> DataFrame:
 
 def report_rows(totals: DataFrame, k: int = 5) -> DataFrame:
     """The monthly series of the ``k`` busiest airports and airlines."""
+    totals = totals.persist()
     top = busiest(entity_activity(totals), k)
     series = with_mean(keep_busiest(totals, top))
     return series.select("record_type", "code", "rank", "year", "month", "name",
