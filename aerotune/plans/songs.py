@@ -14,20 +14,12 @@ from aerotune.operators import clustering, songs
 from aerotune.operators.ordering import ordered_with_previous
 from aerotune.plans.common import out_dir
 from aerotune.sources import reports
+from aerotune.sources.songs import CATALOG_SCHEMA
 
 K = 3
 ROUNDS = 10
 SEED = 42
 
-CATALOG_COLUMNS = [
-    "track_id", "audio_md5", "end_of_fade_in", "start_of_fade_out", "analysis_sample_rate",
-    "duration", "loudness", "tempo", "time_signature", "time_signature_confidence", "key",
-    "key_confidence", "mode", "mode_confidence", "danceability", "energy", "song_id",
-    "artist_id", "artist_name", "artist_familiarity", "artist_hotttnesss", "artist_location",
-    "release", "title", "year", "song_hotttnesss", "genre",
-]
-CATALOG_SCHEMA = ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
-
 ASSOCIATION_PAIRS = [("loudness", "hotness"), ("loudness", "combined_hotness"),
                      ("length", "hotness"), ("length", "combined_hotness"),
                      ("tempo", "hotness"), ("tempo", "combined_hotness"),

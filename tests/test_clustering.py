@@ -144,3 +144,13 @@ def test_adjusted_rand_identity_and_cramers_v(spark):
     chi2 = ((obs - exp) ** 2 / exp).sum()
     assert v.songs == 24
     assert abs(v.cramers_v - math.sqrt(chi2 / (24 * 1))) < 1e-12
+
+
+def test_block_approximation_agrees_with_exact(spark, sf01):
+    from aerotune.plans import songs
+    pts = songs._points(spark, sf01).filter("task = 'combined_hotness'")
+    exact = clustering.agglomerate(pts, 3)
+    approx = clustering.agglomerate_blocks(pts, 3, block=200)
+    ari = clustering.adjusted_rand(exact, approx, ["task"], ["track_id"]).first()
+    assert ari.points == pts.count()
+    assert ari.ari >= 0.9

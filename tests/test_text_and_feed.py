@@ -75,3 +75,42 @@ def test_feed_table_matches_csv_module(spark, sf01):
         if got.reason is None:
             assert (got.dest or "") == fields[23] and (got.origin_city or "") == fields[15]
             assert got.crs_dep_time == (int(fields[29]) if fields[29] else None)
+
+
+def test_flight_file_round_trip(spark, sf01, tmp_path):
+    from aerotune.sources.flights import read_flight_files
+    lines = spark.read.parquet(f"{sf01}/flight_feed.parquet")
+    lines.select("line").write.text(str(tmp_path / "raw"))
+    from_files = read_flight_files(spark, str(tmp_path / "raw"))
+    from_table = feed.parse_flight_lines(lines)
+    key = ["reason", "year", "month", "day", "airline_id", "flight_num", "dest", "arr_delay"]
+    assert sorted((tuple(r) for r in from_files.select(*key).collect()), key=str) == \
+        sorted((tuple(r) for r in from_table.select(*key).collect()), key=str)
+
+
+def test_song_file_round_trips(spark, sf01, tmp_path):
+    from aerotune.sources import songs as song_files
+    catalog = spark.read.parquet(f"{sf01}/song_catalog.parquet")
+    clean = catalog.filter(~F.exists(F.array(*catalog.columns), lambda c: c.contains(";")))
+    clean.write.option("sep", ";").option("header", "true").option("quote", "").option(
+        "nullValue", "").option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "catalog"))
+    back = song_files.read_song_catalog(spark, str(tmp_path / "catalog"))
+    norm = [F.coalesce(F.col(c), F.lit("")) for c in catalog.columns]
+    assert sorted(tuple(r) for r in back.select(*norm).collect()) == \
+        sorted(tuple(r) for r in clean.select(*norm).collect())
+    assert back.columns[:6] == ["track_id", "audio_md5", "end_of_fade_in", "start_of_fade_out",
+                                "analysis_sample_rate", "duration"]
+    downloads = spark.read.parquet(f"{sf01}/downloads.parquet")
+    downloads.write.option("sep", ";").option("header", "true").option(
+        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(
+        str(tmp_path / "downloads"))
+    dl = song_files.read_downloads(spark, str(tmp_path / "downloads"))
+    # CSV cannot tell an empty text from a missing one, so compare texts with both as ''
+    blank = [F.coalesce(F.col(c), F.lit("")) if t == "string" else F.col(c) for c, t in downloads.dtypes]
+    assert sorted(map(tuple, dl.select(*blank).collect()), key=str) == \
+        sorted(map(tuple, downloads.select(*blank).collect()), key=str)
+    requests = spark.read.parquet(f"{sf01}/song_requests.parquet")
+    requests.select("line").write.text(str(tmp_path / "requests"))
+    req = song_files.read_song_requests(spark, str(tmp_path / "requests"))
+    assert req.count() == requests.select("line").distinct().count()
