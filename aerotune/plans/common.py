@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.session import job_dir
+from aerotune.session import fresh_dir, job_dir
 from aerotune.sources.tables import read_table
 
 
@@ -17,7 +17,12 @@ def input_key(data_dir: str) -> str:
 
 
 def out_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The output folder of ``job`` for the tables in ``data_dir``."""
+    """A new output folder for one run of ``job`` on the tables in ``data_dir``."""
+    return fresh_dir(spark, job, input_key(data_dir))
+
+
+def state_dir_for(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting state folder of ``job`` on ``data_dir`` (versioned tables, progress)."""
     return job_dir(spark, job, input_key(data_dir))
 
 

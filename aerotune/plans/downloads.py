@@ -184,19 +184,15 @@ def train_model(table_: DataFrame, model_path: str, label: str = "downloads",
     test = marked.filter(F.col("split") == "test")
     pipe = feat.feature_pipeline(label, scalars, trees, depth,
                                  partitions=_word2vec_partitions(train))
-    pipe.fit(train).write().overwrite().save(model_path)
+    pipe.fit(train).write().save(model_path)
     model = PipelineModel.load(model_path)
     return feat.evaluate(model, train, test, label, len(scalars) + 2 * feat.EMBEDDING_SIZE)
 
 
-def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    return out_dir(spark, "download_model", data_dir)
-
-
 def train_download_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the download-count forest; report held-out and baseline error."""
     ft = _feature_table(spark, data_dir)
-    return train_model(ft, f"{_model_dir(spark, data_dir)}/model")
+    return train_model(ft, f"{out_dir(spark, 'download_model', data_dir)}/model")
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,14 +203,12 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
                        depth=PRICE_MODEL_DEPTH, scalars=scalars)
 
 
-def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved download model for these tables, trained and saved first if absent."""
-    path = f"{_model_dir(spark, data_dir)}/model"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        train_model(_feature_table(spark, data_dir), path)
-        return PipelineModel.load(path)
+def saved_download_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Build the feature table, train the download model and save it; (table, model folder)."""
+    ft = _feature_table(spark, data_dir)
+    path = f"{out_dir(spark, 'download_model', data_dir)}/model"
+    train_model(ft, path)
+    return ft, path
 
 
 def song_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,9 +246,13 @@ def score_requests(model: PipelineModel, requests: DataFrame, features: DataFram
 
 
 def predict_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted downloads for every request, written keyed by request id."""
-    model = load_or_train(spark, data_dir)
-    requests, ft = _requests_and_features(spark, data_dir)
+    """Predicted downloads for every request, written keyed by request id.
+
+    The model is trained and saved first, then loaded once for all requests.
+    """
+    ft, model_path = saved_download_model(spark, data_dir)
+    model = PipelineModel.load(model_path)
+    requests = song_request_parse(spark, data_dir)
     path = f"{out_dir(spark, 'predict_downloads', data_dir)}/predictions"
     reports.write_table(score_requests(model, requests, ft), path)
     return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotune.operators import delays, quality, stats, versions
-from aerotune.plans.common import out_dir, table
+from aerotune.plans.common import out_dir, state_dir_for, table
 from aerotune.sources import flights as flight_source
 from aerotune.sources import reports
 from aerotune.sources.tables import VersionedTable
@@ -174,7 +174,7 @@ def upsert_latest(store: VersionedTable, batch: DataFrame) -> None:
 def flight_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's latest delivered version, kept by upserting delivery batches."""
     flights = table(spark, data_dir, "flight_records").select(*LATEST_COLUMNS)
-    store = VersionedTable(spark, out_dir(spark, "flight_latest_version", data_dir))
+    store = VersionedTable(spark, state_dir_for(spark, "flight_latest_version", data_dir))
     for _, batch in _batches(flights):
         upsert_latest(store, batch)
     return store.read()
@@ -207,7 +207,7 @@ def merge_totals(store: VersionedTable, batch_id: str, batch: DataFrame) -> bool
 def delay_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly totals kept current by merging delivery batches."""
     flights = table(spark, data_dir, "flight_records")
-    store = VersionedTable(spark, out_dir(spark, "delay_totals_merge", data_dir))
+    store = VersionedTable(spark, state_dir_for(spark, "delay_totals_merge", data_dir))
     for batch_id, batch in _batches(flights):
         merge_totals(store, batch_id, batch)
     return delays.with_mean(store.read()).select(

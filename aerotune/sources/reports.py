@@ -1,8 +1,11 @@
 """Writers for job outputs: report CSVs, text lines and cluster files.
 
-Every writer replaces its output folder, so rerunning a job after a stop
-yields the same files. Nothing is collected to the driver; ordered outputs are
-only the ranking files, which hold at most ``k`` rows per record type.
+Writers create their output folder and refuse an existing one: nothing is
+ever deleted or overwritten. Jobs get a fresh folder per run (see
+:func:`aerotune.plans.common.out_dir`), so a rerun after a stop writes the
+same files again beside the abandoned ones. Nothing is collected to the
+driver; the only ordered outputs are the ranking files, which hold at most
+``k`` rows per record type.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ def write_delay_report(series: DataFrame, out_dir: str) -> None:
     ranking = series.select("record_type", "rank", "code").distinct()
     (ranking.repartition(1).sortWithinPartitions("record_type", "rank")
      .select("code", "record_type")
-     .write.mode("overwrite").partitionBy("record_type").csv(f"{out_dir}/ranking"))
+     .write.partitionBy("record_type").csv(f"{out_dir}/ranking"))
     (series.select("code", "rank", "year", "month", "name", "flights", "mean_delay", "record_type")
-     .write.mode("overwrite").partitionBy("record_type").csv(f"{out_dir}/series"))
+     .write.partitionBy("record_type").csv(f"{out_dir}/series"))
 
 
 def read_delay_series(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -44,15 +47,15 @@ def write_lines(df: DataFrame, line_col: str, out_dir: str,
                 partition_by: list[str] | None = None) -> None:
     """Write one text line per row, optionally one folder per partition value."""
     cols = [*(partition_by or []), line_col]
-    writer = df.select(*cols).write.mode("overwrite")
+    writer = df.select(*cols).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(out_dir)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a Parquet table."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,7 +63,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_counts(df: DataFrame, path: str) -> None:
     """A small summary table as one headed CSV file."""
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    df.coalesce(1).write.option("header", "true").csv(path)
 
 
 def lines_of(*cols) -> F.Column:

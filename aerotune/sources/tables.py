@@ -1,19 +1,23 @@
-"""Reading named Parquet tables, and a small versioned table store for upserts.
+"""Reading named Parquet tables, and a versioned table store for upserts.
 
 Plain Parquet folders cannot be updated in place, and Spark refuses to
 overwrite a folder it is reading in the same plan. The store therefore writes
-every new state of a table to its own version folder and records committed
-versions (and the batches they absorbed) in an append-only log table. A reader
-always takes the highest committed version, so a job stopped half-way leaves
-the previous version in force and simply rewrites the unfinished one on rerun.
+every new state of a table to a new, uniquely named version folder and records
+committed versions (with the batch they absorbed and their folder) in an
+append-only log table. Readers take the highest committed version, so a job
+stopped half-way leaves the previous version in force, and nothing is ever
+deleted or overwritten: "replacing" a table means committing a new version.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version bigint, batch string"
+LOG_SCHEMA = "version bigint, batch string, path string"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A keyed table kept as numbered Parquet versions plus a commit log."""
+    """A table kept as uniquely named Parquet (or other) versions plus a commit log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,38 +41,54 @@ class VersionedTable:
                 return None
             raise
 
-    def current_version(self) -> int:
+    def _latest(self) -> tuple[int, str | None]:
         log = self._log()
         if log is None:
-            return 0
-        row = log.agg(F.max("version").alias("v")).first()
-        return int(row["v"] or 0)
+            return 0, None
+        row = log.agg(F.max_by("path", "version").alias("p"), F.max("version").alias("v")).first()
+        return int(row["v"] or 0), row["p"]
+
+    def current_version(self) -> int:
+        return self._latest()[0]
+
+    def current_path(self) -> str | None:
+        return self._latest()[1]
 
     def merged_batches(self) -> set[str]:
-        """Batch ids already absorbed (bounded by the number of batches, not rows)."""
+        """Batch ids already committed (bounded by the number of batches, not rows)."""
         log = self._log()
         if log is None:
             return set()
         return {r["batch"] for r in log.select("batch").distinct().collect() if r["batch"]}
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+    def batch_paths(self) -> list[str]:
+        """The folder of every committed batch, first commit per batch id."""
+        log = self._log()
+        if log is None:
+            return []
+        rows = log.groupBy("batch").agg(F.min_by("path", "version").alias("p")).collect()
+        return [r["p"] for r in rows]
 
     def read(self) -> DataFrame | None:
-        """The latest committed state, or None before the first commit."""
-        version = self.current_version()
-        if version == 0:
-            return None
-        return self.spark.read.parquet(self.version_path(version))
+        """The latest committed Parquet version, or None before the first commit."""
+        path = self.current_path()
+        return None if path is None else self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, batch: str | None = None,
-               partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version, then record it in the log."""
+    def commit_with(self, write: Callable[[str], None], batch: str | None = None) -> str:
+        """Let ``write(folder)`` fill a new folder, then record it as the next version."""
         version = self.current_version() + 1
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        (self.spark.createDataFrame([(version, batch)], LOG_SCHEMA)
+        folder = f"{self.path}/v={version:08d}-{uuid.uuid4().hex[:12]}"
+        write(folder)
+        (self.spark.createDataFrame([(version, batch, folder)], LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
-        return version
+        return folder
+
+    def commit(self, df: DataFrame, batch: str | None = None,
+               partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the next Parquet version, then record it in the log."""
+        def write(folder: str) -> None:
+            writer = df.write
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(folder)
+        return self.commit_with(write, batch)

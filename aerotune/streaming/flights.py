@@ -95,13 +95,14 @@ def monthly_delay_stream(spark: SparkSession, landing: str, state: str,
 def delay_report_stream(spark: SparkSession, landing: str, state: str, k: int = 5,
                         files_per_batch: int = 32) -> DataFrame:
     """The busiest-entity report, republished from the stored totals after every batch."""
-    out = f"{state}/report"
+    published = VersionedTable(spark, f"{state}/report")
 
     def publish(store: VersionedTable) -> None:
-        reports.write_delay_report(delays.report_rows(store.read(), k), out)
+        series = delays.report_rows(store.read(), k)
+        published.commit_with(lambda folder: reports.write_delay_report(series, folder))
 
     stream_monthly_totals(spark, landing, state, files_per_batch, on_commit=publish)
-    return reports.read_delay_series(spark, out)
+    return reports.read_delay_series(spark, published.current_path())
 
 
 def quality_count_stream(spark: SparkSession, landing: str, state: str,
