@@ -57,31 +57,54 @@ def seed_centroids(points: DataFrame, k: int, seed: int) -> dict[str, list[tuple
     return out
 
 
-def _centroid_array(centroids: dict[str, list[tuple]]):
-    expr = None
+def _centroid_table(spark, centroids: dict[str, list[tuple]]) -> DataFrame:
+    """One row per task: ``c<i>_id, c<i>_x, c<i>_y`` for its centroids in id order."""
+    slots = max(len(c) for c in centroids.values())
+    rows = []
     for task, cents in centroids.items():
-        arr = F.array(*[F.struct(F.lit(cid).alias("cid"), F.lit(cx).cast("double").alias("cx"),
-                                 F.lit(cy).cast("double").alias("cy"))
-                        for cid, cx, cy in cents])
-        expr = (F.when(F.col("task") == task, arr) if expr is None
-                else expr.when(F.col("task") == task, arr))
-    return expr
+        row = [task]
+        ordered = sorted(cents)
+        for i in range(slots):
+            if i < len(ordered):
+                cid, cx, cy = ordered[i]
+                row += [int(cid), float(cx), None if cy is None else float(cy)]
+            else:
+                row += [None, None, None]
+        rows.append(tuple(row))
+    schema = "task string, " + ", ".join(f"c{i}_id int, c{i}_x double, c{i}_y double"
+                                         for i in range(slots))
+    return spark.createDataFrame(rows, schema)
 
 
 def assign_nearest(points: DataFrame, centroids: dict[str, list[tuple]]) -> DataFrame:
     """Adds ``cluster_id``, ``centroid_x``, ``centroid_y`` and ``distance``: nearest centroid,
-    the higher id winning ties. A projection: no shuffle."""
-    arr = _centroid_array(centroids)
-    best = F.array_min(F.transform(arr, lambda c: F.struct(
-        _distance(F.col("x"), F.col("y"), c["cx"], c["cy"]).alias("d"),
-        (-c["cid"]).alias("nid"), c["cid"].alias("cid"), c["cx"].alias("cx"),
-        c["cy"].alias("cy"))))
-    return (points.withColumn("_best", best)
-            .withColumn("cluster_id", F.col("_best.cid"))
-            .withColumn("centroid_x", F.col("_best.cx"))
-            .withColumn("centroid_y", F.col("_best.cy"))
-            .withColumn("distance", F.col("_best.d"))
-            .drop("_best"))
+    the higher id winning ties.
+
+    The centroids travel as data -- a broadcast table with one row per task
+    -- rather than as literals, so every round runs the same generated code
+    and nothing is recompiled; the comparison over at most ``k`` centroids
+    is unrolled into plain expressions. No shuffle of the points.
+    """
+    table = _centroid_table(points.sparkSession, centroids)
+    slots = (len(table.columns) - 1) // 3
+    x, y = F.col("x"), F.col("y")
+    inf = F.lit(float("inf"))
+    best_id = F.col("c0_id")
+    best_d = F.coalesce(_distance(x, y, F.col("c0_x"), F.col("c0_y")), inf)
+    for i in range(1, slots):
+        d = F.coalesce(_distance(x, y, F.col(f"c{i}_x"), F.col(f"c{i}_y")), inf)
+        better = F.col(f"c{i}_id").isNotNull() & (d <= best_d)  # ids ascend: ties go to the higher
+        best_id = F.when(better, F.col(f"c{i}_id")).otherwise(best_id)
+        best_d = F.when(better, d).otherwise(best_d)
+    joined = points.join(F.broadcast(table), "task").withColumn("cluster_id", best_id.cast("int"))
+    pick_x = pick_y = None
+    for i in range(slots):
+        on = F.col("cluster_id") == F.col(f"c{i}_id")
+        pick_x = F.when(on, F.col(f"c{i}_x")) if pick_x is None else pick_x.when(on, F.col(f"c{i}_x"))
+        pick_y = F.when(on, F.col(f"c{i}_y")) if pick_y is None else pick_y.when(on, F.col(f"c{i}_y"))
+    out = (joined.withColumn("distance", best_d)
+           .withColumn("centroid_x", pick_x).withColumn("centroid_y", pick_y))
+    return out.drop(*[c for c in table.columns if c != "task"])
 
 
 def update_centroids(assigned: DataFrame) -> dict[str, list[tuple]]:

@@ -44,6 +44,17 @@ def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def reject_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per flight month and first broken rule.
+
+    Shows when a rule starts failing in the delivered data, e.g. a month whose
+    files spell the 15-minute flag differently.
+    """
+    flights = table(spark, data_dir, "flight_records")
+    return (quality.rejected_flights(flights)
+            .groupBy("year", "month", "reason").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def flight_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source file and validation outcome (``valid`` or the rule broken)."""
     flights = table(spark, data_dir, "flight_records")
@@ -333,6 +344,9 @@ SELECT {', '.join(REJECT_COLUMNS)} FROM checked WHERE reason <> 'valid'"""
 FLIGHT_QUALITY_AUDIT_SQL = f"""WITH checked AS (SELECT *, {_reason_sql(False)} AS reason FROM flight_records)
 SELECT source_file, reason, count(*) AS rows FROM checked GROUP BY ALL"""
 
+REJECT_REASONS_BY_MONTH_SQL = f"""WITH checked AS (SELECT *, {_reason_sql(False)} AS reason FROM flight_records)
+SELECT year, month, reason, count(*) AS rows FROM checked WHERE reason <> 'valid' GROUP BY ALL"""
+
 FLIGHT_DELAY_ENTRIES_SQL = f"WITH {_entries_sql()} SELECT * FROM entries"
 
 MONTHLY_DELAY_ALL_ENTITIES_SQL = f"""WITH {_entries_sql()}
