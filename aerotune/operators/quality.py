@@ -118,9 +118,25 @@ def with_reason(df: DataFrame, compat: bool = False, name: str = "reason") -> Da
     return df.withColumn(name, reason_column(df, compat))
 
 
+def implied_by_validity() -> Column:
+    """Simple conditions every valid row meets, stated so Parquet scans can use them.
+
+    They change no result; they let the scan skip row groups (by column
+    statistics) before the full rule expression runs.
+    """
+    cond = F.lit(True)
+    for name in REQUIRED_ALWAYS:
+        cond = cond & F.col(name).isNotNull()
+    for name in POSITIVE_IDS:
+        cond = cond & (F.col(name) > 0)
+    for name in ("crs_dep_time", "crs_arr_time", "crs_elapsed"):
+        cond = cond & (F.col(name) != 0)
+    return cond
+
+
 def valid_flights(df: DataFrame, compat: bool = False) -> DataFrame:
     """Rows that pass every rule."""
-    return df.filter(reason_column(df, compat) == VALID)
+    return df.filter(implied_by_validity()).filter(reason_column(df, compat) == VALID)
 
 
 def rejected_flights(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -163,7 +179,9 @@ def route_valid_condition(first_year: int = 1989, last_year: int = 2017) -> Colu
           & F.try_make_timestamp_ntz(F.col("year"), F.col("month"), F.col("day"),
                                      F.lit(0), F.lit(0), F.lit(0)).isNotNull())
     tz = clock_minutes("crs_arr_time") - clock_minutes("crs_dep_time") - F.col("crs_elapsed")
-    return F.coalesce(ok & (F.pmod(tz, F.lit(60)) == 0), F.lit(False))
+    # A plain conjunction (null counts as failing in a filter), so the simple
+    # parts reach the Parquet scan as pushed filters.
+    return ok & (F.pmod(tz, F.lit(60)) == 0)
 
 
 def route_flights(df: DataFrame, first_year: int = 1989, last_year: int = 2017) -> DataFrame:

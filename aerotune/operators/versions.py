@@ -7,7 +7,7 @@ corrected arrival data, so the latest delivery of a flight wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FLIGHT_IDENTITY = ["year", "month", "day", "airline_id", "flight_num", "origin_airport_id",
@@ -33,16 +33,25 @@ def duplicate_audit(df: DataFrame, identity: list[str] = FLIGHT_IDENTITY,
     """Per source file: rows, distinct rows, repeated rows, and distinct rows superseded.
 
     A distinct row is superseded when some row of the same flight was loaded
-    later. Whole-row duplicates are collapsed first (with map-side combining),
-    so the window that finds each flight's latest load sees distinct rows only.
+    later. Whole-row duplicates collapse first and each flight's latest load
+    is a ``max`` per identity -- both combined map-side -- and the latest load
+    is joined back with null-safe keys. A flight identity holding a large
+    share of rows costs one row on the aggregated side, and AQE splits the
+    matching partition of the other side.
     """
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = F.max(time_col).over(Window.partitionBy(*identity))
-    marked = distinct_rows.withColumn("_superseded", (latest > F.col(time_col)).cast("int"))
+    latest = df.groupBy(*identity).agg(F.max(time_col).alias("_latest"))
+    cond = None
+    for c in identity:
+        same = distinct_rows[c].eqNullSafe(latest[c])
+        cond = same if cond is None else cond & same
+    marked = (distinct_rows.join(latest, cond, "left")
+              .select(distinct_rows[file_col], "_copies",
+                      (F.col("_latest") > distinct_rows[time_col]).cast("int").alias("_superseded")))
     return (marked.groupBy(file_col)
             .agg(F.sum("_copies").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),
-                 F.sum("_superseded").cast("bigint").alias("superseded"))
+                 F.coalesce(F.sum("_superseded"), F.lit(0)).cast("bigint").alias("superseded"))
             .select(file_col, "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
                     "superseded"))
