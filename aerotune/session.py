@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 STATE_DIR_KEY = "aerotune.state.dir"
+# Version of the on-disk layout of saved state; state written in another
+# layout is never read back.
+STATE_LAYOUT = "state-v2"
 
 
 def build_session(app: str = "aerotune", master: str | None = None,
@@ -72,7 +75,7 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     The same job name gives the same folder, so a rerun replaces the outputs of
     the previous run and restartable jobs find their saved progress.
     """
-    return "/".join([state_dir(spark).rstrip("/"), "aerotune", *parts])
+    return "/".join([state_dir(spark).rstrip("/"), "aerotune", STATE_LAYOUT, *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:

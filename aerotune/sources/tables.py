@@ -45,6 +45,7 @@ class VersionedTable:
         log = self._log()
         if log is None:
             return 0, None
+        log = log.filter(F.col("path").isNotNull())
         row = log.agg(F.max_by("path", "version").alias("p"), F.max("version").alias("v")).first()
         return int(row["v"] or 0), row["p"]
 
