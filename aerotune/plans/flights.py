@@ -327,8 +327,9 @@ def _entries_sql(compat: bool = False, source: str = "flight_records") -> str:
       FROM entries GROUP BY ALL)"""
 
 
-def _report_sql(compat: bool = False, k: int = 5) -> str:
-    return f"""WITH {_entries_sql(compat)},
+def _report_sql(compat: bool = False, k: int = 5, ctes: str = "",
+                source: str = "flight_records") -> str:
+    return f"""WITH {ctes}{_entries_sql(compat, source)},
     activity AS (SELECT record_type, code, sum(flights) AS flights FROM totals GROUP BY ALL),
     ranked AS (SELECT record_type, code,
                  row_number() OVER (PARTITION BY record_type ORDER BY flights DESC, code) AS rank
@@ -424,3 +425,45 @@ SELECT source_file, sum(copies) AS rows, count(*) AS distinct_rows,
        count(*) FILTER (WHERE latest > loaded_at) AS superseded
 FROM m GROUP BY source_file"""
 
+
+
+def _feed_ctes() -> str:
+    """CTEs ``feed_typed`` (every non-empty line, typed, with its reason) and ``feed_records``."""
+    split = ("list_transform(regexp_extract_all(line, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1), "
+             "lambda f: CASE WHEN starts_with(f, '\"') THEN nullif(replace(regexp_replace("
+             "substring(f, 2), '\"$', ''), '\"\"', '\"'), '') ELSE nullif(f, '') END)")
+    typed, bad = [], []
+    for pos, (name, kind) in flight_source.FEED_FIELDS.items():
+        f = f"f[{pos + 1}]"
+        if kind == "int":
+            ok = f"(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL)"
+            typed.append(f"CASE WHEN {ok} THEN TRY_CAST({f} AS INTEGER) END AS {name}")
+            bad.append(f"coalesce({f} IS NOT NULL AND NOT {ok}, false)")
+        elif kind == "double":
+            ok = (f"regexp_full_match({f}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')")
+            typed.append(f"CASE WHEN {ok} THEN TRY_CAST({f} AS DOUBLE) END AS {name}")
+            bad.append(f"coalesce({f} IS NOT NULL AND NOT {ok}, false)")
+        else:
+            typed.append(f"{f} AS {name}")
+    return f"""feed_lines AS (
+      SELECT line_id, file_name, line_no, length(line) - length(replace(line, '"', '')) AS quotes,
+             {split} AS f
+      FROM flight_feed WHERE line <> ''),
+    feed_typed AS (
+      SELECT line_id, file_name, line_no, {', '.join(typed)},
+             CASE WHEN quotes % 2 = 1 THEN 'quotes' WHEN len(f) <> {flight_source.FEED_WIDTH} THEN 'width'
+                  WHEN {' OR '.join(bad)} THEN 'type' END AS reason
+      FROM feed_lines),
+    feed_records AS (
+      SELECT * EXCLUDE (reason), file_name AS source_file, CAST(NULL AS TIMESTAMP) AS loaded_at
+      FROM feed_typed WHERE reason IS NULL),
+    """
+
+
+FLIGHT_FEED_PARSE_SQL = f"""WITH {_feed_ctes().rstrip().rstrip(',')}
+SELECT * FROM feed_typed WHERE reason IS NULL"""
+
+FLIGHT_FEED_QUARANTINE_SQL = f"""WITH {_feed_ctes().rstrip().rstrip(',')}
+SELECT line_id, file_name, line_no, reason FROM feed_typed WHERE reason IS NOT NULL"""
+
+DELAY_REPORT_FROM_FEED_SQL = _report_sql(False, 5, _feed_ctes(), "feed_records")
