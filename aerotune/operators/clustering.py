@@ -85,6 +85,11 @@ def assign_nearest(points: DataFrame, centroids: dict[str, list[tuple]]) -> Data
     and nothing is recompiled; the comparison over at most ``k`` centroids
     is unrolled into plain expressions. No shuffle of the points.
     """
+    if not centroids:  # no valid points at all
+        return (points.withColumn("cluster_id", F.lit(None).cast("int"))
+                .withColumn("distance", F.lit(None).cast("double"))
+                .withColumn("centroid_x", F.lit(None).cast("double"))
+                .withColumn("centroid_y", F.lit(None).cast("double")))
     table = _centroid_table(points.sparkSession, centroids)
     slots = (len(table.columns) - 1) // 3
     x, y = F.col("x"), F.col("y")

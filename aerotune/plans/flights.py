@@ -239,9 +239,9 @@ def flight_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = flight_source.split_feed(parsed, ["line_id", "file_name", "line_no"])
     out = out_dir(spark, "flight_feed_parse", data_dir)
     reports.write_table(bad, f"{out}/quarantine")
-    reports.write_table(good.withColumn("_y", F.col("year")).withColumn("_m", F.col("month")),
-                        f"{out}/flights", partition_by=["_y", "_m"])
-    return spark.read.parquet(f"{out}/flights").select(
+    typed = good.withColumn("_y", F.col("year")).withColumn("_m", F.col("month"))
+    reports.write_table(typed, f"{out}/flights", partition_by=["_y", "_m"])
+    return spark.read.schema(typed.schema).parquet(f"{out}/flights").select(
         "line_id", "year", "month", "day", "unique_carrier", "airline_id", "carrier",
         "flight_num", "origin_airport_id", "origin_seq_id", "origin", "origin_city",
         "dest_airport_id", "dest_market_id", "dest", "dest_city", "dest_fips", "dest_wac",

@@ -167,7 +167,7 @@ def run_cluster_songs(catalog: DataFrame, out: str, seed: int = SEED) -> DataFra
                       .select(F.lit(method).alias("method"), "task", "track_id", "cluster_id", "label"))
     both = frames[0].unionByName(frames[1])
     reports.write_table(both, f"{out}/assignments", partition_by=["method", "task"])
-    written = spark.read.parquet(f"{out}/assignments")
+    written = spark.read.schema(both.schema).parquet(f"{out}/assignments")
     reports.write_lines(written.withColumn("line", F.concat_ws(",", F.col("cluster_id").cast("string"),
                                                                "label", "track_id")),
                         "line", f"{out}/lines", ["method", "task"])

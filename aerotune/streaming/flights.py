@@ -34,6 +34,10 @@ FLIGHT_RECORD_SCHEMA = (
     "arr_delay double, arr_delay_minutes double, arr_del15 string, cancelled int, crs_elapsed int, "
     "actual_elapsed int, source_file string, loaded_at timestamp_ntz")
 FEED_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
+TOTALS_SCHEMA = ("record_type int, code int, year int, month int, flights bigint, "
+                 "delay_sum double, name string")
+SERIES_SCHEMA = ("record_type int, code int, rank int, year int, month int, name string, "
+                 "flights bigint, mean_delay double")
 
 
 def _stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -89,7 +93,10 @@ def monthly_delay_stream(spark: SparkSession, landing: str, state: str,
                          files_per_batch: int = 32) -> DataFrame:
     """Monthly totals and mean delay per airport and airline, kept current by a stream."""
     store = stream_monthly_totals(spark, landing, state, files_per_batch)
-    return delays.with_mean(store.read()).select(*delays.KEY, "flights", "delay_sum", "mean_delay")
+    totals = store.read()
+    if totals is None:  # nothing has landed yet
+        totals = spark.createDataFrame([], TOTALS_SCHEMA)
+    return delays.with_mean(totals).select(*delays.KEY, "flights", "delay_sum", "mean_delay")
 
 
 def delay_report_stream(spark: SparkSession, landing: str, state: str, k: int = 5,
@@ -102,6 +109,8 @@ def delay_report_stream(spark: SparkSession, landing: str, state: str, k: int =
         published.commit_with(lambda folder: reports.write_delay_report(series, folder))
 
     stream_monthly_totals(spark, landing, state, files_per_batch, on_commit=publish)
+    if published.current_path() is None:  # nothing has landed yet
+        return spark.createDataFrame([], SERIES_SCHEMA)
     return reports.read_delay_series(spark, published.current_path())
 
 
@@ -125,7 +134,10 @@ def quality_count_stream(spark: SparkSession, landing: str, state: str,
          .option("path", f"{state}/quarantine")
          .option("checkpointLocation", f"{state}/checkpoints/quarantine")
          .trigger(availableNow=True).start())
-    return store.read()
+    counts_now = store.read()
+    if counts_now is None:  # nothing has landed yet
+        return spark.createDataFrame([], "source_file string, reason string, rows bigint")
+    return counts_now
 
 
 def feed_ingest_stream(spark: SparkSession, landing: str, state: str,
@@ -151,5 +163,5 @@ def feed_ingest_stream(spark: SparkSession, landing: str, state: str,
          .option("path", f"{state}/quarantine")
          .option("checkpointLocation", f"{state}/checkpoints/quarantine")
          .trigger(availableNow=True).start())
-    return spark.read.parquet(f"{state}/flights").select(
+    return spark.read.schema(good.schema).parquet(f"{state}/flights").select(
         "line_id", "year", "month", "day", "airline_id", "dest_airport_id", "arr_delay", "cancelled")
