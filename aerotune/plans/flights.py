@@ -229,8 +229,12 @@ def delay_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw flight files
 
 
+FEED_TABLE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
+
+
 def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flight_source.parse_flight_lines(table(spark, data_dir, "flight_feed"), "line")
+    lines = spark.read.schema(FEED_TABLE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/flight_feed.parquet")
+    return flight_source.parse_flight_lines(lines, "line")
 
 
 def flight_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
