@@ -105,23 +105,33 @@ def _requests(requests: DataFrame) -> DataFrame:
                            F.col("title").alias("r_title"))
 
 
+def _matched(pairs: DataFrame) -> DataFrame:
+    return pairs.select("request_id", *[F.col(f"m_{c}").alias(c) for c in MATCH_COLUMNS])
+
+
 def _out(pairs: DataFrame) -> DataFrame:
-    return pairs.select("request_id", *[F.col(f"m_{c}").alias(c) for c in MATCH_COLUMNS]).distinct()
+    return _matched(pairs).distinct()
+
+
+def _artist_pairs(requests: DataFrame, features: DataFrame, length: int) -> DataFrame:
+    return prefix_join(_requests(requests), "r_artist", _rows(features), "m_artist", length=length)
+
+
+def _title_pairs(requests: DataFrame, features: DataFrame, length: int) -> DataFrame:
+    return prefix_join(_requests(requests), "r_title", _rows(features), "m_title", length=length)
 
 
 def match_all(requests: DataFrame, features: DataFrame, length: int = PREFIX_LENGTH) -> DataFrame:
     """Feature rows whose artist and title both start with the request's."""
-    r = _requests(requests).filter(F.col("r_title").isNotNull())
-    pairs = prefix_join(r, "r_artist", _rows(features), "m_artist", length=length)
-    return _out(pairs.filter(F.col("m_title").startswith(F.col("r_title"))))
+    pairs = _artist_pairs(requests, features, length)
+    return _out(pairs.filter(F.col("r_title").isNotNull()
+                             & F.col("m_title").startswith(F.col("r_title"))))
 
 
 def match_any(requests: DataFrame, features: DataFrame, length: int = PREFIX_LENGTH) -> DataFrame:
     """Feature rows whose artist or title starts with the request's."""
-    r, rows = _requests(requests), _rows(features)
-    by_artist = prefix_join(r, "r_artist", rows, "m_artist", length=length)
-    by_title = prefix_join(r, "r_title", rows, "m_title", length=length)
-    return _out(by_artist).unionByName(_out(by_title)).distinct()
+    return (_out(_artist_pairs(requests, features, length))
+            .unionByName(_out(_title_pairs(requests, features, length))).distinct())
 
 
 def _best(matches: DataFrame) -> DataFrame:
@@ -137,8 +147,14 @@ def match_tiers(requests: DataFrame, features: DataFrame, length: int = PREFIX_L
     remaining columns in order, nulls first; a ``min`` over a struct, so it is
     combined map-side however many rows a short prefix matches.
     """
-    b1 = _best(match_all(requests, features, length)).withColumnRenamed("_best", "_b1")
-    b2 = _best(match_any(requests, features, length)).withColumnRenamed("_best", "_b2")
+    by_artist = _artist_pairs(requests, features, length)
+    by_title = _title_pairs(requests, features, length)
+    both = by_artist.filter(F.col("r_title").isNotNull()
+                            & F.col("m_title").startswith(F.col("r_title")))
+    # The artist join feeds both tiers; Spark reuses its exchange within the plan.
+    # Repeated candidates cannot change a minimum, so no distinct is needed here.
+    b1 = _best(_matched(both)).withColumnRenamed("_best", "_b1")
+    b2 = _best(_matched(by_artist).unionByName(_matched(by_title))).withColumnRenamed("_best", "_b2")
     joined = requests.select("request_id").join(b1, "request_id", "left").join(b2, "request_id", "left")
     tier = F.when(F.col("_b1").isNotNull(), 1).when(F.col("_b2").isNotNull(), 2).otherwise(3)
     best = F.coalesce(F.col("_b1"), F.col("_b2"))
