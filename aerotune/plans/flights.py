@@ -245,12 +245,7 @@ def flight_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     reports.write_table(bad, f"{out}/quarantine")
     typed = good.withColumn("_y", F.col("year")).withColumn("_m", F.col("month"))
     reports.write_table(typed, f"{out}/flights", partition_by=["_y", "_m"])
-    return spark.read.schema(typed.schema).parquet(f"{out}/flights").select(
-        "line_id", "year", "month", "day", "unique_carrier", "airline_id", "carrier",
-        "flight_num", "origin_airport_id", "origin_seq_id", "origin", "origin_city",
-        "dest_airport_id", "dest_market_id", "dest", "dest_city", "dest_fips", "dest_wac",
-        "crs_dep_time", "dep_time", "crs_arr_time", "arr_time", "arr_delay",
-        "arr_delay_minutes", "arr_del15", "cancelled", "crs_elapsed", "actual_elapsed")
+    return spark.read.schema(typed.schema).parquet(f"{out}/flights").select(*FEED_PARSE_COLUMNS)
 
 
 def flight_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,8 +459,15 @@ def _feed_ctes() -> str:
     """
 
 
+FEED_PARSE_COLUMNS = [
+    "line_id", "year", "month", "day", "unique_carrier", "airline_id", "carrier", "flight_num",
+    "origin_airport_id", "origin_seq_id", "origin", "origin_city", "dest_airport_id",
+    "dest_market_id", "dest", "dest_city", "dest_fips", "dest_wac", "crs_dep_time", "dep_time",
+    "crs_arr_time", "arr_time", "arr_delay", "arr_delay_minutes", "arr_del15", "cancelled",
+    "crs_elapsed", "actual_elapsed"]
+
 FLIGHT_FEED_PARSE_SQL = f"""WITH {_feed_ctes().rstrip().rstrip(',')}
-SELECT * FROM feed_typed WHERE reason IS NULL"""
+SELECT {', '.join(FEED_PARSE_COLUMNS)} FROM feed_typed WHERE reason IS NULL"""
 
 FLIGHT_FEED_QUARANTINE_SQL = f"""WITH {_feed_ctes().rstrip().rstrip(',')}
 SELECT line_id, file_name, line_no, reason FROM feed_typed WHERE reason IS NOT NULL"""
