@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.operators.ordering import ordered_with_previous, running_max
+from aerotune.operators.ordering import ordered_with_previous, running_max, with_buckets
 
 POINT_SCHEMA = "task string, x double, y double"
 
@@ -241,12 +241,14 @@ def reduce_heads_1d(heads: DataFrame, k: int, band: float = 1.9,
     fire at their even offsets. If that would leave fewer than ``k`` heads, only
     the first merges by (gap, position) fire. Returns the surviving heads.
     """
-    seq = ordered_with_previous(heads.select("task", "x"), ["task"], ["x"], ["x"], rows_per_bucket)
+    # One set of value buckets serves all three ordered passes of the round.
+    bucketed = with_buckets(heads.select("task", "x"), ["task"], "x", rows_per_bucket).persist()
+    seq = ordered_with_previous(bucketed, ["task"], ["x"], ["x"], rows_per_bucket)
     seq = seq.withColumn("gap", F.col("x") - F.col("prev_x"))
     mins = seq.groupBy("task").agg(F.min("gap").alias("_m"))
     seq = (seq.join(F.broadcast(mins), "task")
            .withColumn("inband", F.coalesce(F.col("gap") < band * F.col("_m"), F.lit(False)))
-           .select("task", "x", "position", "gap", "inband"))
+           .select("task", "x", "_bucket", "position", "gap", "inband"))
     seq = ordered_with_previous(seq, ["task"], ["x"], ["gap", "inband"], rows_per_bucket)
     brk = F.col("inband") & (~F.coalesce(F.col("prev_inband"), F.lit(False))
                              | (F.col("prev_gap") > F.col("gap")))
@@ -274,6 +276,7 @@ def reduce_heads_1d(heads: DataFrame, k: int, band: float = 1.9,
         keep = keep.filter(~F.col("task").isin(short)).unionByName(limited.drop("_seen"))
     survivors = keep.select("task", "x").checkpoint()
     fired.unpersist()
+    bucketed.unpersist()
     return survivors
 
 

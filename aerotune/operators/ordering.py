@@ -36,9 +36,11 @@ def ordered_with_previous(df: DataFrame, group: list[str], order: list[str],
     """Adds ``position`` (0-based order within the group) and ``prev_<c>`` for each carried column.
 
     ``order`` must be a total order within each group; its first column is the
-    bucketing key.
+    bucketing key. A ``_bucket`` column already present (from
+    :func:`with_buckets`) is reused and kept.
     """
-    bucketed = with_buckets(df, group, order[0], rows_per_bucket)
+    keep = "_bucket" in df.columns
+    bucketed = df if keep else with_buckets(df, group, order[0], rows_per_bucket)
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
     summary = (bucketed.groupBy(*group, "_bucket")
                .agg(F.count(F.lit(1)).alias("_n"), last.alias("_last")))
@@ -56,13 +58,18 @@ def ordered_with_previous(df: DataFrame, group: list[str], order: list[str],
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}"))
                              .otherwise(F.lag(c).over(wb)))
-    return out.drop("_bucket", "_offset", "_prev_last", "_rn")
+    out = out.drop("_offset", "_prev_last", "_rn")
+    return out if keep else out.drop("_bucket")
 
 
 def running_max(df: DataFrame, group: list[str], order: list[str], column: str,
                 out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Adds ``out``: the maximum of ``column`` over all rows up to and including this one."""
-    bucketed = with_buckets(df, group, order[0], rows_per_bucket)
+    """Adds ``out``: the maximum of ``column`` over all rows up to and including this one.
+
+    Reuses (and keeps) a ``_bucket`` column already present.
+    """
+    keep = "_bucket" in df.columns
+    bucketed = df if keep else with_buckets(df, group, order[0], rows_per_bucket)
     summary = bucketed.groupBy(*group, "_bucket").agg(F.max(column).alias("_bmax"))
     w = Window.partitionBy(*group).orderBy("_bucket")
     summary = (summary.withColumn("_carry", F.max("_bmax").over(
@@ -71,4 +78,4 @@ def running_max(df: DataFrame, group: list[str], order: list[str], column: str,
           .rowsBetween(Window.unboundedPreceding, 0))
     return (bucketed.join(F.broadcast(summary), [*group, "_bucket"])
             .withColumn(out, F.greatest(F.max(column).over(wb), F.col("_carry")))
-            .drop("_bucket", "_carry"))
+            .drop("_carry" if keep else "_bucket", "_carry"))
