@@ -130,3 +130,17 @@ def test_latest_version_and_idempotent_upsert(spark, tmp_path):
     assert main.arr_delay == 2.0 and main.source_file == "a_rev1.csv"
     audit = {r.source_file: r for r in versions.duplicate_audit(df).collect()}
     assert audit["a_rev1.csv"].repeated_rows == 1 and audit["a.csv"].superseded == 1
+
+
+def test_merging_batches_twice_does_not_double_count(spark, sf001, tmp_path):
+    from aerotune.plans import flights as plans
+    from aerotune.plans.common import state_dir_for
+    first = sorted(map(tuple, plans.delay_totals_merge(spark, sf001).collect()))
+    again = sorted(map(tuple, plans.delay_totals_merge(spark, sf001).collect()))
+    assert first == again
+    store = VersionedTable(spark, state_dir_for(spark, "delay_totals_merge", sf001))
+    assert store.merged_batches() == {"loaded-before-2013", "loaded-from-2013"}
+    assert store.current_version() == 2
+    recs = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    valid = quality.valid_flights(recs).count()
+    assert sum(r[4] for r in first if r[0] == 1) == valid
