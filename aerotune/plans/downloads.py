@@ -182,8 +182,10 @@ def train_model(table_: DataFrame, model_path: str, label: str = "downloads",
     marked = feat.spread(usable.withColumn("split", feat.split_column())).persist()
     train = marked.filter(F.col("split") == "train")
     test = marked.filter(F.col("split") == "test")
-    pipe = feat.feature_pipeline(label, scalars, trees, depth,
-                                 partitions=_word2vec_partitions(train))
+    parts = _word2vec_partitions(train)
+    if train.isEmpty():
+        raise ValueError(f"no training rows: the feature table has no rows with {label} and price")
+    pipe = feat.feature_pipeline(label, scalars, trees, depth, partitions=parts)
     pipe.fit(train).write().save(model_path)
     model = PipelineModel.load(model_path)
     return feat.evaluate(model, train, test, label, len(scalars) + 2 * feat.EMBEDDING_SIZE)
