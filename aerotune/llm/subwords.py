@@ -114,10 +114,19 @@ def train(texts: list[str], labels: np.ndarray, split: Callable[[str], list[str]
     seen_s = 1e-3
     if not len(texts):
         return SubwordModel(np.zeros(buckets, np.float32), 0.0, orders, window, sharpness)
+    # Texts and words are taken in small groups: the driver holds numbers, not lists of strings.
     table = WordTable()
-    words, counts = split_all(texts, split)
-    numbers = table.numbers(words)
-    features, per_word = subword_buckets(table.take_fresh(), orders, buckets)
+    numbers, counts, features, per_word = [], [], [], []
+    for at in range(0, len(texts), 100):
+        words, each = split_all(texts[at:at + 100], split)
+        numbers.append(table.numbers(words).astype(np.int32))
+        counts.append(each)
+        found, sizes = subword_buckets(table.take_fresh(), orders, buckets)
+        features.append(found.astype(np.int32))
+        per_word.append(sizes)
+    del table
+    numbers, counts = np.concatenate(numbers), np.concatenate(counts)
+    features, per_word = np.concatenate(features), np.concatenate(per_word)
     first = np.cumsum(per_word) - per_word
     doc_first = np.cumsum(counts) - counts
     labels = np.asarray(labels, np.int64)
