@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import quality, toxicity
+from aerotune.llm import bpe, lengths, quality, toxicity
+from aerotune.llm.tokens import tokenizer_json
 from aerotune.sources.tables import read_table
 
 
@@ -22,3 +23,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and decision of every document."""
     return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"),
                                     read_table(spark, data_dir, "labels"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, kept tokens and cut documents for every context limit."""
+    documents = read_table(spark, data_dir, "documents")
+    return lengths.limit_table(lengths.length_histogram(documents, tokenizer_json()))
+
+
+def exact_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_json())
