@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import bpe, lengths, quality, toxicity
+from aerotune.llm import bpe, decontaminate, lengths, quality, toxicity
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.sources.tables import read_table
 
@@ -34,3 +34,9 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_json())
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark items."""
+    return decontaminate.contamination_digests(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))

@@ -92,6 +92,27 @@ def split_all(texts: list[str], split: Callable[[str], list[str]]) -> tuple[list
     return words, counts
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers so that close inputs give unrelated outputs."""
+    x = values ^ (values >> np.uint64(30))
+    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x = x * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def hash_words(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    if not words:
+        return np.zeros(0, np.uint64)
+    marked = "\x02" + "\x02".join(words)
+    points = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    places = (np.arange(len(points)) - np.repeat(starts, sizes)).astype(np.uint64)
+    return mix(np.add.reduceat(mix(points + (places << np.uint64(21)) + np.uint64(1)), starts))
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Indices ``starts[i] .. starts[i] + counts[i] - 1`` for every i, one after another."""
     total = int(counts.sum())
