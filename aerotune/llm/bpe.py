@@ -166,10 +166,15 @@ def decode(encoded: DataFrame, config: str) -> DataFrame:
     return encoded.mapInArrow(run, schema)
 
 
-def round_trip_digests(documents: DataFrame, config: str) -> DataFrame:
-    """Per document the number of ids and digests of its ids and of their decoded text."""
+def round_trip(documents: DataFrame, config: str) -> DataFrame:
+    """Per document its ``ids``, their number, and digests of the ids and of their decoded text."""
     both = decode(encode(documents.select("doc_id", "text"), config).drop("text"), config)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
                        .alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "ids")
+
+
+def round_trip_digests(documents: DataFrame, config: str) -> DataFrame:
+    """:func:`round_trip` without the ids themselves."""
+    return round_trip(documents, config).drop("ids")

@@ -150,6 +150,16 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     F.col("n_hit").isNotNull().alias("contaminated")))
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that share a window with the benchmark.
+
+    All rows that repeat a contaminated row's id go with it.
+    """
+    shared = (find_benchmark(documents, benchmark).filter("contaminated")
+              .select(F.col("doc_id").alias("_id")).distinct().checkpoint())
+    return documents.join(broadcast_if_small(shared), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+
+
 def contamination_digests(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """:func:`find_benchmark` with the item ids reduced to their number and a digest."""
     return find_benchmark(documents, benchmark).select(

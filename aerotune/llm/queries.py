@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import bpe, decontaminate, lengths, quality, toxicity
+from aerotune.llm import bpe, decontaminate, lengths, near_duplicates, quality, toxicity
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.sources.tables import read_table
 
@@ -40,3 +40,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark items."""
     return decontaminate.contamination_digests(read_table(spark, data_dir, "documents"),
                                                read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of similar documents of every document."""
+    return near_duplicates.similarity_join(read_table(spark, data_dir, "documents"))
