@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import bpe, decontaminate, lengths, near_duplicates, quality, toxicity
+from aerotune.llm import bpe, decontaminate, lengths, near_duplicates, quality, toxicity, warc
 from aerotune.llm.tokens import tokenizer_json
+from aerotune.session import fresh_dir
 from aerotune.sources.tables import read_table
 
 
@@ -45,3 +46,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of similar documents of every document."""
     return near_duplicates.similarity_join(read_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, from archive files written for the whole table and read back."""
+    return warc.archived_pages(read_table(spark, data_dir, "pages"), fresh_dir(spark, "page_archive"))
