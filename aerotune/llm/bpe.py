@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerotune.llm.tokens import with_ids
+from aerotune.llm.tokens import LETTER_RUN, letter_spelling, with_ids
 
 _END = "\x00"  # stands for the end of a word; the byte alphabet has no such character
 
@@ -47,6 +47,7 @@ class PrefixEncoder:
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         library = Tokenizer.from_str(config)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self.letters = letter_spelling(library)
         self.added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         longest = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile("|".join(map(re.escape, longest))) if longest else None
@@ -105,6 +106,8 @@ class PrefixEncoder:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of any text; names of special tokens become their ids."""
+        if self.letters and LETTER_RUN.fullmatch(piece):
+            return self.encode_word(piece.translate(self.letters))
         ids, at = [], 0
         found = self.added_pattern.finditer(piece) if self.added_pattern and "<" in piece else ()
         for match in found:

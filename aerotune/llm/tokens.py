@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Lower-cased letters of Latin-1; only for texts without other characters.
 _LETTERS = "a-zªµºß-öø-ÿ"
 _LATIN_PIECE = re.compile(f"[{_LETTERS}]+|[^ \n\t\r{_LETTERS}][^ \n\t\r]*")
+LETTER_RUN = re.compile(f"[{_LETTERS}]+")
 _ANY_PIECE = re.compile("[^ \n\t\r]+")
 _NOT_LATIN = re.compile("[^\x00-\xff]|<[|]")
 
@@ -83,11 +85,24 @@ class PieceIds:
         return segment_sum(self.count.values[numbers], counts)
 
 
+def letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model spells each Latin-1 letter; empty if a run of letters would not stay one word."""
+    letters = "".join(c for c in map(chr, range(256)) if LETTER_RUN.fullmatch(c))
+    normalize, split = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if split is None or (normalize and normalize.normalize_str(letters) != letters):
+        return {}
+    spelled = {ord(c): split.pre_tokenize_str(c)[0][0] for c in letters}
+    whole = [word for word, _ in split.pre_tokenize_str(letters)] == [letters.translate(spelled)]
+    return spelled if whole else {}
+
+
 class LibraryEncoder:
-    """Encodes pieces with the tokenizers library, many in one call.
+    """Encodes pieces with the tokenizers library.
 
-    The pieces are joined by a special token, which the library never merges
-    with its neighbours, and the ids are cut at that token again.
+    Runs of Latin-1 letters, which most pieces are, go straight to the library's
+    model, once it is sure that normalizing and splitting leave them whole. Other
+    pieces are joined by a special token, which the library never merges with
+    its neighbours, and encoded many at a time.
     """
 
     def __init__(self, config: str) -> None:
@@ -98,22 +113,33 @@ class LibraryEncoder:
                    if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
         self.mark_id, mark = max(special, key=lambda x: x[0]) if special else (None, None)
         self.mark = mark.content if mark else None
+        self.letters = letter_spelling(self.tokenizer)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _together(self, pieces: list[str]) -> list[list[int]]:
         if self.mark is None or any(self.mark in p for p in pieces):
-            each = [self._ids(p) for p in pieces]
-            return (np.array([i for ids in each for i in ids], np.int32),
-                    np.array([len(ids) for ids in each], np.int64))
-        found, sizes = [], []
-        for at in range(0, len(pieces), 2000):
-            ids = np.array(self._ids(self.mark.join(pieces[at:at + 2000]) + self.mark), np.int32)
-            ends = np.flatnonzero(ids == self.mark_id)
-            found.append(ids[ids != self.mark_id])
-            sizes.append(np.diff(ends, prepend=-1) - 1)
-        return np.concatenate(found), np.concatenate(sizes)
+            return [self._ids(p) for p in pieces]
+        ids = np.array(self._ids(self.mark.join(pieces) + self.mark), np.int32)
+        ends = np.flatnonzero(ids == self.mark_id)
+        return [part[1:].tolist() for part in np.split(np.insert(ids, 0, 0), ends + 1)[:-1]]
+
+    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        each: list[list[int]] = [[]] * len(pieces)
+        rest = []
+        tokenize = self.tokenizer.model.tokenize
+        for i, piece in enumerate(pieces):
+            if self.letters and LETTER_RUN.fullmatch(piece):
+                each[i] = [t.id for t in tokenize(piece.translate(self.letters))]
+            else:
+                rest.append(i)
+        for at in range(0, len(rest), 2000):
+            some = rest[at:at + 2000]
+            for i, ids in zip(some, self._together([pieces[i] for i in some])):
+                each[i] = ids
+        counts = np.fromiter(map(len, each), np.int64, len(each))
+        return np.fromiter(chain.from_iterable(each), np.int32, int(counts.sum())), counts
 
 
 def with_ids(documents: DataFrame, config: str,
