@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import bpe, decontaminate, lengths, near_duplicates, quality, toxicity, warc
+from aerotune.llm import bpe, decontaminate, lengths, near_duplicates, quality, repair, toxicity, warc
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.session import fresh_dir
 from aerotune.sources.tables import read_table
@@ -51,3 +51,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, from archive files written for the whole table and read back."""
     return warc.archived_pages(read_table(spark, data_dir, "pages"), fresh_dir(spark, "page_archive"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from compressed token files."""
+    path = fresh_dir(spark, "token_files")
+    repair.write_tokens(read_table(spark, data_dir, "documents"), tokenizer_json(), path)
+    return repair.read_tokens(spark, path)
