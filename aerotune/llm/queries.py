@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import bpe, decontaminate, lengths, near_duplicates, quality, repair, toxicity, warc
+from aerotune.llm import (bpe, decontaminate, edit_embedding, lengths, near_duplicates, quality, repair,
+                          toxicity, warc)
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.session import fresh_dir
 from aerotune.sources.tables import read_table
@@ -58,3 +59,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token_files")
     repair.write_tokens(read_table(spark, data_dir, "documents"), tokenizer_json(), path)
     return repair.read_tokens(spark, path)
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit fingerprints of every document, and how alike they are to edited and other texts."""
+    return edit_embedding.fingerprint_report(read_table(spark, data_dir, "documents"))
