@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerotune.llm.tokens import LibraryEncoder, PieceIds
 from aerotune.llm.words import group_texts
+from aerotune.session import ensure_checkpoint_dir
 
 _SPAN = 1024  # lengths summed together in the first of the two levels of suffix sums
 
@@ -43,6 +44,8 @@ def limit_table(histogram: DataFrame) -> DataFrame:
     the q-quantile of the lengths. Sums run over spans of lengths first, so no
     window holds the whole histogram.
     """
+    ensure_checkpoint_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()  # short, and read for both levels of sums
     spans = histogram.withColumn("_span", F.floor(F.col("n_tokens") / _SPAN)).withColumn(
         "_tokens", F.col("n_tokens") * F.col("documents"))
     later = Window.orderBy(F.col("_span").desc()).rowsBetween(Window.unboundedPreceding, -1)
