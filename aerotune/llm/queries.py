@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import (bpe, decontaminate, edit_embedding, lengths, near_duplicates, quality, repair,
-                          toxicity, warc)
+from aerotune.llm import (bpe, decontaminate, edit_embedding, lengths, near_duplicates, ngram_model,
+                          quality, repair, toxicity, warc)
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.session import fresh_dir
 from aerotune.sources.tables import read_table
@@ -64,3 +64,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit fingerprints of every document, and how alike they are to edited and other texts."""
     return edit_embedding.fingerprint_report(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a smoothed bigram model."""
+    return ngram_model.held_out_scores(read_table(spark, data_dir, "documents"),
+                                       fresh_dir(spark, "ngram_model"))
