@@ -4,16 +4,16 @@ Points are rows ``(task, track_id, x, y)``; ``y`` is null for one-value tasks.
 All tasks are clustered together, each within its own ``task`` value.
 
 k-means keeps its k centroids per task on the driver (at most ``k`` rows per
-task per round) and assigns points with a literal expression, so a round is
-one map-side-combined aggregation over the cached points and nothing else.
+task per round) and broadcasts them as a table, so a round is one map-side
+combined aggregation over the cached points and nothing else. Coordinates are
+summed as decimals, so the means do not depend on how rows are partitioned.
 
 Agglomeration follows the head-linkage rule: distinct points in order start as
 single clusters, a cluster's head is its first point, and the adjacent pair
 whose heads are closest (leftmost on ties) is merged, the left head surviving,
-until ``k`` clusters remain. For one-value tasks merging only ever widens gaps,
-which lets :func:`reduce_heads_1d` fire many merges per round with windows over
-range buckets; the last stretch, once the surviving heads fit a bounded group,
-runs the exact rule in one pandas group per task (:func:`head_linkage`).
+until ``k`` clusters remain. Instead of merging one pair at a time, a scan in
+order finds at which distance each point would be merged away; the ``k`` that
+last longest are the final heads (:func:`final_heads`).
 """
 
 from __future__ import annotations
@@ -21,14 +21,12 @@ from __future__ import annotations
 import heapq
 import math
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.operators.ordering import ordered_with_previous, running_max, with_buckets
-
-POINT_SCHEMA = "task string, x double, y double"
+from aerotune.operators.ordering import ordered_with_previous
+from aerotune.session import ensure_checkpoint_dir
 
 
 # ---------------------------------------------------------------------------
@@ -112,10 +110,16 @@ def assign_nearest(points: DataFrame, centroids: dict[str, list[tuple]]) -> Data
     return out.drop(*[c for c in table.columns if c != "task"])
 
 
+def _mean(column: str) -> Column:
+    """Mean of a column, the same for every order of its rows."""
+    exact = F.sum(F.col(column).cast("decimal(28,15)")).cast("double")
+    return F.try_divide(exact, F.count(column).cast("double"))
+
+
 def update_centroids(assigned: DataFrame) -> dict[str, list[tuple]]:
     """Member means per cluster; empty clusters vanish. Collects at most k rows per task."""
     rows = (assigned.groupBy("task", "cluster_id")
-            .agg(F.avg("x").alias("cx"), F.avg("y").alias("cy")).collect())
+            .agg(_mean("x").alias("cx"), _mean("y").alias("cy")).collect())
     out: dict[str, list[tuple]] = {}
     for r in sorted(rows, key=lambda r: (r["task"], r["cluster_id"])):
         out.setdefault(r["task"], []).append((int(r["cluster_id"]), r["cx"], r["cy"]))
@@ -144,238 +148,129 @@ def centroid_summary(assigned: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Head-linkage agglomeration: the exact rule on one bounded group
+# Head-linkage agglomeration
 
 
-def head_linkage(xs: np.ndarray, ys: np.ndarray | None, k: int) -> np.ndarray:
-    """Head index of every point (points already in merge order) after merging to ``k``.
+class HeadStack:
+    """Merge levels of points visited in order.
 
-    Adjacent pairs live in a heap keyed by (head distance, right index); a
-    merge deletes the right head and re-keys the pair it leaves behind.
+    A point's cluster is merged into the one before it at a level: the distance
+    of their heads, and the position of the point whose turn it is then. The
+    first point is never merged. The stack holds the heads that may still stand
+    when a later point is merged: each has a higher level than those after it.
+    The next point is compared with the nearest head first and passes it over
+    if that head is merged away earlier.
     """
-    n = len(xs)
-    if n <= k:
-        return np.arange(n)
-
-    def dist(i: int, j: int) -> float:
-        dx = xs[j] - xs[i]
-        if ys is None:
-            return abs(dx)
-        dy = ys[j] - ys[i]
-        return math.sqrt(dx * dx + dy * dy)
-
-    prev = list(range(-1, n - 1))
-    nxt = list(range(1, n + 1))
-    version = [0] * n
-    alive = [True] * n
-    heap = [(dist(j - 1, j), j, 0) for j in range(1, n)]
-    heapq.heapify(heap)
-    heads = n
-    while heads > k:
-        _, j, ver = heapq.heappop(heap)
-        if not alive[j] or ver != version[j]:
-            continue
-        alive[j] = False
-        heads -= 1
-        p, q = prev[j], nxt[j]
-        nxt[p] = q
-        if q < n:
-            prev[q] = p
-            version[q] += 1
-            heapq.heappush(heap, (dist(p, q), q, version[q]))
-    head = np.empty(n, dtype=np.int64)
-    current = 0
-    for i in range(n):
-        if alive[i]:
-            current = i
-        head[i] = current
-    return head
-
-
-def _order_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    if pdf["y"].isna().all():
-        return pdf.sort_values("x", kind="mergesort").reset_index(drop=True)
-    norm = np.sqrt(pdf["x"].to_numpy() ** 2 + pdf["y"].to_numpy() ** 2)
-    return (pdf.assign(_norm=norm).sort_values(["_norm", "x", "y"], kind="mergesort")
-            .drop(columns="_norm").reset_index(drop=True))
-
-
-def _link_group(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _order_frame(pdf)
-        ys = None if pdf["y"].isna().all() else pdf["y"].to_numpy(dtype=float)
-        head = head_linkage(pdf["x"].to_numpy(dtype=float), ys, k)
-        heads = np.unique(head)
-        cluster = np.searchsorted(heads, head)
-        return pd.DataFrame({"task": pdf["task"], "x": pdf["x"], "y": pdf["y"],
-                             "hx": pdf["x"].to_numpy()[head], "hy": pdf["y"].to_numpy()[head],
-                             "cluster_id": cluster.astype("int32")})
-    return run
-
 
-LINK_SCHEMA = "task string, x double, y double, hx double, hy double, cluster_id int"
-
-
-def exact_heads(distinct: DataFrame, k: int, max_points: int) -> DataFrame:
-    """The exact rule per task on distinct points; each task is one bounded pandas group."""
-    sizes = distinct.groupBy("task").count().collect()
-    too_big = {r["task"]: r["count"] for r in sizes if r["count"] > max_points}
-    if too_big:
-        raise ValueError(f"exact agglomeration is limited to {max_points} distinct points per "
-                         f"task, got {too_big}; use the block approximation")
-    return distinct.groupBy("task").applyInPandas(_link_group(k), LINK_SCHEMA)
-
-
-# ---------------------------------------------------------------------------
-# One-value tasks: batched merge rounds over range buckets
+    def __init__(self, heads: list[tuple]) -> None:
+        self.heads = list(heads)  # (x, y, distance, turn, position)
+
+    def visit(self, x: float, y: float | None, position: int) -> tuple:
+        """Adds a point; returns it with its level as ``(x, y, distance, turn, position)``."""
+        level = (math.inf, position)
+        passed = (-1.0, -1)
+        for hx, hy, distance, turn, _ in reversed(self.heads):
+            dx = x - hx
+            own = abs(dx) if y is None else math.sqrt(dx * dx + (y - hy) * (y - hy))
+            candidate = max((own, position), passed)
+            if candidate < (distance, turn):
+                level = candidate
+                break
+            passed = (distance, turn)
+        while self.heads and self.heads[-1][2:4] <= level:
+            self.heads.pop()
+        head = (x, y, *level, position)
+        self.heads.append(head)
+        return head
+
+
+_HEAD = "struct<x:double,y:double,distance:double,turn:bigint,position:bigint>"
+
+
+def _scan_blocks(k: int):
+    """Visits each block's points after its incoming heads; returns its own heads and highest levels."""
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for task, block, points, heads in zip(pdf["task"], pdf["block"], pdf["points"], pdf["heads"]):
+                stack = HeadStack([tuple(h[c] for c in ("x", "y", "distance", "turn", "position")) for h in heads])
+                top: list[tuple] = []
+                for p in points:
+                    y = None if p["y"] is None or math.isnan(p["y"]) else p["y"]
+                    head = stack.visit(p["x"], y, p["position"])
+                    if len(top) < k:
+                        heapq.heappush(top, (head[2:], head))
+                    elif head[2:] > top[0][0]:
+                        heapq.heapreplace(top, (head[2:], head))
+                first = points[0]["position"]
+                rows.append((task, block, [h for h in stack.heads if h[4] >= first], [h for _, h in top]))
+            yield pd.DataFrame(rows, columns=["task", "block", "own", "top"])
+    return run
 
 
-def reduce_heads_1d(heads: DataFrame, k: int, band: float = 1.9,
-                    rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """One round of batched merges over distinct one-value heads ``(task, x)``.
+def final_heads(distinct: DataFrame, k: int, block: int) -> dict[str, list[tuple]]:
+    """The ``k`` surviving heads ``(x, y)`` per task, in order, of distinct points ``(task, x, y, _norm)``.
 
-    With ``m`` the smallest gap of a task, every gap below ``band * m`` is in
-    band; a merge adds its gap to the right-hand neighbour, pushing that one
-    out of band, so in-band gaps fire in (gap, position) order exactly as in
-    the one-at-a-time rule. Runs of consecutive in-band, non-decreasing gaps
-    fire at their even offsets. If that would leave fewer than ``k`` heads, only
-    the first merges by (gap, position) fire. Returns the surviving heads.
+    The points are cut into ordered blocks that are scanned side by side. A
+    scan needs the heads that earlier blocks leave standing. At first each
+    block assumes just the point before it; after a round the driver works out
+    from the blocks' own heads what each should have been given, and blocks
+    that were given something else are scanned again. Only a few heads per
+    block are passed on, since levels fall along the stack.
     """
-    # One set of value buckets serves all three ordered passes of the round.
-    bucketed = with_buckets(heads.select("task", "x"), ["task"], "x", rows_per_bucket).persist()
-    seq = ordered_with_previous(bucketed, ["task"], ["x"], ["x"], rows_per_bucket)
-    seq = seq.withColumn("gap", F.col("x") - F.col("prev_x"))
-    mins = seq.groupBy("task").agg(F.min("gap").alias("_m"))
-    seq = (seq.join(F.broadcast(mins), "task")
-           .withColumn("inband", F.coalesce(F.col("gap") < band * F.col("_m"), F.lit(False)))
-           .select("task", "x", "_bucket", "position", "gap", "inband"))
-    seq = ordered_with_previous(seq, ["task"], ["x"], ["gap", "inband"], rows_per_bucket)
-    brk = F.col("inband") & (~F.coalesce(F.col("prev_inband"), F.lit(False))
-                             | (F.col("prev_gap") > F.col("gap")))
-    seq = seq.withColumn("_break_pos", F.when(brk, F.col("position")))
-    seq = running_max(seq, ["task"], ["x"], "_break_pos", "_run", rows_per_bucket)
-    fired = seq.withColumn(
-        "fire", F.col("inband") & (F.pmod(F.col("position") - F.col("_run"), F.lit(2)) == 0)
-    ).select("task", "x", "position", "gap", "fire").persist()
-    counts = (fired.groupBy("task")
-              .agg(F.count(F.lit(1)).alias("heads"), F.sum(F.col("fire").cast("int")).alias("fires"))
-              .collect())
-    short = [r["task"] for r in counts if r["heads"] - r["fires"] < k]
-    keep = fired.filter(~F.col("fire"))
-    if short:
-        # Only tasks with fewer than about 2k heads get here, so this window is tiny.
-        limit = {r["task"]: r["heads"] - k for r in counts if r["task"] in short}
-        order = Window.partitionBy("task").orderBy("gap", "position").rowsBetween(
-            Window.unboundedPreceding, 0)
-        allowed = F.lit(0)
-        for task, n in limit.items():
-            allowed = F.when(F.col("task") == task, F.lit(n)).otherwise(allowed)
-        limited = (fired.filter(F.col("task").isin(short))
-                   .withColumn("_seen", F.sum(F.col("fire").cast("int")).over(order))
-                   .filter(~(F.col("fire") & (F.col("_seen") <= allowed))))
-        keep = keep.filter(~F.col("task").isin(short)).unionByName(limited.drop("_seen"))
-    survivors = keep.select("task", "x").checkpoint()
-    fired.unpersist()
-    bucketed.unpersist()
-    return survivors
-
-
-def _labels_from_heads(points: DataFrame, heads: dict[str, list[float]]) -> DataFrame:
-    """cluster_id = index of the last head at or below x (heads sorted, at most k per task)."""
-    expr = None
-    for task, hs in heads.items():
-        idx = F.lit(0)
-        for i, h in enumerate(hs[1:], start=1):
-            idx = F.when(F.col("x") >= F.lit(h), F.lit(i)).otherwise(idx)
-        expr = F.when(F.col("task") == task, idx) if expr is None else expr.when(F.col("task") == task, idx)
-    return points.withColumn("cluster_id", expr.cast("int"))
-
-
-def agglomerate(points: DataFrame, k: int = 3, max_points: int = 1_000_000,
-                rows_per_bucket: int = 1_000_000) -> DataFrame:
+    ensure_checkpoint_dir(distinct.sparkSession)
+    spark = distinct.sparkSession
+    seq = ordered_with_previous(distinct, ["task"], ["_norm", "x", "y"], ["x", "y"])
+    blocks = (seq.groupBy("task", F.floor(F.col("position") / block).alias("block"))
+              .agg(F.array_sort(F.collect_list(F.struct("position", "x", "y"))).alias("points"),
+                   F.min_by(F.struct(F.col("prev_x").alias("x"), F.col("prev_y").alias("y")), "position")
+                   .alias("previous")).checkpoint())
+    starts = blocks.select("task", "block", "previous").orderBy("task", "block").collect()
+    given = {(r["task"], r["block"]): [(r["previous"]["x"], r["previous"]["y"], math.inf, 0, r["block"] * block - 1)]
+             if r["block"] else [] for r in starts}
+    found: dict[tuple, tuple] = {}
+    pending = dict(given)
+    while pending:
+        asked = spark.createDataFrame([(t, b, h) for (t, b), h in pending.items()],
+                                      f"task string, block bigint, heads array<{_HEAD}>")
+        scanned = blocks.join(F.broadcast(asked), ["task", "block"]).select("task", "block", "points", "heads")
+        for r in scanned.mapInPandas(_scan_blocks(k), f"task string, block bigint, own array<{_HEAD}>, "
+                                                      f"top array<{_HEAD}>").collect():
+            found[r["task"], r["block"]] = [tuple(h) for h in r["own"]], [tuple(h) for h in r["top"]]
+        pending, standing = {}, []
+        for key in given:  # in order of task and block
+            standing = standing if key[1] else []
+            if key[1] and standing != given[key]:
+                pending[key] = given[key] = standing
+            own, top = found[key]
+            highest = max(h[2:4] for h in top)
+            standing = [h for h in standing if h[2:4] > highest] + own
+    best: dict[str, list[tuple]] = {}
+    for (task, _), (_, top) in found.items():
+        best.setdefault(task, []).extend(top)
+    return {task: [h[:2] for h in sorted(heapq.nlargest(k, tops, key=lambda h: h[2:]), key=lambda h: h[4])]
+            for task, tops in best.items()}
+
+
+def agglomerate(points: DataFrame, k: int = 3, block: int = 100_000) -> DataFrame:
     """Head-linkage clusters ``cluster_id`` (0..k-1 in order) for every point row.
 
-    Equal points share a cluster. One-value tasks with more than ``max_points``
-    distinct values are first thinned by exact batched rounds
-    (:func:`reduce_heads_1d`) until their heads fit one group; two-value tasks
-    must fit ``max_points``.
+    Equal points share a cluster. Any number of points is clustered exactly;
+    ``block`` is how many of them one scan holds.
     """
-    distinct = points.select("task", "x", "y").distinct().persist()
-    sizes = {r["task"]: (r["count"], r["two"]) for r in distinct.groupBy("task").agg(
-        F.count(F.lit(1)).alias("count"), F.max(F.col("y").isNotNull()).alias("two")).collect()}
-    big = [t for t, (n, two) in sizes.items() if n > max_points and not two]
-    small = distinct.filter(~F.col("task").isin(big)) if big else distinct
-    labels = exact_heads(small, k, max_points).select("task", "x", "y", "cluster_id")
-    if big:
-        heads = distinct.filter(F.col("task").isin(big)).select("task", "x")
-        while True:
-            counts = {r["task"]: r["count"] for r in heads.groupBy("task").count().collect()}
-            if all(n <= max_points for n in counts.values()):
-                break
-            heads = reduce_heads_1d(heads, k, rows_per_bucket=rows_per_bucket)
-        finished = exact_heads(heads.withColumn("y", F.lit(None).cast("double")), k, max_points)
-        final = {}
-        for r in finished.groupBy("task", "cluster_id").agg(F.min("x").alias("h")).collect():
-            final.setdefault(r["task"], []).append(r["h"])
-        final = {t: sorted(v) for t, v in final.items()}
-        big_labels = _labels_from_heads(distinct.filter(F.col("task").isin(big)), final)
-        labels = labels.unionByName(big_labels.select("task", "x", "y", "cluster_id"))
-    lab = labels.select(F.col("task").alias("_t"), F.col("x").alias("_x"),
-                        F.col("y").alias("_y"), "cluster_id")
-    return points.join(lab, (F.col("task") == F.col("_t")) & (F.col("x") == F.col("_x"))
-                       & F.col("y").eqNullSafe(F.col("_y"))).drop("_t", "_x", "_y")
-
-
-def _block_reduce(keep_fraction: float, k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _order_frame(pdf)
-        target = max(k, int(math.ceil(len(pdf) * keep_fraction)))
-        ys = None if pdf["y"].isna().all() else pdf["y"].to_numpy(dtype=float)
-        head = head_linkage(pdf["x"].to_numpy(dtype=float), ys, target)
-        return pd.DataFrame({"task": pdf["task"], "x": pdf["x"], "y": pdf["y"],
-                             "hx": pdf["x"].to_numpy()[head], "hy": pdf["y"].to_numpy()[head]})
-    return run
-
-
-def agglomerate_blocks(points: DataFrame, k: int = 3, block: int = 10_000,
-                       keep_fraction: float = 0.1) -> DataFrame:
-    """Approximate head linkage for any number of points.
-
-    Distinct points are cut, in merge order, into blocks of ``block`` points;
-    each block is merged down to ``keep_fraction`` of its points, and the
-    surviving heads are processed again the same way until they fit one block,
-    which is merged exactly to ``k``. Each point follows its chain of heads to
-    its final cluster. When all points fit one block the result is exact.
-    """
-    distinct = points.select("task", "x", "y").distinct()
-    current = distinct
-    maps = []
-    while True:
-        sizes = {r["task"]: r["count"] for r in current.groupBy("task").count().collect()}
-        if all(n <= block for n in sizes.values()):
-            break
-        keyed = current.withColumn("_norm", F.sqrt(F.col("x") * F.col("x")
-                                                   + F.coalesce(F.col("y") * F.col("y"), F.lit(0.0))))
-        seq = ordered_with_previous(keyed, ["task"], ["_norm", "x", "y"], ["x"])
-        blocks = seq.withColumn("_block", F.floor(F.col("position") / block))
-        step = (blocks.select("task", "_block", "x", "y")
-                .groupBy("task", "_block")
-                .applyInPandas(_block_reduce(keep_fraction, k),
-                               "task string, x double, y double, hx double, hy double"))
-        step = step.checkpoint()
-        maps.append(step)
-        current = step.select("task", F.col("hx").alias("x"), F.col("hy").alias("y")).distinct()
-    final = exact_heads(current, k, block).select("task", "x", "y", "cluster_id")
-    labels = final
-    for step in reversed(maps):
-        nxt = labels.select("task", F.col("x").alias("hx"), F.col("y").alias("hy"), "cluster_id")
-        labels = (step.join(nxt, (step["task"] == nxt["task"]) & (step["hx"] == nxt["hx"])
-                            & step["hy"].eqNullSafe(nxt["hy"]))
-                  .select(step["task"], step["x"], step["y"], nxt["cluster_id"]))
-    lab = labels.select(F.col("task").alias("_t"), F.col("x").alias("_x"),
-                        F.col("y").alias("_y"), "cluster_id")
-    return points.join(lab, (F.col("task") == F.col("_t")) & (F.col("x") == F.col("_x"))
-                       & F.col("y").eqNullSafe(F.col("_y"))).drop("_t", "_x", "_y")
+    norm = F.when(F.col("y").isNull(), F.col("x")).otherwise(
+        F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y")))
+    heads = final_heads(points.select("task", "x", "y").distinct().withColumn("_norm", norm), k, block)
+    # A point belongs to the last head at or before it; the heads are k rows a task.
+    table = (points.sparkSession.createDataFrame([(t, h) for t, h in heads.items()],
+                                                 "task string, heads array<struct<x:double,y:double>>")
+             .select("task", F.transform("heads", lambda h: F.struct(
+                 F.when(h["y"].isNull(), h["x"]).otherwise(F.sqrt(h["x"] * h["x"] + h["y"] * h["y"])).alias("n"),
+                 h["x"].alias("x"), h["y"].alias("y"))).alias("_heads")))
+    own = F.struct(norm.alias("n"), F.col("x").alias("x"), F.col("y").alias("y"))
+    return (points.join(F.broadcast(table), "task")
+            .withColumn("cluster_id", (F.size(F.filter("_heads", lambda h: h <= own)) - 1).cast("int"))
+            .drop("_heads"))
 
 
 # ---------------------------------------------------------------------------
@@ -415,6 +310,7 @@ def adjusted_rand(a: DataFrame, b: DataFrame, by: list[str], on: list[str]) -> D
     cells = pairs.groupBy(*by, "_a", "_b").agg(F.count(F.lit(1)).alias("n"))
 
     def comb(c):
+        c = c.cast("double")
         return c * (c - 1) / 2.0
 
     sum_ij = cells.groupBy(*by).agg(F.sum(comb(F.col("n"))).alias("sij"), F.sum("n").alias("points"))
@@ -448,7 +344,7 @@ def cramers_v(classes: DataFrame, pairs: list[tuple[str, str]], id_col: str = "t
     joined = cells.join(rows, [*key, "_r"]).join(cols, [*key, "_c"])
     agg = joined.groupBy(*key).agg(
         F.sum("o").alias("n"), F.countDistinct("_r").alias("r"), F.countDistinct("_c").alias("c"),
-        F.sum(F.col("o") * F.col("o") / (F.col("rt") * F.col("ct"))).alias("s"))
+        F.sum(F.col("o").cast("double") * F.col("o") / (F.col("rt").cast("double") * F.col("ct"))).alias("s"))
     chi2 = F.col("n") * F.col("s") - F.col("n")
     v = F.when(F.least("r", "c") >= 2, F.sqrt(F.greatest(chi2, F.lit(0.0))
                                               / (F.col("n") * (F.least("r", "c") - 1))))

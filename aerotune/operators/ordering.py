@@ -60,22 +60,3 @@ def ordered_with_previous(df: DataFrame, group: list[str], order: list[str],
                              .otherwise(F.lag(c).over(wb)))
     out = out.drop("_offset", "_prev_last", "_rn")
     return out if keep else out.drop("_bucket")
-
-
-def running_max(df: DataFrame, group: list[str], order: list[str], column: str,
-                out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Adds ``out``: the maximum of ``column`` over all rows up to and including this one.
-
-    Reuses (and keeps) a ``_bucket`` column already present.
-    """
-    keep = "_bucket" in df.columns
-    bucketed = df if keep else with_buckets(df, group, order[0], rows_per_bucket)
-    summary = bucketed.groupBy(*group, "_bucket").agg(F.max(column).alias("_bmax"))
-    w = Window.partitionBy(*group).orderBy("_bucket")
-    summary = (summary.withColumn("_carry", F.max("_bmax").over(
-        w.rowsBetween(Window.unboundedPreceding, -1))).drop("_bmax"))
-    wb = (Window.partitionBy(*group, "_bucket").orderBy(*order)
-          .rowsBetween(Window.unboundedPreceding, 0))
-    return (bucketed.join(F.broadcast(summary), [*group, "_bucket"])
-            .withColumn(out, F.greatest(F.max(column).over(wb), F.col("_carry")))
-            .drop("_carry" if keep else "_bucket", "_carry"))

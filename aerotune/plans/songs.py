@@ -92,9 +92,9 @@ def agglomerative_combined_hotness(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_combined_hotness_clusters(spark: SparkSession, data_dir: str,
                                      block: int = 10_000) -> DataFrame:
-    """Block-wise approximation of the combined-hotness clustering, for any size."""
+    """The combined-hotness clustering scanned in blocks of ``block`` points."""
     pts = _points(spark, data_dir).filter(F.col("task") == "combined_hotness")
-    return clustering.agglomerate_blocks(pts, K, block).select("track_id", "x", "y", "cluster_id")
+    return clustering.agglomerate(pts, K, block).select("track_id", "x", "y", "cluster_id")
 
 
 def ordered_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,25 +37,26 @@ def _ordered(points):
     return sorted(points, key=lambda p: (math.sqrt(p[0] * p[0] + p[1] * p[1]), p[0], p[1]))
 
 
-@pytest.mark.parametrize("seed", range(30))
-def test_head_linkage_matches_brute_force(seed):
+def scan(points, k):
+    """Cluster of every ordered point, from the levels of one scan."""
+    stack = clustering.HeadStack([])
+    levels = [stack.visit(p[0], p[1] if len(p) == 2 else None, i) for i, p in enumerate(points)]
+    heads = [h[4] for h in sorted(levels, key=lambda h: h[2:])[-k:]]
+    return [sum(h <= i for h in heads) - 1 for i in range(len(points))]
+
+
+@pytest.mark.parametrize("seed", range(200))
+def test_levels_match_one_merge_at_a_time(seed):
     rng = random.Random(seed)
-    n = rng.randint(1, 40)
     dims = rng.choice([1, 2])
-    pts = sorted({tuple(rng.choice([rng.randint(0, 12), rng.random()]) for _ in range(dims))
-                  for _ in range(n)})
-    pts = _ordered(pts)
-    xs = np.array([p[0] for p in pts], dtype=float)
-    ys = np.array([p[1] for p in pts], dtype=float) if dims == 2 else None
-    head = clustering.head_linkage(xs, ys, 3)
-    cluster = np.searchsorted(np.unique(head), head)
-    assert list(cluster) == brute_head_linkage(pts, 3)
+    pts = _ordered(sorted({tuple(rng.choice([rng.randint(0, 12), rng.random()]) for _ in range(dims))
+                           for _ in range(rng.randint(1, 40))}))
+    assert scan(pts, 3) == brute_head_linkage(pts, 3)
 
 
 def test_single_linkage_would_differ():
     # 0, 2, 5, 9 with k = 2: heads 0 and 5 are 5 apart, so {0, 2} and {5, 9}.
-    head = clustering.head_linkage(np.array([0.0, 2.0, 5.0, 9.0]), None, 2)
-    assert list(np.searchsorted(np.unique(head), head)) == [0, 0, 1, 1]
+    assert scan([(0.0,), (2.0,), (5.0,), (9.0,)], 2) == [0, 0, 1, 1]
 
 
 def _points_df(spark, rows):
@@ -80,19 +81,18 @@ def test_agglomerate_spark_matches_brute_force(spark):
                 assert out[(task, r[1])] == expected[key]
 
 
-@pytest.mark.parametrize("seed", [3])
-def test_batched_rounds_match_brute_force(spark, seed):
-    """Force the distributed merge rounds with tiny groups and buckets."""
+@pytest.mark.parametrize("seed, block", [(3, 4), (4, 9), (5, 1)])
+def test_tiny_blocks_match_brute_force(spark, seed, block):
+    """Heads pass between many blocks, for one-value and two-value tasks at once."""
     rng = random.Random(seed)
-    values = [float(rng.randint(0, 200)) / 4 for _ in range(60)] + [0.5, 0.75, 1.0, 1.0]
-    rows = [("t", f"s{i}", v, None) for i, v in enumerate(values)]
-    got = {r.track_id: r.cluster_id for r in
-           clustering.agglomerate(_points_df(spark, rows), 3, max_points=8,
-                                  rows_per_bucket=13).collect()}
-    pts = sorted({(v,) for v in values})
-    expected = dict(zip(pts, brute_head_linkage(pts, 3)))
-    for r in rows:
-        assert got[r[1]] == expected[(r[2],)]
+    rows = [("a", f"s{i}", float(rng.randint(-90, 90)) / 4, None) for i in range(60)]
+    rows += [("b", f"s{i}", float(rng.randint(0, 9)), float(rng.randint(0, 9))) for i in range(50)]
+    got = {(r.task, r.track_id): r.cluster_id
+           for r in clustering.agglomerate(_points_df(spark, rows), 3, block).collect()}
+    for task, dims in (("a", 1), ("b", 2)):
+        pts = _ordered(sorted({r[2:2 + dims] for r in rows if r[0] == task}))
+        expected = dict(zip(pts, brute_head_linkage(pts, 3)))
+        assert all(got[r[:2]] == expected[r[2:2 + dims]] for r in rows if r[0] == task)
 
 
 def test_fewer_points_than_clusters(spark):
@@ -146,11 +146,18 @@ def test_adjusted_rand_identity_and_cramers_v(spark):
     assert abs(v.cramers_v - math.sqrt(chi2 / (24 * 1))) < 1e-12
 
 
-def test_block_approximation_agrees_with_exact(spark, sf01):
+def test_block_size_changes_nothing(spark, sf01):
     from aerotune.plans import songs
     pts = songs._points(spark, sf01).filter("task = 'combined_hotness'")
-    exact = clustering.agglomerate(pts, 3)
-    approx = clustering.agglomerate_blocks(pts, 3, block=200)
-    ari = clustering.adjusted_rand(exact, approx, ["task"], ["track_id"]).first()
-    assert ari.points == pts.count()
-    assert ari.ari >= 0.9
+    one = {r.track_id: r.cluster_id for r in clustering.agglomerate(pts, 3).collect()}
+    many = {r.track_id: r.cluster_id for r in clustering.agglomerate(pts, 3, block=200).collect()}
+    assert one == many and len(one) == pts.count()
+
+
+def test_centroids_do_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    rows = [("t", f"s{i}", rng.random() * 0.1, rng.random()) for i in range(3000)]
+    pts = _points_df(spark, rows)
+    _, one = clustering.kmeans(pts.repartition(1), 3, 4, seed=1)
+    _, many = clustering.kmeans(pts.repartition(7), 3, 4, seed=1)
+    assert one == many
