@@ -27,7 +27,8 @@ def _col(c: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """Trimmed text parsed as a finite double; null for NA, nan, empty or junk."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -90,8 +90,10 @@ def keep_busiest(totals: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def report_rows(totals: DataFrame, k: int = 5) -> DataFrame:
-    """The monthly series of the ``k`` busiest airports and airlines."""
-    totals = totals.persist()
+    """The monthly series of the ``k`` busiest airports and airlines.
+
+    ``totals`` is read twice, so callers pass a stored table.
+    """
     top = busiest(entity_activity(totals), k)
     series = with_mean(keep_busiest(totals, top))
     return series.select("record_type", "code", "rank", "year", "month", "name",

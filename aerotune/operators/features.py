@@ -11,10 +11,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotune.functions.text import space_tokens_sql
+from aerotune.operators.ordering import with_buckets
+from aerotune.session import ensure_checkpoint_dir
 
 IMPUTED = {"artist_familiarity": "artist_familiarity_imputed",
            "artist_hotness": "artist_hotness_imputed"}
@@ -22,18 +24,38 @@ SCALARS = ["price", "confidence_id", "artist_familiarity_imputed", "artist_hotne
 EMBEDDING_SIZE = 10
 SPLIT_SEED = 5043
 UNMATCHED_PREDICTION = 4175
+# Word embeddings depend on how many parts they are trained in, and trees on how
+# the rows are spread, so both numbers are the same for every table and cluster.
+# Word2Vec keeps its vocabulary, every distinct token, on the driver.
+EMBEDDING_PARTS = 4
+ROW_PARTS = 16
 
 
-def lower_medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: non-null count and the lower median (smallest v with half the values <= v)."""
-    aggs = []
-    for c in cols:
-        aggs += [F.count(c).alias(f"{c}__n"),
-                 F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").alias(f"{c}__m")]
-    row = df.agg(*aggs)
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"{c}__n").alias("non_null"),
-                 F.col(f"{c}__m").cast("double").alias("fill_value")) for c in cols])))
+def lower_medians(df: DataFrame, cols: list[str], rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Per column: non-null count and the lower median (smallest v with half the values <= v).
+
+    Equal values are counted first. Ranges of values are summed to find the one
+    that holds the middle rank, and only that range is put in order.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])))
+    counts = with_buckets(long.filter("value IS NOT NULL").groupBy("column", "value")
+                          .agg(F.count(F.lit(1)).alias("n")).checkpoint(), ["column"], "value", rows_per_bucket)
+    before = Window.partitionBy("column").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    middle = (counts.groupBy("column", "_bucket").agg(F.sum("n").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .withColumn("non_null", F.sum("_n").over(Window.partitionBy("column")))
+              .withColumn("_rank", F.ceil(F.col("non_null") / 2))
+              .filter((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_n"))))
+    upto = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    found = (counts.join(middle.drop("_n"), ["column", "_bucket"])
+             .withColumn("_upto", F.col("_before") + F.sum("n").over(upto))
+             .filter(F.col("_upto") >= F.col("_rank"))
+             .groupBy("column").agg(F.min("value").alias("fill_value"), F.first("non_null").alias("non_null")))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(found, "column", "left").select(
+        "column", F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"), "fill_value")
 
 
 def impute(df: DataFrame, medians: DataFrame) -> DataFrame:
@@ -63,7 +85,7 @@ def split_column(seed: int = SPLIT_SEED, train_weight: float = 0.7,
 
 def feature_pipeline(label: str = "downloads", features: list[str] | None = None,
                      trees: int = 30, depth: int = 17, seed: int = SPLIT_SEED,
-                     partitions: int = 1) -> Pipeline:
+                     partitions: int = EMBEDDING_PARTS) -> Pipeline:
     """Tokens -> artist and title Word2Vec -> assembled vector -> regression forest."""
     scalars = features if features is not None else SCALARS
     if label in scalars:
@@ -84,14 +106,13 @@ def feature_pipeline(label: str = "downloads", features: list[str] | None = None
     return Pipeline(stages=[tokens, artist_vec, title_vec, assemble, forest])
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` partitions (default: the cluster's cores).
+def spread(df: DataFrame, partitions: int = ROW_PARTS) -> DataFrame:
+    """``df`` over at least ``partitions`` partitions.
 
     Tree training makes one pass per level over the rows; a table read from a
     single small file would otherwise train in one task.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+    return df if df.rdd.getNumPartitions() >= partitions else df.repartition(partitions)
 
 
 def embedding_stages(model: PipelineModel) -> PipelineModel:

@@ -9,8 +9,6 @@ price, confidence, artist attributes and word embeddings, and answer
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -132,23 +130,16 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                      *[space_tokens(c).alias(f"{c}_tokens") for c in ("artist", "title", "release")])
 
 
-def _word2vec_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> int:
-    rows = df.count()
-    return max(1, min(df.sparkSession.sparkContext.defaultParallelism,
-                      math.ceil(rows / rows_per_partition)))
-
-
 def text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-10 word embeddings of artist, title and release tokens, averaged per row."""
     ft = _feature_table(spark, data_dir)
     tok = ft.select("artist", "title", "release",
                     *[space_tokens(c).alias(f"{c}_tokens") for c in ("artist", "title", "release")])
-    parts = _word2vec_partitions(tok)
     out = tok
     for c in ("artist", "title", "release"):
         src = out.withColumn(f"{c}_tokens", F.coalesce(f"{c}_tokens", F.array().cast("array<string>")))
         model = Word2Vec(vectorSize=feat.EMBEDDING_SIZE, minCount=0, seed=feat.SPLIT_SEED,
-                         inputCol=f"{c}_tokens", outputCol=f"{c}_vec", numPartitions=parts).fit(src)
+                         inputCol=f"{c}_tokens", outputCol=f"{c}_vec", numPartitions=feat.EMBEDDING_PARTS).fit(src)
         out = model.transform(src).withColumn(f"{c}_vec", vector_to_array(F.col(f"{c}_vec")))
     return out.select("artist", "title", "release", "artist_vec", "title_vec", "release_vec")
 
@@ -156,7 +147,7 @@ def text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-value feature vector of every feature row with a price."""
     ft = _feature_table(spark, data_dir).filter(F.col("price").isNotNull())
-    pipe = feat.feature_pipeline(partitions=_word2vec_partitions(ft))
+    pipe = feat.feature_pipeline()
     model = Pipeline(stages=pipe.getStages()[:-1]).fit(ft)
     return feat.as_array(model.transform(ft)).select("artist", "title", "release", "downloads", "features")
 
@@ -182,10 +173,9 @@ def train_model(table_: DataFrame, model_path: str, label: str = "downloads",
     marked = feat.spread(usable.withColumn("split", feat.split_column())).persist()
     train = marked.filter(F.col("split") == "train")
     test = marked.filter(F.col("split") == "test")
-    parts = _word2vec_partitions(train)
     if train.isEmpty():
         raise ValueError(f"no training rows: the feature table has no rows with {label} and price")
-    pipe = feat.feature_pipeline(label, scalars, trees, depth, partitions=parts)
+    pipe = feat.feature_pipeline(label, scalars, trees, depth)
     pipe.fit(train).write().save(model_path)
     model = PipelineModel.load(model_path)
     return feat.evaluate(model, train, test, label, len(scalars) + 2 * feat.EMBEDDING_SIZE)

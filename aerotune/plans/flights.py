@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aerotune.operators import delays, quality, stats, versions
 from aerotune.plans.common import out_dir, state_dir_for, table
+from aerotune.session import ensure_checkpoint_dir
 from aerotune.sources import flights as flight_source
 from aerotune.sources import reports
 from aerotune.sources.tables import VersionedTable
@@ -27,6 +28,7 @@ LATEST_COLUMNS = ["year", "month", "day", "airline_id", "flight_num", "origin_ai
                   "dest_airport_id", "crs_dep_time", "source_file", "loaded_at", "arr_delay",
                   "arr_delay_minutes", "cancelled", "unique_carrier", "origin", "dest"]
 MERGE_CUTOFF = "2013-01-01 00:00:00"
+NEVER = "0001-01-01 00:00:00"  # stands for a missing arrival time
 
 
 # ---------------------------------------------------------------------------
@@ -107,33 +109,43 @@ def run_delay_report(flights: DataFrame, out: str, k: int = 5, compat: bool = Fa
     the totals and once more for the quarantine. Returns the series as written.
     """
     spark = flights.sparkSession
-    marked = quality.with_reason(flights, compat)
-    reports.write_table(marked.filter(F.col("reason") != quality.VALID), f"{out}/rejects")
+    reports.write_table(quality.rejected_flights(flights, compat), f"{out}/rejects")
     reports.write_counts(
         spark.read.parquet(f"{out}/rejects").groupBy("reason").agg(F.count(F.lit(1)).alias("rows")),
         f"{out}/reject_counts")
-    totals = delays.monthly_totals(delays.delay_entries(marked.filter(F.col("reason") == quality.VALID)))
-    reports.write_table(totals, f"{out}/totals")
+    reports.write_table(_totals(flights, compat), f"{out}/totals")
     series = delays.report_rows(spark.read.parquet(f"{out}/totals"), k)
     reports.write_delay_report(series, out)
     return reports.read_delay_series(spark, out)
 
 
+def _publish_report(flights: DataFrame, job: str, data_dir: str, k: int, compat: bool = False) -> DataFrame:
+    """Run the report job and make its outputs the current version of ``job``'s table.
+
+    Readers find the current report through that table; a run that stops
+    half-way leaves the report before it in force.
+    """
+    spark = flights.sparkSession
+    published = VersionedTable(spark, state_dir_for(spark, job, data_dir))
+    return reports.read_delay_series(
+        spark, published.commit_with(lambda folder: run_delay_report(flights, folder, k, compat)))
+
+
 def delay_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Monthly mean normalized delay of the ``k`` busiest airports and airlines."""
-    flights = table(spark, data_dir, "flight_records")
-    return run_delay_report(flights, out_dir(spark, "delay_report", data_dir), k)
+    return _publish_report(table(spark, data_dir, "flight_records"), "delay_report", data_dir, k)
 
 
 def delay_report_compat(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The delay report under the original, stricter validation."""
-    flights = table(spark, data_dir, "flight_records")
-    return run_delay_report(flights, out_dir(spark, "delay_report_compat", data_dir), k, compat=True)
+    return _publish_report(table(spark, data_dir, "flight_records"), "delay_report_compat", data_dir, k,
+                           compat=True)
 
 
 def _series(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     flights = table(spark, data_dir, "flight_records")
-    return delays.report_rows(_totals(flights), k)
+    return delays.report_rows(_totals(flights).checkpoint(), k)  # short, and read twice
 
 
 def years_covered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,32 +208,50 @@ def flight_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.duplicate_audit(table(spark, data_dir, "flight_records"))
 
 
-def merge_totals(store: VersionedTable, batch_id: str, batch: DataFrame) -> bool:
-    """Add one batch's monthly totals into the stored totals, once.
+def merge_totals(store: VersionedTable, flights: DataFrame) -> bool:
+    """Add the monthly totals of records that the stored totals do not cover yet.
 
-    Returns False when the batch was merged before, so replaying a batch (or
-    rerunning after a stop) never counts it twice.
+    Beside the totals, every version keeps up to which arrival time each source
+    file was merged. Both are committed together, so records are counted once
+    whether a run is repeated, stops half-way, or finds files that arrived
+    since. Returns False when there is nothing new.
     """
-    if batch_id in store.merged_batches():
+    spark = flights.sparkSession
+    ensure_checkpoint_dir(spark)
+    arrived = F.coalesce("loaded_at", F.lit(NEVER).cast("timestamp_ntz"))
+    path = store.current_path()
+    merged = None if path is None else spark.read.parquet(f"{path}/files")
+    if merged is not None:
+        seen = merged.withColumnsRenamed({"source_file": "_file", "merged_to": "_to"})
+        flights = (flights.join(seen, F.col("source_file").eqNullSafe(F.col("_file")), "left")
+                   .filter(F.col("_to").isNull() | (arrived > F.col("_to"))).drop("_file", "_to"))
+    files = flights.groupBy("source_file").agg(F.max(arrived).alias("merged_to")).checkpoint()
+    if files.isEmpty():
         return False
-    new = _totals(batch)
-    current = store.read()
-    merged = new if current is None else (
-        current.select(*delays.KEY, "flights", "delay_sum", "name").unionByName(new)
-        .groupBy(*delays.KEY)
-        .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum"),
-             F.min("name").alias("name")))
-    store.commit(merged, batch=batch_id)
+    totals = _totals(flights)
+    if merged is not None:
+        files = merged.unionByName(files).groupBy("source_file").agg(F.max("merged_to").alias("merged_to"))
+        totals = (spark.read.parquet(f"{path}/totals").unionByName(totals).groupBy(*delays.KEY)
+                  .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum"),
+                       F.min("name").alias("name")))
+
+    def write(folder: str) -> None:
+        reports.write_table(totals, f"{folder}/totals")
+        reports.write_table(files, f"{folder}/files")
+    store.commit_with(write)
     return True
 
 
 def delay_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored monthly totals kept current by merging delivery batches."""
+    """Stored monthly totals kept current by merging what was delivered since the last run."""
     flights = table(spark, data_dir, "flight_records")
     store = VersionedTable(spark, state_dir_for(spark, "delay_totals_merge", data_dir))
-    for batch_id, batch in _batches(flights):
-        merge_totals(store, batch_id, batch)
-    return delays.with_mean(store.read()).select(
+    early = F.coalesce(F.col("loaded_at") < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(True))
+    merge_totals(store, flights.filter(early))
+    merge_totals(store, flights)
+    if store.current_path() is None:  # no records at all
+        return delays.with_mean(_totals(flights)).select(*delays.KEY, "flights", "delay_sum", "mean_delay")
+    return delays.with_mean(spark.read.parquet(f"{store.current_path()}/totals")).select(
         *delays.KEY, "flights", "delay_sum", "mean_delay")
 
 
@@ -259,12 +289,13 @@ def flight_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_report_from_feed(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The whole report job from raw flight lines to the four outputs."""
-    parsed = _parsed_feed(spark, data_dir)
-    good, bad = flight_source.split_feed(parsed, ["line_id", "file_name", "line_no"])
-    out = out_dir(spark, "delay_report_from_feed", data_dir)
-    reports.write_table(bad, f"{out}/quarantine")
-    records = flight_source.feed_as_records(good)
-    return run_delay_report(records, out, k)
+    # Lines are parsed once; the quarantine and the report both read the parsed table.
+    staged = out_dir(spark, "delay_report_from_feed", data_dir)
+    reports.write_table(_parsed_feed(spark, data_dir), f"{staged}/parsed")
+    good, bad = flight_source.split_feed(spark.read.parquet(f"{staged}/parsed"),
+                                         ["line_id", "file_name", "line_no"])
+    reports.write_table(bad, f"{staged}/quarantine")
+    return _publish_report(flight_source.feed_as_records(good), "delay_report_from_feed_current", data_dir, k)
 
 
 # ---------------------------------------------------------------------------
@@ -428,9 +459,9 @@ FROM m GROUP BY source_file"""
 
 def _feed_ctes() -> str:
     """CTEs ``feed_typed`` (every non-empty line, typed, with its reason) and ``feed_records``."""
-    split = ("list_transform(regexp_extract_all(line, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1), "
-             "lambda f: CASE WHEN starts_with(f, '\"') THEN nullif(replace(regexp_replace("
-             "substring(f, 2), '\"$', ''), '\"\"', '\"'), '') ELSE nullif(f, '') END)")
+    split = ("list_transform(regexp_extract_all(',' || line, ',((?:[^\",]|\"[^\"]*\")*)', 1), "
+             "lambda f: CASE WHEN length(f) > 1 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+             "THEN nullif(replace(substring(f, 2, length(f) - 2), '\"\"', '\"'), '') ELSE nullif(f, '') END)")
     typed, bad = [], []
     for pos, (name, kind) in flight_source.FEED_FIELDS.items():
         f = f"f[{pos + 1}]"

@@ -48,18 +48,22 @@ FLIGHT_COLUMNS = [
     "arr_delay_minutes", "arr_del15", "cancelled", "crs_elapsed", "actual_elapsed",
 ]
 
-# One field per match: a quoted field (doubled quotes allowed inside) or an
-# unquoted run without commas, each preceded by the line start or a comma.
-# Possessive quantifiers keep very long quoted fields from deep backtracking.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field per match, for a line with a comma put before it: everything up to
+# the next comma outside double quotes. Possessive quantifiers keep very long
+# fields from deep backtracking.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+")*+)'
 
 QUARANTINE_REASONS = ("quotes", "width", "type")
 
 
 def _unquote(field: Column) -> Column:
-    """Field text without surrounding quotes, doubled quotes collapsed; empty is null."""
-    inner = F.regexp_replace(F.substring(field, 2, 2147483647), r'"$', "")
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Field text without surrounding quotes, doubled quotes collapsed; empty is null.
+
+    Quotes inside an otherwise unquoted field belong to its text.
+    """
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
@@ -84,7 +88,7 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line",
     line has.
     """
     line = F.col(line_col)
-    fields = F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
     # The split runs once per line inside a generator: predicates on the typed
     # columns or the reason cannot be pushed below it, so the regular

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 SERIES_SCHEMA = ("code int, rank int, year int, month int, name string, flights bigint, "
                  "mean_delay double, record_type int")
-RANKING_SCHEMA = "code int, record_type int"
 
 
 def write_delay_report(series: DataFrame, out_dir: str) -> None:
@@ -29,7 +28,9 @@ def write_delay_report(series: DataFrame, out_dir: str) -> None:
      .select("code", "record_type")
      .write.partitionBy("record_type").csv(f"{out_dir}/ranking"))
     (series.select("code", "rank", "year", "month", "name", "flights", "mean_delay", "record_type")
-     .write.partitionBy("record_type").csv(f"{out_dir}/series"))
+     .write.partitionBy("record_type")
+     .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)  # names stay as they are
+     .csv(f"{out_dir}/series"))
 
 
 def read_delay_series(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -39,10 +40,6 @@ def read_delay_series(spark: SparkSession, out_dir: str) -> DataFrame:
                     "mean_delay"))
 
 
-def read_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(RANKING_SCHEMA).csv(f"{out_dir}/ranking")
-
-
 def write_lines(df: DataFrame, line_col: str, out_dir: str,
                 partition_by: list[str] | None = None) -> None:
     """Write one text line per row, optionally one folder per partition value."""
@@ -64,8 +61,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_counts(df: DataFrame, path: str) -> None:
     """A small summary table as one headed CSV file."""
     df.coalesce(1).write.option("header", "true").csv(path)
-
-
-def lines_of(*cols) -> F.Column:
-    """Comma-joined text of columns (nulls as empty)."""
-    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])

@@ -132,15 +132,61 @@ def test_latest_version_and_idempotent_upsert(spark, tmp_path):
     assert audit["a_rev1.csv"].repeated_rows == 1 and audit["a.csv"].superseded == 1
 
 
-def test_merging_batches_twice_does_not_double_count(spark, sf001, tmp_path):
+def _stored(store):
+    rows = store.spark.read.parquet(f"{store.current_path()}/totals")
+    return sorted((*[r[k] for k in delays.KEY], r["flights"], round(r["delay_sum"], 9)) for r in rows.collect())
+
+
+def test_totals_follow_files_that_arrive_later(spark, sf001, tmp_path):
+    from aerotune.plans import flights as plans
+    flights = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    want = sorted((*[r[k] for k in delays.KEY], r["flights"], round(r["delay_sum"], 9))
+                  for r in plans.monthly_delay_all_entities(spark, sf001).collect())
+    store = VersionedTable(spark, str(tmp_path / "totals"))
+    for until in ("2010-01-01", "2010-01-01", "2012-06-01"):
+        plans.merge_totals(store, flights.filter(f"loaded_at < timestamp_ntz'{until}'"))
+    assert store.current_version() == 2  # the repeated run found nothing new
+    assert plans.merge_totals(store, flights) and not plans.merge_totals(store, flights)
+    assert _stored(store) == want
+
+
+def test_a_stop_between_write_and_log_loses_nothing(spark, sf001, tmp_path, monkeypatch):
+    from aerotune.plans import flights as plans
+    flights = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    store = VersionedTable(spark, str(tmp_path / "totals"))
+    plans.merge_totals(store, flights.filter("year < 2011"))
+    before, commit = _stored(store), store.commit_with
+
+    def stop_after_writing(write, batch=None):
+        write(str(tmp_path / "abandoned"))
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(store, "commit_with", stop_after_writing)
+    later = flights.filter("year >= 2011").withColumn("source_file", F.concat(F.lit("later-"), "source_file"))
+    with pytest.raises(RuntimeError):
+        plans.merge_totals(store, later)
+    assert _stored(store) == before
+    monkeypatch.setattr(store, "commit_with", commit)
+    assert plans.merge_totals(store, later)
+    valid = quality.valid_flights(flights).count()
+    assert sum(r[4] for r in _stored(store) if r[0] == 1) == valid
+
+
+def test_report_keeps_names_and_one_current_version(spark, sf001, tmp_path):
     from aerotune.plans import flights as plans
     from aerotune.plans.common import state_dir_for
-    first = sorted(map(tuple, plans.delay_totals_merge(spark, sf001).collect()))
-    again = sorted(map(tuple, plans.delay_totals_merge(spark, sf001).collect()))
-    assert first == again
-    store = VersionedTable(spark, state_dir_for(spark, "delay_totals_merge", sf001))
-    assert store.merged_batches() == {"loaded-before-2013", "loaded-from-2013"}
-    assert store.current_version() == 2
-    recs = spark.read.parquet(f"{sf001}/flight_records.parquet")
-    valid = quality.valid_flights(recs).count()
-    assert sum(r[4] for r in first if r[0] == 1) == valid
+    padded = spark.read.parquet(f"{sf001}/flight_records.parquet").withColumn(
+        "unique_carrier", F.concat(F.lit(" "), "unique_carrier", F.lit("  ")))
+    series = plans.run_delay_report(padded, str(tmp_path / "report"))
+    assert all(r.name.startswith(" ") and r.name.endswith("  ")
+               for r in series.filter("record_type = 2").collect())
+    store = VersionedTable(spark, state_dir_for(spark, "delay_report", sf001))
+    first = plans.delay_report(spark, sf001).count()
+    version, path = store.current_version(), store.current_path()
+    assert plans.delay_report(spark, sf001).count() == first
+    assert store.current_version() == version + 1 and store.current_path() != path
+
+
+def test_totals_scan_gets_pushed_filters(spark, sf001):
+    from aerotune.plans import flights as plans
+    plan = plans._totals(spark.read.parquet(f"{sf001}/flight_records.parquet"))._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull" in plan

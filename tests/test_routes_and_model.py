@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -82,3 +83,27 @@ def test_model_invariants(spark, sf01, tmp_path):
     assert all(r.predicted == 4175 for r in rows if r.match_tier == 3)
     vectors = features.as_array(features.embedding_stages(model).transform(table.filter("price IS NOT NULL")))
     assert {len(r.features) for r in vectors.select("features").collect()} == {24}
+
+
+def test_second_leg_may_leave_past_midnight(spark):
+    # Arrival at 20:00; a departure clock of 2530 leaves 330 minutes later, on the next calendar day.
+    day = dt.datetime(2010, 5, 1)
+    legs = spark.createDataFrame(
+        [(1, 1, "AA", "AAA", "HUB", day.replace(hour=18), day.replace(hour=20), day),
+         (1, 2, "BB", "HUB", "ZZZ", day + dt.timedelta(minutes=1530), day + dt.timedelta(minutes=1600), day)],
+        "request_id bigint, leg int, carrier string, origin string, dest string, dep_ts timestamp_ntz, "
+        "arr_ts timestamp_ntz, request_day timestamp_ntz")
+    row = routes.connect_legs(legs).first()
+    assert row.layover_minutes == 330 and row.dep2 == day + dt.timedelta(minutes=1530)
+
+
+@pytest.mark.parametrize("bucket", [7, 1_000_000])
+def test_lower_medians_equal_sorted_lists(spark, bucket):
+    rng = random.Random(bucket)
+    rows = [(rng.choice([None, round(rng.random(), 2)]), rng.choice([rng.random(), 0.5])) for _ in range(301)]
+    df = spark.createDataFrame(rows, "a double, b double").withColumn("c", F.lit(None).cast("double"))
+    got = {r.column: (r.non_null, r.fill_value) for r in features.lower_medians(df, ["a", "b", "c"], bucket).collect()}
+    for i, name in enumerate("ab"):
+        values = sorted(r[i] for r in rows if r[i] is not None)
+        assert got[name] == (len(values), values[(len(values) - 1) // 2])
+    assert got["c"] == (0, None)

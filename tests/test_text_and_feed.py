@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def test_space_tokens(spark):
 
 
 def test_parse_decimal(spark):
-    cases = {" 12.5 ": 12.5, "NA": None, "nan": None, "": None, "0": 0.0, "-3e2": -300.0, "1.5d": None}
+    cases = {" 12.5 ": 12.5, "NA": None, "nan": None, "": None, "0": 0.0, "-3e2": -300.0, "1.5d": None,
+             "1e999": None, "-1e999": None}
     for value, expected in cases.items():
         assert one(spark, text.parse_decimal("s"), value) == expected
 
@@ -57,6 +59,30 @@ def test_feed_lines(spark):
     assert parsed[4].reason == "quotes" and parsed[6].reason == "type"
 
 
+def split_by_character(line):
+    """Fields of a line, one character at a time: commas inside double quotes do not split."""
+    fields, inside = [""], False
+    for c in line:
+        inside ^= c == '"'
+        if c == "," and not inside:
+            fields.append("")
+        else:
+            fields[-1] += c
+    whole = [f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' else f for f in fields]
+    return [f or None for f in whole]
+
+
+def test_fields_split_at_commas_outside_quotes(spark):
+    rng = random.Random(12)
+    lines = [',x', 'Town "The Hub",1', 'Town "Hub, ST",2', '"a, ""b"" c",,', '""', '"a" "b"']
+    lines += ["".join(rng.choices('ab ,,""', k=rng.randint(1, 25))) for _ in range(2000)]
+    lines = [x for x in lines if x.count('"') % 2 == 0]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    field = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(feed.FIELD_PATTERN), 1)
+    got = df.select("line_id", F.transform(field, feed._unquote).alias("f")).collect()
+    assert all(r.f == split_by_character(lines[r.line_id]) for r in got)
+
+
 def test_feed_table_matches_csv_module(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/flight_feed.parquet")
     parsed = {r.line_id: r for r in feed.parse_flight_lines(lines).collect()}
