@@ -87,6 +87,25 @@ def density_profile(df: DataFrame, by: list[str], value: str = "mean_delay",
             .select(*by, "point", "x", "density", "bandwidth"))
 
 
+def linear_trend(series: DataFrame, by: list[str], value: str = "mean_delay") -> DataFrame:
+    """Least-squares slope per year of monthly values, and how much of their variance it explains.
+
+    Absent months are left out; groups of one month have no slope, and equal
+    values no explained share.
+    """
+    # Years count from each group's first, which keeps the sums of squares exact.
+    start = series.groupBy(*by).agg(F.min("year").alias("_start"))
+    t = (F.col("year") - F.col("_start")) + (F.col("month") - 1) / 12.0
+    sums = (series.join(start, by).withColumn("_t", t).groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("months"), F.covar_samp(value, "_t").alias("_c"),
+                 F.var_samp("_t").alias("_vt"), F.var_samp(value).alias("_vd"),
+                 (F.min(value) == F.max(value)).alias("_flat")))
+    several = F.col("months") > 1
+    share = F.least(F.lit(1.0), F.try_divide(F.col("_c") * F.col("_c"), F.col("_vt") * F.col("_vd")))
+    return sums.select(*by, "months", F.when(several, F.try_divide("_c", "_vt")).alias("slope_per_year"),
+                       F.when(several & ~F.col("_flat"), share).alias("r_squared"))
+
+
 def approx_quantiles(entries: DataFrame, by: list[str], value: str = "value",
                      probs: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9),
                      accuracy: int = 10000) -> DataFrame:

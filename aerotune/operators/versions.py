@@ -7,7 +7,7 @@ corrected arrival data, so the latest delivery of a flight wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FLIGHT_IDENTITY = ["year", "month", "day", "airline_id", "flight_num", "origin_airport_id",
@@ -18,12 +18,12 @@ def latest_versions(df: DataFrame, identity: list[str] = FLIGHT_IDENTITY,
                     order: tuple[str, ...] = ("loaded_at", "source_file")) -> DataFrame:
     """One row per identity (nulls equal): the greatest by ``order``, then by the other columns.
 
-    Written as a ``max`` over a struct, so repeats and older versions collapse
-    in the map-side partial aggregation before anything is shuffled.
+    Few rows collapse, so they are shuffled by identity first and then sorted
+    once, for a ``max`` over a struct.
     """
     rest = [c for c in df.columns if c not in identity and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
-    return (df.groupBy(*identity).agg(best)
+    return (df.repartition(*identity).groupBy(*identity).agg(best)
             .select(*identity, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]])
             .select(*df.columns))
 
@@ -33,21 +33,12 @@ def duplicate_audit(df: DataFrame, identity: list[str] = FLIGHT_IDENTITY,
     """Per source file: rows, distinct rows, repeated rows, and distinct rows superseded.
 
     A distinct row is superseded when some row of the same flight was loaded
-    later. Whole-row duplicates collapse first and each flight's latest load
-    is a ``max`` per identity -- both combined map-side -- and the latest load
-    is joined back with null-safe keys. A flight identity holding a large
-    share of rows costs one row on the aggregated side, and AQE splits the
-    matching partition of the other side.
+    later. The records are read once: repeated rows collapse before the
+    shuffle, and a window over what is left finds each flight's latest load.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = df.groupBy(*identity).agg(F.max(time_col).alias("_latest"))
-    cond = None
-    for c in identity:
-        same = distinct_rows[c].eqNullSafe(latest[c])
-        cond = same if cond is None else cond & same
-    marked = (distinct_rows.join(latest, cond, "left")
-              .select(distinct_rows[file_col], "_copies",
-                      (F.col("_latest") > distinct_rows[time_col]).cast("int").alias("_superseded")))
+    latest = F.max(time_col).over(Window.partitionBy(*identity))
+    marked = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select(
+        file_col, "_copies", (latest > F.col(time_col)).cast("int").alias("_superseded"))
     return (marked.groupBy(file_col)
             .agg(F.sum("_copies").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),

@@ -15,12 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotune.functions.text import space_tokens
+from aerotune.functions.text import is_missing_text, normalize_key, space_tokens
 from aerotune.operators import features as feat
 from aerotune.operators import linkage, songs
-from aerotune.plans.common import out_dir, table
+from aerotune.plans.common import inputs_id, out_dir, state_dir_for
 from aerotune.plans.songs import read_catalog
 from aerotune.sources import reports
+from aerotune.sources.tables import VersionedTable
 
 DOWNLOADS_SCHEMA = "artist string, title string, price double, downloads int, confidence string"
 REQUESTS_SCHEMA = "request_id bigint, line string, expected_downloads int"
@@ -78,14 +79,26 @@ def build_feature_table(downloads: DataFrame, catalog: DataFrame, path: str) ->
     return downloads.sparkSession.read.parquet(f"{path}/table")
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_feature_table(read_downloads(spark, data_dir), read_catalog(spark, data_dir),
-                               out_dir(spark, "song_feature_table", data_dir))
+MODEL_INPUTS = ["downloads", "song_catalog"]
 
 
 def song_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linked, cleaned and imputed feature table, written as Parquet."""
-    return _feature_table(spark, data_dir)
+    """The linked, cleaned and imputed feature table, written as Parquet.
+
+    The new table replaces the current one; other jobs read it from there.
+    """
+    store = VersionedTable(spark, state_dir_for(spark, "song_feature_table", data_dir))
+    folder = store.commit_with(
+        lambda path: build_feature_table(read_downloads(spark, data_dir), read_catalog(spark, data_dir), path),
+        batch=inputs_id(spark, data_dir, MODEL_INPUTS))
+    return spark.read.parquet(f"{folder}/table")
+
+
+def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current feature table, built first if the input files have changed since."""
+    store = VersionedTable(spark, state_dir_for(spark, "song_feature_table", data_dir))
+    folder = store.latest_paths().get(inputs_id(spark, data_dir, MODEL_INPUTS))
+    return spark.read.parquet(f"{folder}/table") if folder else song_feature_table(spark, data_dir)
 
 
 def correlations(linked: DataFrame, compat: bool = False) -> DataFrame:
@@ -178,13 +191,22 @@ def train_model(table_: DataFrame, model_path: str, label: str = "downloads",
     pipe = feat.feature_pipeline(label, scalars, trees, depth)
     pipe.fit(train).write().save(model_path)
     model = PipelineModel.load(model_path)
-    return feat.evaluate(model, train, test, label, len(scalars) + 2 * feat.EMBEDDING_SIZE)
+    report = feat.evaluate(model, train, test, label, len(scalars) + 2 * feat.EMBEDDING_SIZE)
+    reports.write_table(report, f"{model_path}-errors")
+    marked.unpersist()
+    return table_.sparkSession.read.parquet(f"{model_path}-errors")
+
+
+def _model_store(spark: SparkSession, data_dir: str) -> VersionedTable:
+    return VersionedTable(spark, state_dir_for(spark, "download_model", data_dir))
 
 
 def train_download_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the download-count forest; report held-out and baseline error."""
-    ft = _feature_table(spark, data_dir)
-    return train_model(ft, f"{out_dir(spark, 'download_model', data_dir)}/model")
+    """Fit the download-count forest and make it the current model; report held-out and baseline error."""
+    features = _feature_table(spark, data_dir)
+    folder = _model_store(spark, data_dir).commit_with(
+        lambda path: train_model(features, f"{path}/model"), batch=inputs_id(spark, data_dir, MODEL_INPUTS))
+    return spark.read.parquet(f"{folder}/model-errors")
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +218,27 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_download_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """Build the feature table, train the download model and save it; (table, model folder)."""
-    ft = _feature_table(spark, data_dir)
-    path = f"{out_dir(spark, 'download_model', data_dir)}/model"
-    train_model(ft, path)
-    return ft, path
+    """The current feature table and the folder of the model trained on it.
+
+    Training happens only if the input files have changed since the last model.
+    """
+    key = inputs_id(spark, data_dir, MODEL_INPUTS)
+    if key not in _model_store(spark, data_dir).latest_paths():
+        train_download_model(spark, data_dir)
+    return _feature_table(spark, data_dir), f"{_model_store(spark, data_dir).latest_paths()[key]}/model"
+
+
+def download_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of what the splits of the saved download model achieve."""
+    _, path = saved_download_model(spark, data_dir)
+    shares = PipelineModel.load(path).stages[-1].featureImportances.toArray()
+    sizes = {"price": 1, "confidence": 1, "artist_familiarity": 1, "artist_hotness": 1,
+             "artist_words": feat.EMBEDDING_SIZE, "title_words": feat.EMBEDDING_SIZE}
+    rows, at = [], 0
+    for name, size in sizes.items():
+        rows.append((name, size, float(shares[at:at + size].sum())))
+        at += size
+    return spark.createDataFrame(rows, "feature string, feature_values int, importance double")
 
 
 def song_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +267,11 @@ def request_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(model: PipelineModel, requests: DataFrame, features: DataFrame) -> DataFrame:
     """One integer prediction per parsed request: the model on its best match, else 4175."""
-    tiers = linkage.match_tiers(requests, features)
+    return score_matches(model, linkage.match_tiers(requests, features))
+
+
+def score_matches(model: PipelineModel, tiers: DataFrame) -> DataFrame:
+    """:func:`score_requests` for requests whose best match is known."""
     matched = model.transform(tiers.filter(F.col("match_tier") < 3)).select(
         "request_id", "match_tier", feat.truncated_prediction().alias("predicted"))
     unmatched = tiers.filter(F.col("match_tier") == 3).select(
@@ -238,15 +280,14 @@ def score_requests(model: PipelineModel, requests: DataFrame, features: DataFram
 
 
 def predict_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted downloads for every request, written keyed by request id.
-
-    The model is trained and saved first, then loaded once for all requests.
-    """
+    """Predicted downloads for every request by the saved model, written keyed by request id."""
     ft, model_path = saved_download_model(spark, data_dir)
     model = PipelineModel.load(model_path)
     requests = song_request_parse(spark, data_dir)
     path = f"{out_dir(spark, 'predict_downloads', data_dir)}/predictions"
-    reports.write_table(score_requests(model, requests, ft), path)
+    tiers = linkage.match_tiers(requests, ft)
+    reports.write_table(tiers, f"{path}-matches")
+    reports.write_table(score_matches(model, spark.read.parquet(f"{path}-matches")), path)
     return spark.read.parquet(path)
 
 
@@ -296,6 +337,31 @@ def download_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
                                   out_dir(spark, "download_predictor", data_dir))
 
 
+def unlinked_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download records that link to no catalog song, with the first reason that holds.
+
+    ``key``: artist or title is missing; ``artist``: no catalog song has the
+    artist; ``title``: none of the artist's titles starts with the record's.
+    """
+    downloads = read_downloads(spark, data_dir)
+    catalog = song_catalog_clean(spark, data_dir).select("artist", "title").distinct()
+    keys = [F.when(~is_missing_text(c), F.nullif(normalize_key(c), F.lit(""))).alias(f"_{c}")
+            for c in ("artist", "title")]
+    keyed = downloads.withColumns({f"_{c}": k for c, k in zip(("artist", "title"), keys)})
+    # Each distinct name is looked up once, however many records repeat it.
+    asked = keyed.filter("_artist IS NOT NULL AND _title IS NOT NULL").select("_artist", "_title").distinct()
+    named = catalog.select(F.col("artist").alias("_artist"), F.lit(True).alias("_known")).distinct()
+    starts = linkage.prefix_join(asked, "_title", catalog.select(
+        F.col("artist").alias("c_artist"), F.col("title").alias("c_title")), "c_title",
+        exact=[("_artist", "c_artist")]).select("_artist", "_title", F.lit(True).alias("_starts")).distinct()
+    known = asked.join(named, "_artist", "left").join(starts, ["_artist", "_title"], "left")
+    reason = (F.when(F.col("_artist").isNull() | F.col("_title").isNull(), F.lit("key"))
+              .when(F.col("_known").isNull(), F.lit("artist"))
+              .when(F.col("_starts").isNull(), F.lit("title")))
+    return (keyed.join(known, ["_artist", "_title"], "left").withColumn("reason", reason)
+            .filter("reason IS NOT NULL").select(*downloads.columns, "reason"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 
@@ -407,3 +473,13 @@ SELECT r.request_id, best.artist, best.title, best.release, best.price, best.con
        best.artist_familiarity_imputed, best.artist_hotness_imputed, best.downloads,
        coalesce(best.tier, 3) AS match_tier
 FROM song_requests r LEFT JOIN best USING (request_id)"""
+
+UNLINKED_DOWNLOADS_SQL = f"""WITH c AS (SELECT artist, title FROM ({SONG_CATALOG_CLEAN_SQL})),
+d AS (SELECT *, CASE WHEN artist NOT IN ('', 'NA') THEN nullif({_norm('artist')}, '') END AS a,
+             CASE WHEN title NOT IN ('', 'NA') THEN nullif({_norm('title')}, '') END AS t FROM downloads),
+r AS (SELECT d.artist, d.title, price, downloads, confidence,
+        CASE WHEN a IS NULL OR t IS NULL THEN 'key'
+             WHEN NOT EXISTS (SELECT 1 FROM c WHERE c.artist = a) THEN 'artist'
+             WHEN NOT EXISTS (SELECT 1 FROM c WHERE c.artist = a AND starts_with(c.title, t)) THEN 'title'
+        END AS reason FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL"""

@@ -12,7 +12,7 @@ compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotune.operators import delays, quality, stats, versions
@@ -170,6 +170,11 @@ def delay_density_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.density_profile(_series(spark, data_dir), ["record_type", "code"])
 
 
+def delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each busiest entity's monthly mean delay rises or falls: slope per year of its trend line."""
+    return stats.linear_trend(_series(spark, data_dir), ["record_type", "code"])
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch quantiles of per-flight normalized delay for every airport and airline."""
     flights = table(spark, data_dir, "flight_records")
@@ -181,26 +186,35 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Re-deliveries and incremental totals
 
 
-def _batches(flights: DataFrame) -> list[tuple[str, DataFrame]]:
-    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
-    return [("loaded-before-2013", flights.filter(F.col("loaded_at") < cutoff)),
-            ("loaded-from-2013", flights.filter(F.col("loaded_at") >= cutoff))]
+def _early() -> Column:
+    """Records of the first of two deliveries; those without an arrival time belong to it."""
+    return F.coalesce(F.col("loaded_at") < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(True))
 
 
 def upsert_latest(store: VersionedTable, batch: DataFrame) -> None:
-    """Merge a batch of records into the table keyed by flight identity; latest wins."""
-    current = store.read()
-    combined = batch if current is None else current.unionByName(batch)
-    store.commit(versions.latest_versions(combined))
+    """Merge a batch of records into the table keyed by flight identity; latest wins.
+
+    The table is kept by flight month. Only the months in the batch are read
+    and written again.
+    """
+    month = F.concat_ws("-", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in ("year", "month")])
+    touched = {r[0] for r in batch.select(month).distinct().collect()}
+    stored = [path for name, path in store.latest_paths().items() if name in touched]
+    if stored:
+        batch = batch.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(*stored))
+    latest = versions.latest_versions(batch).withColumn("flight_month", month)
+    # A few files per month, however many tasks made its rows.
+    store.commit_parts(latest.repartition("flight_month", F.col("day") % 4), "flight_month")
 
 
 def flight_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's latest delivered version, kept by upserting delivery batches."""
     flights = table(spark, data_dir, "flight_records").select(*LATEST_COLUMNS)
     store = VersionedTable(spark, state_dir_for(spark, "flight_latest_version", data_dir))
-    for _, batch in _batches(flights):
+    for batch in (flights.filter(_early()), flights.filter(~_early())):
         upsert_latest(store, batch)
-    return store.read()
+    paths = store.latest_paths().values()
+    return spark.read.schema(flights.schema).parquet(*paths) if paths else flights.limit(0)
 
 
 def flight_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +260,7 @@ def delay_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly totals kept current by merging what was delivered since the last run."""
     flights = table(spark, data_dir, "flight_records")
     store = VersionedTable(spark, state_dir_for(spark, "delay_totals_merge", data_dir))
-    early = F.coalesce(F.col("loaded_at") < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(True))
-    merge_totals(store, flights.filter(early))
+    merge_totals(store, flights.filter(_early()))
     merge_totals(store, flights)
     if store.current_path() is None:  # no records at all
         return delays.with_mean(_totals(flights)).select(*delays.KEY, "flights", "delay_sum", "mean_delay")
@@ -435,6 +448,14 @@ SELECT p.record_type, p.code, p.point, p.x,
 FROM pts p JOIN series s USING (record_type, code)
 GROUP BY p.record_type, p.code, p.point, p.x, p.bandwidth"""
 
+DELAY_TREND_SQL = f"""WITH series AS (SELECT *, year + (month - 1) / 12.0 AS t FROM ({DELAY_REPORT_SQL})),
+g AS (SELECT record_type, code, count(*) AS months, covar_samp(mean_delay, t) AS c, var_samp(t) AS vt,
+             var_samp(mean_delay) AS vd, min(mean_delay) = max(mean_delay) AS flat
+      FROM series GROUP BY record_type, code)
+SELECT record_type, code, months, CASE WHEN months > 1 THEN c / vt END AS slope_per_year,
+       CASE WHEN months > 1 AND NOT flat THEN c * c / (vt * vd) END AS r_squared
+FROM g"""
+
 DELAY_TOTALS_MERGE_SQL = MONTHLY_DELAY_ALL_ENTITIES_SQL
 
 FLIGHT_LATEST_VERSION_SQL = f"""SELECT {', '.join(LATEST_COLUMNS)} FROM (

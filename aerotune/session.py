@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 STATE_DIR_KEY = "aerotune.state.dir"
 # Version of the on-disk layout of saved state; state written in another
 # layout is never read back.
-STATE_LAYOUT = "state-v2"
+STATE_LAYOUT = "state-v3"
 
 
 def build_session(app: str = "aerotune", master: str | None = None,

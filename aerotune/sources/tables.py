@@ -70,6 +70,28 @@ class VersionedTable:
         rows = log.groupBy("batch").agg(F.min_by("path", "version").alias("p")).collect()
         return [r["p"] for r in rows]
 
+    def latest_paths(self) -> dict[str, str]:
+        """The folder of the latest commit per batch id (bounded by the number of batches)."""
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.filter("batch IS NOT NULL").groupBy("batch").agg(F.max_by("path", "version").alias("p"))
+        return {r["batch"]: r["p"] for r in rows.collect()}
+
+    def commit_parts(self, df: DataFrame, part: str) -> None:
+        """Write ``df`` and make it the current content of the parts named in column ``part``.
+
+        Parts that are absent from ``df`` keep their files. All parts are
+        recorded in one write to the log, so readers see all of them or none.
+        """
+        version = self.current_version() + 1
+        folder = f"{self.path}/v={version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(part).parquet(folder)
+        names = [r[part] for r in self.spark.read.schema(f"{part} string").parquet(folder).distinct().collect()]
+        if names:
+            (self.spark.createDataFrame([(version, n, f"{folder}/{part}={n}") for n in names], LOG_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(self.log_path))
+
     def read(self) -> DataFrame | None:
         """The latest committed Parquet version, or None before the first commit."""
         path = self.current_path()

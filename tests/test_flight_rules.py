@@ -190,3 +190,16 @@ def test_totals_scan_gets_pushed_filters(spark, sf001):
     from aerotune.plans import flights as plans
     plan = plans._totals(spark.read.parquet(f"{sf001}/flight_records.parquet"))._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull" in plan
+
+
+def test_untouched_months_keep_their_files(spark, sf001, tmp_path):
+    from aerotune.plans import flights as plans
+    flights = spark.read.parquet(f"{sf001}/flight_records.parquet").select(*plans.LATEST_COLUMNS)
+    store = VersionedTable(spark, str(tmp_path / "latest"))
+    plans.upsert_latest(store, flights)
+    before = store.latest_paths()
+    plans.upsert_latest(store, flights.filter("year = 2010 AND month = 3"))
+    after = store.latest_paths()
+    assert {m for m in before if after[m] != before[m]} == {"2010-3"}
+    rows = spark.read.schema(flights.schema).parquet(*after.values())
+    assert rows.count() == flights.select(*versions.FLIGHT_IDENTITY).distinct().count()

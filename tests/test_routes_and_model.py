@@ -107,3 +107,42 @@ def test_lower_medians_equal_sorted_lists(spark, bucket):
         values = sorted(r[i] for r in rows if r[i] is not None)
         assert got[name] == (len(values), values[(len(values) - 1) // 2])
     assert got["c"] == (0, None)
+
+
+def test_delay_risk_equals_counting_flights(spark, sf01):
+    from aerotune.plans import routes as plans
+    trips = {tuple(r)[:10] for r in plans.one_stop_routes(spark, sf01).drop("layover_minutes").collect()}
+    history = {}
+    for r in plans._candidates(spark, sf01, keep_date=True).collect():
+        day = dt.datetime(r.r_year, r.r_month, r.r_day)
+        dep, arr = (60 * (c // 100) + c % 100 for c in (r.crs_dep_time, r.crs_arr_time))
+        key = (r.request_id, r.leg, r.carrier, r.origin, r.dest, day, dep, arr - dep + (1440 if arr < dep else 0))
+        history.setdefault(key, []).append(r.cancelled == 1 or (r.arr_delay or 0) >= 15)
+    rows = plans.route_delay_risk(spark, sf01).collect()
+    assert rows and {tuple(r)[:10] for r in rows} == trips and len(rows) == len(trips)
+    days = {k[0]: k[5] for k in history}
+    for r in rows:
+        day = days[r.request_id]
+        minutes = lambda a, b: int((b - a).total_seconds() // 60)
+        one = history[r.request_id, 1, r.carrier1, r.origin, r.hub, day, minutes(day, r.dep1), minutes(r.dep1, r.arr1)]
+        arrival = dt.datetime(r.arr1.year, r.arr1.month, r.arr1.day)
+        two = history[r.request_id, 2, r.carrier2, r.hub, r.dest, day, minutes(arrival, r.dep2), minutes(r.dep2, r.arr2)]
+        assert (r.leg1_flights, r.leg2_flights) == (len(one), len(two))
+        assert abs(r.delay_risk - (sum(one) + sum(two)) / (len(one) + len(two))) < 1e-12
+
+
+def test_one_saved_model_serves_all_scoring(spark, sf001, monkeypatch):
+    from aerotune.plans.common import inputs_id, state_dir_for
+    from aerotune.sources.tables import VersionedTable
+    _, path = downloads.saved_download_model(spark, sf001)
+    monkeypatch.setattr(downloads, "train_model", None)  # nothing may train again
+    assert downloads.saved_download_model(spark, sf001)[1] == path
+    rows = downloads.predict_downloads(spark, sf001).collect()
+    assert len({r.request_id for r in rows}) == len(rows) == downloads.song_request_parse(spark, sf001).count()
+    errors = {r.model: r for r in downloads.prediction_mse(spark, sf001).collect()}
+    assert set(errors) == {"forest", "constant"} and all(r.mse >= 0 for r in errors.values())
+    shares = downloads.download_feature_importance(spark, sf001).collect()
+    assert len(shares) == 6 and min(r.importance for r in shares) >= 0
+    assert abs(sum(r.importance for r in shares) - 1) < 1e-6 or not any(r.importance for r in shares)
+    store = VersionedTable(spark, state_dir_for(spark, "download_model", sf001))
+    assert f"{store.latest_paths()[inputs_id(spark, sf001, downloads.MODEL_INPUTS)]}/model" == path
