@@ -31,8 +31,12 @@ def normalized_delay(penalty: float = CANCELLED_PENALTY):
             .otherwise(F.try_divide(F.col("arr_delay_minutes"), F.col("crs_elapsed"))))
 
 
-def delay_entries(valid: DataFrame, penalty: float = CANCELLED_PENALTY) -> DataFrame:
-    """Two entries per valid flight: (record_type, code, name, year, month, cancelled, value)."""
+def delay_entries(valid: DataFrame, penalty: float = CANCELLED_PENALTY,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Two entries per valid flight: (record_type, code, name, year, month, cancelled, value).
+
+    ``keep`` names further columns of the flights to carry along.
+    """
     value = normalized_delay(penalty)
     both = F.array(
         F.struct(F.lit(AIRPORT).alias("record_type"), F.col("dest_airport_id").alias("code"),
@@ -40,21 +44,21 @@ def delay_entries(valid: DataFrame, penalty: float = CANCELLED_PENALTY) -> DataF
         F.struct(F.lit(AIRLINE).alias("record_type"), F.col("airline_id").alias("code"),
                  F.col("unique_carrier").alias("name")),
     )
-    return (valid.select("year", "month", "cancelled", value.alias("value"),
+    return (valid.select("year", "month", "cancelled", value.alias("value"), *keep,
                          F.inline(both))
-            .select("record_type", "code", "name", "year", "month", "cancelled", "value"))
+            .select("record_type", "code", "name", "year", "month", "cancelled", "value", *keep))
 
 
-def monthly_totals(entries: DataFrame) -> DataFrame:
-    """Entry count, delay sum and one of the names per (record_type, code, year, month).
+def monthly_totals(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Entry count, delay sum and one of the names per (record_type, code, year, month) and ``keep``.
 
     The name is first a grouping key, so the heavy aggregation over all
     entries is a hash aggregate on fixed-width buffers; the few names a code
     has in a month are then collapsed with ``min`` on the small result.
     """
-    by_name = (entries.groupBy(*KEY, "name")
+    by_name = (entries.groupBy(*KEY, *keep, "name")
                .agg(F.count(F.lit(1)).alias("flights"), F.sum("value").alias("delay_sum")))
-    return (by_name.groupBy(*KEY)
+    return (by_name.groupBy(*KEY, *keep)
             .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum"),
                  F.min("name").alias("name")))
 

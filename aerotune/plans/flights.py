@@ -12,7 +12,7 @@ compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotune.operators import delays, quality, stats, versions
@@ -222,9 +222,11 @@ def flight_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.duplicate_audit(table(spark, data_dir, "flight_records"))
 
 
-def merge_totals(store: VersionedTable, flights: DataFrame) -> bool:
+def merge_totals(store: VersionedTable, flights: DataFrame, keep: tuple[str, ...] = ()) -> bool:
     """Add the monthly totals of records that the stored totals do not cover yet.
 
+    ``keep`` names columns of ``flights`` to total by besides entity and month.
+
     Beside the totals, every version keeps up to which arrival time each source
     file was merged. Both are committed together, so records are counted once
     whether a run is repeated, stops half-way, or finds files that arrived
@@ -242,10 +244,10 @@ def merge_totals(store: VersionedTable, flights: DataFrame) -> bool:
     files = flights.groupBy("source_file").agg(F.max(arrived).alias("merged_to")).checkpoint()
     if files.isEmpty():
         return False
-    totals = _totals(flights)
+    totals = delays.monthly_totals(delays.delay_entries(quality.valid_flights(flights), keep=keep), keep)
     if merged is not None:
         files = merged.unionByName(files).groupBy("source_file").agg(F.max("merged_to").alias("merged_to"))
-        totals = (spark.read.parquet(f"{path}/totals").unionByName(totals).groupBy(*delays.KEY)
+        totals = (spark.read.parquet(f"{path}/totals").unionByName(totals).groupBy(*delays.KEY, *keep)
                   .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum"),
                        F.min("name").alias("name")))
 
@@ -268,6 +270,31 @@ def delay_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         *delays.KEY, "flights", "delay_sum", "mean_delay")
 
 
+def delay_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which monthly delay figures each month's arrivals created or changed, and by how much.
+
+    Totals are stored per month of arrival, so a figure before and after an
+    arrival is a running sum over that short table.
+    """
+    batch = F.trunc("loaded_at", "month")
+    flights = table(spark, data_dir, "flight_records").withColumn("batch", batch)
+    store = VersionedTable(spark, state_dir_for(spark, "delay_restatements", data_dir))
+    merge_totals(store, flights, ("batch",))
+    if store.current_path() is None:  # no records at all
+        increments = delays.monthly_totals(delays.delay_entries(flights, keep=("batch",)), ("batch",))
+    else:
+        increments = spark.read.parquet(f"{store.current_path()}/totals")
+    upto = Window.partitionBy(*delays.KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    after = increments.select("batch", *delays.KEY, F.col("flights").alias("_n"), F.col("delay_sum").alias("_s"),
+                              F.sum("flights").over(upto).alias("flights_after"),
+                              F.sum("delay_sum").over(upto).alias("_after"))
+    before = F.col("flights_after") - F.col("_n")
+    return after.select(
+        "batch", *delays.KEY, before.alias("flights_before"),
+        F.when(before > 0, (F.col("_after") - F.col("_s")) / before).alias("mean_before"),
+        "flights_after", (F.col("_after") / F.col("flights_after")).alias("mean_after"))
+
+
 # ---------------------------------------------------------------------------
 # Raw flight files
 
@@ -458,6 +485,20 @@ FROM g"""
 
 DELAY_TOTALS_MERGE_SQL = MONTHLY_DELAY_ALL_ENTITIES_SQL
 
+DELAY_RESTATEMENTS_SQL = f"""WITH {_entries_sql()},
+arrivals AS (
+  SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS batch, record_type, code, year, month,
+         count(*) AS n, sum(value) AS s
+  FROM (SELECT *, CASE WHEN cancelled = 1 THEN 4.0 ELSE arr_delay_minutes / crs_elapsed END AS value,
+               unnest([{{'record_type': 1, 'code': dest_airport_id}}, {{'record_type': 2, 'code': airline_id}}],
+                      recursive := true) FROM valid)
+  GROUP BY ALL),
+running AS (SELECT *, sum(n) OVER w AS n2, sum(s) OVER w AS s2 FROM arrivals
+            WINDOW w AS (PARTITION BY record_type, code, year, month ORDER BY batch NULLS FIRST))
+SELECT batch, record_type, code, year, month, n2 - n AS flights_before,
+       CASE WHEN n2 > n THEN (s2 - s) / (n2 - n) END AS mean_before, n2 AS flights_after, s2 / n2 AS mean_after
+FROM running"""
+
 FLIGHT_LATEST_VERSION_SQL = f"""SELECT {', '.join(LATEST_COLUMNS)} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY year, month, day, airline_id, flight_num, origin_airport_id, dest_airport_id, crs_dep_time

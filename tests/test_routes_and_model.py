@@ -129,6 +129,14 @@ def test_delay_risk_equals_counting_flights(spark, sf01):
         two = history[r.request_id, 2, r.carrier2, r.hub, r.dest, day, minutes(arrival, r.dep2), minutes(r.dep2, r.arr2)]
         assert (r.leg1_flights, r.leg2_flights) == (len(one), len(two))
         assert abs(r.delay_risk - (sum(one) + sum(two)) / (len(one) + len(two))) < 1e-12
+    requests = plans.route_request_parse(spark, sf01)
+    best = {r.request_id: r for r in routes.recommend(requests, spark.createDataFrame(rows)).collect()}
+    assert len(best) == requests.count()
+    for i, r in best.items():
+        own = [(t.delay_risk, (t.arr2 - t.dep1).total_seconds() // 60, t.dep1, t.arr1, t.dep2, t.hub)
+               for t in rows if t.request_id == i]
+        assert r.itineraries == len(own)
+        assert not own or (r.delay_risk, r.travel_minutes, r.dep1, r.arr1, r.dep2, r.hub) == min(own)
 
 
 def test_one_saved_model_serves_all_scoring(spark, sf001, monkeypatch):
