@@ -98,12 +98,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: np.ndarray, split: Callable[[str], list[str]], *,
           orders: tuple[int, ...] = (3, 4, 5), buckets: int = 1 << 17, dim: int = 8,
-          window: int = 0, sharpness: float = 0.0, epochs: int = 12, batch_words: int = 40_000,
+          window: int = 0, sharpness: float = 0.0, epochs: int = 12, batches: int = 50,
           rate: float = 0.5, prior: float = 1e-9, balance: float = 1.0,
           seed: int = 7) -> SubwordModel:
     """Fit vectors and softmax on labelled texts (labels 0 or 1).
 
-    ``balance`` above 1 gives documents of label 1 more weight. With no
+    Each pass over the documents takes ``batches`` steps, so a small training set
+    is learned as thoroughly as a large one. ``balance`` above 1 gives documents of label 1 more weight. With no
     documents, the model gives every text the same score.
     """
     rng = np.random.default_rng(seed)
@@ -132,11 +133,11 @@ def train(texts: list[str], labels: np.ndarray, split: Callable[[str], list[str]
     labels = np.asarray(labels, np.int64)
     share = np.clip(labels.mean(), 0.01, 0.99)
     bias[1] = np.log(share / (1 - share))
-    steps = 0
     for epoch in range(epochs):
         sharp = sharpness * min(1.0, epoch / max(1, epochs // 2))
         order = rng.permutation(len(texts))
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts[order] + 50) // batch_words)) + 1
+        load = np.cumsum(counts[order] + 50)
+        cuts = np.flatnonzero(np.diff(load * batches // (load[-1] + 1))) + 1
         for docs in np.split(order, cuts):
             here = numbers[ranges(doc_first[docs], counts[docs])]
             distinct, inside = np.unique(here, return_inverse=True)
@@ -168,7 +169,6 @@ def train(texts: list[str], labels: np.ndarray, split: Callable[[str], list[str]
             move = 0.1 * rate * error.sum()
             bias[1] -= move
             bias[0] += move
-            steps += 1
     direction = softmax[1] - softmax[0]
     return SubwordModel((vectors @ direction).astype(np.float32), float(bias[1] - bias[0]),
                         orders, window, sharpness)

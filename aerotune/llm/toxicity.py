@@ -32,7 +32,7 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     """Learn from at most ``rows`` labelled documents, drawn by a hash of their id."""
     texts, marks = labelled_sample(documents, labels, "toxic", rows, usable)
     return train(texts, marks, split_words, window=4, sharpness=1.0, prior=1e-8, rate=1.0,
-                 balance=2.0)
+                 balance=3.0)
 
 
 def score(documents: DataFrame, model: SubwordModel) -> DataFrame:
