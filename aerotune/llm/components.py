@@ -13,9 +13,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star rounds: each round hangs a node's neighbours under
     the smallest node next to it, until every node hangs under its component's
-    smallest. Rounds grow with the logarithm of a component's diameter. A node
-    with very many neighbours only meets combinable minimums and a join that
-    Spark can split.
+    smallest. Rounds grow with the logarithm of a component's diameter. The
+    smallest neighbours are stored before they are joined back, so that Spark can
+    split the join where a node has very many neighbours.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select("a").union(edges.select("b")).distinct()
@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
         large = (both.join(least, "a").filter(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .filter(F.col("a") != F.col("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+                 .filter(F.col("a") != F.col("b")).distinct().checkpoint())
+        lowest = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         edges = (large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(lowest.select("a", F.col("m").alias("b")))
                  .filter(F.col("a") != F.col("b")).distinct().checkpoint())
