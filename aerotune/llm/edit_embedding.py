@@ -45,6 +45,10 @@ def _stay_table() -> np.ndarray:
 
 
 _STAY = _stay_table()
+# By code point: the row of the stay table, and the four-bit symbol that is noted.
+_KNOWN = mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(7))
+_KIND = (((_KNOWN >> np.uint64(40)) & np.uint64(63)) * np.uint64(_PERIOD)).astype(np.int32)
+_SYMBOL = ((_KNOWN >> np.uint64(20)) & np.uint64(15)).astype(np.uint8)
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -58,11 +62,8 @@ def fingerprints(texts: list[str]) -> list[str]:
     sizes = np.array([len(t) for t in texts], np.int64)
     level = levels(sizes)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    # A character's kind steers the walk; its four-bit symbol is what is noted.
-    known = mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(7))[points & 0xFFFF]
-    kind = ((known >> np.uint64(40)) & np.uint64(63)).astype(np.int64) * _PERIOD
-    symbol = (known >> np.uint64(20)) & np.uint64(15)
-    del known
+    points = (points & 0xFFFF).astype(np.uint16)
+    kind = _KIND[points]
     number = np.maximum(1, -(-sizes // SEGMENT))
     owner = np.repeat(np.arange(len(texts)), number)
     place = ranges(np.zeros(len(texts), np.int64), number)
@@ -72,23 +73,24 @@ def fingerprints(texts: list[str]) -> list[str]:
     order = np.argsort(-length, kind="stable")
     begin, left = start[order], length[order]
     active = np.searchsorted(-left, -np.arange(int(left[0]) if len(left) else 0), "left")
-    step = np.zeros(len(order), np.int64)
+    step = np.zeros(len(order), np.int32)
     arrival = np.zeros(len(points), np.int32)
     for i, n in enumerate(active.tolist()):
         at, now = begin[:n] + i, step[:n]
         arrival[at] = now
         now += _STAY[kind[at] + (now & (_PERIOD - 1))]
     # The k-th sample of a segment is the character under the walk at step k * stride.
-    shift = np.repeat(level[owner], length)
-    stride = np.left_shift(np.int64(1), shift)
-    limit = np.repeat(2 * length, length)
-    first = -(-np.minimum(arrival, limit) // stride)
+    del kind
+    shift = np.repeat(level[owner].astype(np.int32), length)
+    limit = np.repeat((2 * length).astype(np.int32), length)
+    up = (np.int32(1) << shift) - 1
+    first = (np.minimum(arrival, limit) + up) >> shift
     following = np.empty_like(first)
     following[:-1] = first[1:]
     ends = (start + length - 1)[length > 0]
-    following[ends] = -(-limit[ends] // stride[ends])
+    following[ends] = (limit[ends] + up[ends]) >> shift[ends]
     taken = following - first
-    notes = _HEX[np.repeat(symbol, taken)].tobytes().decode()
+    notes = _HEX[_SYMBOL[np.repeat(points, taken)]].tobytes().decode()
     total = np.concatenate([[0], np.cumsum(taken)])
     bounds = total[np.concatenate([[0], np.cumsum(sizes)])].tolist()
     return [chr(97 + k) + notes[a:b] for k, a, b in zip(level.tolist(), bounds, bounds[1:])]
@@ -153,7 +155,7 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
         schema = arrow
         for batch in batches:
             schema = arrow.set(0, pa.field("doc_id", batch.schema.field("doc_id").type))
-            for docs, texts in group_texts(batch, chars=8_000_000):
+            for docs, texts in group_texts(batch):
                 ids, marks = docs.column(0).to_pylist(), fingerprints(texts)
                 if waiting is None:
                     yield _batch({"doc_id": ids[:1], "part": [part], "place": ["first"], "text": texts[:1]}, schema)
