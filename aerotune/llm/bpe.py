@@ -57,7 +57,7 @@ class PrefixEncoder:
                 text = token.removesuffix(self.suffix) + _END if token.endswith(self.suffix) else token
                 self.automaton.add_word(text, (i, len(text)))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """The encoding by its definition: merge the best-ranked pair, leftmost first, until none is left."""
@@ -77,13 +77,14 @@ class PrefixEncoder:
 
     def can_follow(self, before: int, token: int) -> bool:
         """Whether the two tokens stay as they are when their joint text is encoded (-1: nothing before)."""
-        known = self.fits.get((before, token))
+        pair = before << 32 | token
+        known = self.fits.get(pair)
         if known is None:
-            if len(self.fits) > 1_000_000:
+            if len(self.fits) > 300_000:
                 self.fits.clear()
             tokens = [self.names[t] for t in (before, token) if t >= 0]
             symbols = [s for t in tokens for s in self._symbols(t)]
-            known = self.fits[before, token] = self._merge(symbols) == tokens
+            known = self.fits[pair] = self._merge(symbols) == tokens
         return known
 
     def encode_word(self, word: str) -> list[int]:

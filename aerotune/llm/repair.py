@@ -28,6 +28,7 @@ from aerotune.llm.words import group_texts, ranges, segment_sum
 END_ID = 2
 FREQUENT = 4  # a pair must occur as often to get a rule
 SAVING = 0.02  # scans end when one saves less than this share of the symbols
+STRETCH = 4_000_000  # characters of text in one compressed row
 _BITS = 21
 
 
@@ -137,7 +138,7 @@ def write_tokens(documents: DataFrame, config: str, path: str) -> None:
         known, row = PieceIds(LibraryEncoder(shared.value)), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for docs, texts in group_texts(batch):
+            for docs, texts in group_texts(batch, chars=STRETCH):
                 ids, counts = known.encode_texts(texts)
                 ended = np.insert(ids, np.cumsum(counts), END_ID)
                 grammar = compress(ended, counts + 1)

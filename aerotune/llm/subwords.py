@@ -182,7 +182,7 @@ class Scorer:
         self._reset()
 
     def _reset(self) -> None:
-        self.table, self.shares = WordTable(), Column(np.float32)
+        self.table, self.shares = WordTable(200_000), Column(np.float32)  # words are quick to score anew
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of label 1 for each text; a text without words gets the bias alone."""

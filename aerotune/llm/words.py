@@ -17,15 +17,16 @@ import pyarrow.compute as pc
 
 # Texts are handled in groups of about this many characters, so the memory a
 # task needs does not depend on how many rows Spark puts in a batch.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 MAX_WORDS = 600_000
 
 
 class WordTable(dict):
     """Numbers words in order of first sight; ``fresh`` holds words not yet described."""
 
-    def __init__(self) -> None:
+    def __init__(self, most: int = MAX_WORDS) -> None:
         super().__init__()
+        self.most = most
         self.fresh: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -41,7 +42,7 @@ class WordTable(dict):
         return fresh
 
     def full(self) -> bool:
-        return len(self) > MAX_WORDS
+        return len(self) > self.most
 
 
 class Column:
