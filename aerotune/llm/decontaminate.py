@@ -157,7 +157,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     shared = (find_benchmark(documents, benchmark).filter("contaminated")
               .select(F.col("doc_id").alias("_id")).distinct().checkpoint())
-    return documents.join(broadcast_if_small(shared), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return documents.join(broadcast_if_small(shared), documents["doc_id"].eqNullSafe(shared["_id"]), "left_anti")
 
 
 def contamination_digests(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

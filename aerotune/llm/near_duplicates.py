@@ -109,7 +109,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profile(batches):
-    """Per document: id, digest of its shingle set, number of shingles and band hashes."""
+    """Per document: id and hash of its text, digest of its shingle set, number of shingles and band hashes."""
     shingler = Shingler()
     for batch in batches:
         for part, texts in group_texts(batch):
@@ -122,10 +122,11 @@ def _profile(batches):
             offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands.shape[1]
             yield pa.RecordBatch.from_arrays(
                 [part.column(part.schema.get_field_index("doc_id")),
+                 part.column(part.schema.get_field_index("text_hash")),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64)))],
-                names=["doc_id", "key", "size", "bands"])
+                names=["doc_id", "text_hash", "key", "size", "bands"])
 
 
 def _sets(batches):
@@ -215,20 +216,13 @@ def _compare(table: pa.Table) -> pa.Table:
                      "head": pa.array(keys[head].tolist(), pa.binary())})
 
 
-def similarity_join(documents: DataFrame) -> DataFrame:
-    """Class and number of links of every document: ``(doc_id, class_id, links)``.
-
-    ``links`` counts the other documents with a similarity of at least 0.8,
-    exact copies included. Documents connected by links share a class, named by
-    its smallest ``doc_id``. Null and empty texts have no shingles and are copies
-    of each other. There is one row per input row. Texts that occur only in rows
-    without an id are compared for exact copies only, and their class has no name.
-    """
+def _classified(documents: DataFrame) -> DataFrame:
+    """Rows ``(doc_id, text_hash, component, class_id, links)``; see :func:`similarity_join`."""
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text")
-    profiles = documents.mapInArrow(
-        _profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, key binary, size long, "
-                  "bands array<long>").checkpoint()
+    profiles = documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, key binary, "
+                  "size long, bands array<long>").checkpoint()
     sets = profiles.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                        F.first("size").alias("size"), F.first("bands").alias("bands"))
     banded = sets.filter("size > 0 AND first_id IS NOT NULL").select("key", F.explode("bands").alias("band"))
@@ -259,21 +253,36 @@ def similarity_join(documents: DataFrame) -> DataFrame:
         "key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"), "first_id",
         F.coalesce("component", "key").alias("component"))
     names = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    return (profiles.select("doc_id", "key").join(known.join(names, "component").select("key", "links", "class_id"),
-                                                  "key").select("doc_id", "class_id", "links"))
+    return (profiles.select("doc_id", "text_hash", "key")
+            .join(known.join(names, "component").select("key", "links", "class_id", "component"), "key").drop("key"))
+
+
+def similarity_join(documents: DataFrame) -> DataFrame:
+    """Class and number of links of every document: ``(doc_id, class_id, links)``.
+
+    ``links`` counts the other documents with a similarity of at least 0.8,
+    exact copies included. Documents connected by links share a class, named by
+    its smallest ``doc_id``. Null and empty texts have no shingles and are copies
+    of each other. There is one row per input row. Texts that occur only in rows
+    without an id are compared for exact copies only, and their class has no name.
+    """
+    return _classified(documents).select("doc_id", "class_id", "links")
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
     """``documents`` without near-duplicates: of each class the row with the smallest ``doc_id`` stays.
 
-    Where several rows repeat that id, one of them stays.
+    A row with an id is preferred to one without. Where rows repeat both id and
+    text, one of them stays.
     """
-    found = similarity_join(documents).groupBy("doc_id").agg(
-        F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("_rows"))
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("_kept"), "_rows").checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = (_classified(documents).groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("component").agg(F.min_by(F.struct("doc_id", "text_hash", "rows"), order).alias("kept"))
+             .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_text"),
+                     F.col("kept.rows").alias("_kept_rows")).checkpoint())
     columns = documents.columns
-    stay = documents.join(broadcast_if_small(first), F.col("doc_id").eqNullSafe(F.col("_kept")))
-    # Whole texts are shuffled for repeated ids only.
-    return (stay.filter("_rows = 1").select(columns)
-            .unionByName(stay.filter("_rows > 1").dropDuplicates(["doc_id"]).select(columns)))
+    stay = documents.join(broadcast_if_small(first), documents["doc_id"].eqNullSafe(first["_kept_id"])
+                          & (F.xxhash64(documents["text"]) == first["_kept_text"]))
+    # Whole texts are shuffled for repeated rows only.
+    return (stay.filter("_kept_rows = 1").select(columns)
+            .unionByName(stay.filter("_kept_rows > 1").dropDuplicates(["_kept_id", "_kept_text"]).select(columns)))

@@ -29,9 +29,12 @@ def split_words(text: str) -> list[str]:
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
         rows: int = TRAIN_ROWS) -> SubwordModel:
-    """Learn from at most ``rows`` labelled documents, drawn by a hash of their id."""
+    """Learn from at most ``rows`` labelled documents, drawn by a hash of their id.
+
+    Without any, every text counts as good.
+    """
     texts, marks = labelled_sample(documents, labels, "quality", rows, usable)
-    return train(texts, marks, split_words, orders=(2, 3, 4), rate=0.3, epochs=6)
+    return train(texts, marks, split_words, orders=(2, 3, 4), rate=0.3, epochs=6, untaught=4.0)
 
 
 def score(documents: DataFrame, model: SubwordModel) -> DataFrame:

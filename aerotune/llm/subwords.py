@@ -100,12 +100,12 @@ def train(texts: list[str], labels: np.ndarray, split: Callable[[str], list[str]
           orders: tuple[int, ...] = (3, 4, 5), buckets: int = 1 << 17, dim: int = 8,
           window: int = 0, sharpness: float = 0.0, epochs: int = 12, batches: int = 50,
           rate: float = 0.5, prior: float = 1e-9, balance: float = 1.0,
-          seed: int = 7) -> SubwordModel:
+          untaught: float = 0.0, seed: int = 7) -> SubwordModel:
     """Fit vectors and softmax on labelled texts (labels 0 or 1).
 
     Each pass over the documents takes ``batches`` steps, so a small training set
     is learned as thoroughly as a large one. ``balance`` above 1 gives documents of label 1 more weight. With no
-    documents, the model gives every text the same score.
+    documents, the model gives every text the logit ``untaught``.
     """
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.3, (buckets, dim)).astype(np.float32)
@@ -114,7 +114,7 @@ def train(texts: list[str], labels: np.ndarray, split: Callable[[str], list[str]
     seen_v = np.full(buckets, prior, np.float32)
     seen_s = 1e-3
     if not len(texts):
-        return SubwordModel(np.zeros(buckets, np.float32), 0.0, orders, window, sharpness)
+        return SubwordModel(np.zeros(buckets, np.float32), untaught, orders, window, sharpness)
     # Texts and words are taken in small groups: the driver holds numbers, not lists of strings.
     table = WordTable()
     numbers, counts, features, per_word = [], [], [], []

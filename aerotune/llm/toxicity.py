@@ -29,10 +29,13 @@ def split_words(text: str) -> list[str]:
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
         rows: int = TRAIN_ROWS) -> SubwordModel:
-    """Learn from at most ``rows`` labelled documents, drawn by a hash of their id."""
+    """Learn from at most ``rows`` labelled documents, drawn by a hash of their id.
+
+    Without any, no text counts as toxic.
+    """
     texts, marks = labelled_sample(documents, labels, "toxic", rows, usable)
     return train(texts, marks, split_words, window=4, sharpness=1.0, prior=1e-8, rate=1.0,
-                 balance=3.0)
+                 balance=3.0, untaught=-4.0)
 
 
 def score(documents: DataFrame, model: SubwordModel) -> DataFrame:

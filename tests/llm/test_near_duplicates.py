@@ -66,6 +66,12 @@ def test_one_of_each_class_stays(spark, rows):
     assert nd.keep_one(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_keeps_both(spark):
+    docs = spark.createDataFrame([(5, "a b c d e f g"), (5, "other words than those"), (2, "a b c d e f g"),
+                                  (None, "lone"), (None, "sole")], "doc_id long, text string")
+    assert sorted(map(str, nd.keep_one(docs).collect())) == sorted(map(str, docs.collect()[1:]))
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(1)
     left, right = [], []
