@@ -136,7 +136,8 @@ def kmeans(points: DataFrame, k: int = 3, rounds: int = 10, seed: int = 42,
     centroids = init if init is not None else seed_centroids(cached, k, seed)
     for _ in range(rounds):
         centroids = update_centroids(assign_nearest(cached, centroids))
-    return assign_nearest(cached, centroids), centroids
+    cached.unpersist()
+    return assign_nearest(points, centroids), centroids
 
 
 def centroid_summary(assigned: DataFrame) -> DataFrame:

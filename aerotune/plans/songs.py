@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerotune.operators import clustering, songs
 from aerotune.operators.ordering import ordered_with_previous
 from aerotune.plans.common import out_dir
+from aerotune.session import ensure_checkpoint_dir
 from aerotune.sources import reports
 from aerotune.sources.songs import CATALOG_SCHEMA
 
@@ -121,7 +122,8 @@ def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustering_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted Rand index between k-means and agglomerative clusters per task."""
-    pts = _points(spark, data_dir).persist()
+    ensure_checkpoint_dir(spark)
+    pts = _points(spark, data_dir).checkpoint()
     km, _ = clustering.kmeans(pts, K, ROUNDS, SEED)
     ag = clustering.agglomerate(pts, K)
     return clustering.adjusted_rand(km, ag, ["task"], ["track_id"])
@@ -155,12 +157,13 @@ def run_cluster_songs(catalog: DataFrame, out: str, seed: int = SEED) -> DataFra
     under ``out/lines``; returns the written assignments.
     """
     spark = catalog.sparkSession
-    pts = songs.feature_points(catalog).persist()
+    ensure_checkpoint_dir(spark)
+    pts = songs.feature_points(catalog).checkpoint()
     km, _ = clustering.kmeans(pts, K, ROUNDS, seed)
     ag = clustering.agglomerate(pts, K)
     frames = []
     for method, assigned in (("kmeans", km), ("agglomerative", ag)):
-        assigned = assigned.select("task", "track_id", "x", "y", "cluster_id").persist()
+        assigned = assigned.select("task", "track_id", "x", "y", "cluster_id").checkpoint()
         names = clustering.label_clusters(assigned, songs.TASK_LABELS).select(
             "task", "cluster_id", "label")
         frames.append(assigned.join(F.broadcast(names), ["task", "cluster_id"])

@@ -11,7 +11,6 @@ driver; the only ordered outputs are the ranking files, which hold at most
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SERIES_SCHEMA = ("code int, rank int, year int, month int, name string, flights bigint, "
                  "mean_delay double, record_type int")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotune.operators import clustering, delays, linkage, quality, routes, songs, stats, versions
-from aerotune.plans import downloads, flights, routes as route_plans
+
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
