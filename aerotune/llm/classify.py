@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotune.llm.subwords import Scorer, SubwordModel
-from aerotune.llm.words import group_texts
+from aerotune.llm.words import group_texts, prepare_batches
 
 
 def held_out(key: str, parts: int, part: int) -> Column:
@@ -40,6 +40,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
 def score_documents(documents: DataFrame, model: SubwordModel,
                     split: Callable[[str], list[str]]) -> DataFrame:
     """All rows and columns of ``documents`` plus the model's ``score`` of the whole text."""
+    prepare_batches(documents.sparkSession)
     documents = documents.drop("score")
     schema = documents.withColumn("score", F.lit(0.0)).schema
     shared = documents.sparkSession.sparkContext.broadcast(model)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.llm.words import group_texts, mix, ranges
+from aerotune.llm.words import group_texts, mix, prepare_batches, ranges
 from aerotune.session import ensure_checkpoint_dir
 
 SEGMENT = 4096
@@ -144,6 +144,7 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    prepare_batches(spark)
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = documents.schema["doc_id"].dataType
     result = _RESULT.format(kind=kind.simpleString())

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from aerotune.llm.components import connected_components
 from aerotune.llm.sizes import broadcast_if_small
-from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, segment_sum, split_all
+from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, prepare_batches, split_all
 from aerotune.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -38,7 +38,7 @@ SIMILAR = 0.8
 TOLERANCE = 1e-6
 VALUES, ROWS = 125, 5  # MinHash values, and how many of them make a band
 STEP = 25  # values compared between two looks at the posterior
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 600_000
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -66,7 +66,7 @@ class Shingler:
         self._reset()
 
     def _reset(self) -> None:
-        self.table, self.hashes = WordTable(), Column(np.uint64)
+        self.table, self.hashes = WordTable(200_000), Column(np.uint64)  # words are quick to hash anew
 
     def shingles(self, texts: list[str]) -> list[np.ndarray]:
         """One array per text: a text of fewer than five words is one shingle, one without words none."""
@@ -219,6 +219,7 @@ def _compare(table: pa.Table) -> pa.Table:
 def _classified(documents: DataFrame) -> DataFrame:
     """Rows ``(doc_id, text_hash, component, class_id, links)``; see :func:`similarity_join`."""
     ensure_checkpoint_dir(documents.sparkSession)
+    prepare_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     profiles = documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         _profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, key binary, "

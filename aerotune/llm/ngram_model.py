@@ -24,11 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerotune.llm.classify import held_out
 from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, segment_sum, split_all
-from aerotune.session import fresh_dir
 
 _START, _END = np.uint64(1), np.uint64(2)  # stand before the first word and after the last
 _GROUP = 8_000_000  # characters whose pairs are counted or looked up together
@@ -114,7 +112,8 @@ def map_arrays(saved: dict) -> dict[str, np.ndarray]:
                 file.write(piece)
         file.flush()
     with file:
-        whole = np.memmap(file, np.uint8, "r") if any(n for _, n, _ in saved["arrays"].values()) else np.zeros(0, np.uint8)
+        filled = any(n for _, n, _ in saved["arrays"].values())
+        whole = np.memmap(file, np.uint8, "r") if filled else np.zeros(0, np.uint8)
     return {key: whole[at:at + n * np.dtype(kind).itemsize].view(kind)
             for key, (at, n, kind) in saved["arrays"].items()}
 

@@ -182,7 +182,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 sums = [zlib.crc32(data[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), counts.tolist())]
                 docs = stored_row.column(stored_row.schema.get_field_index("doc_ids")).flatten()
                 yield pa.RecordBatch.from_arrays(
-                    [docs, pa.array([one["part"]] * len(docs), pa.int32()), pa.array([one["row"]] * len(docs), pa.int32()),
+                    [docs, *[pa.array([one[n]] * len(docs), pa.int32()) for n in ("part", "row")],
                      pa.array(ends - counts), pa.array(counts), pa.array(sums, pa.int64())],
                     names=["doc_id", "part", "row", "inside", "n_tokens", "ids_crc32"])
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from aerotune.llm.words import Column, WordTable, group_texts, ranges, segment_sum, split_all
+from aerotune.llm.words import Column, WordTable, group_texts, prepare_batches, ranges, segment_sum, split_all
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Lower-cased letters of Latin-1; only for texts without other characters.
@@ -148,6 +148,7 @@ def with_ids(documents: DataFrame, config: str,
 
     An existing column ``ids`` is replaced.
     """
+    prepare_batches(documents.sparkSession)
     documents = documents.drop("ids")
     names = [*documents.columns, "ids"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", ids array<int>"

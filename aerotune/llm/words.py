@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Texts are handled in groups of about this many characters, so the memory a
 # task needs does not depend on how many rows Spark puts in a batch.
@@ -66,6 +67,17 @@ class Column:
         return self._data[:self._size]
 
 
+def prepare_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 1,000 rows at a time, unless the session sets another number.
+
+    Spark's default of 10,000 rows suits numbers. With whole texts, the buffers
+    on both sides would take hundreds of megabytes and stay allocated.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")
+
+
 def group_texts(batch: pa.RecordBatch, column: str = "text",
                 chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into slices of at most about ``chars`` characters; null texts become empty."""
