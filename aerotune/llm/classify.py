@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotune.llm.subwords import Scorer, SubwordModel
-from aerotune.llm.words import group_texts, prepare_batches
+from aerotune.llm.words import group_texts, prepare_batches, tidy
 
 
 def held_out(key: str, parts: int, part: int) -> Column:
@@ -53,4 +53,4 @@ def score_documents(documents: DataFrame, model: SubwordModel,
                     [*part.columns, pa.array(scorer.scores(texts), pa.float64())],
                     names=[*part.schema.names, "score"])
 
-    return documents.mapInArrow(run, schema)
+    return documents.mapInArrow(tidy(run), schema)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from aerotune.llm.components import connected_components
 from aerotune.llm.sizes import broadcast_if_small
-from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, prepare_batches, split_all
+from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, prepare_batches, split_all, tidy
 from aerotune.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -222,7 +222,7 @@ def _classified(documents: DataFrame) -> DataFrame:
     prepare_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     profiles = documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, key binary, "
+        tidy(_profile), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, key binary, "
                   "size long, bands array<long>").checkpoint()
     sets = profiles.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                        F.first("size").alias("size"), F.first("bands").alias("bands"))
@@ -240,7 +240,7 @@ def _classified(documents: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"))
     narrow = broadcast_if_small(placed.withColumnRenamed("first_id", "doc_id"), 100_000)
     kept = documents.join(narrow, "doc_id").drop("doc_id").mapInArrow(
-        _sets, "key binary, group binary, copies long, blocks long, block int, shingles binary")
+        tidy(_sets), "key binary, group binary, copies long, blocks long, block int, shingles binary")
     pairs = kept.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))).select(
         "key", "group", "copies", "block", "shingles",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from aerotune.llm.words import Column, WordTable, group_texts, prepare_batches, ranges, segment_sum, split_all
+from aerotune.llm.words import (Column, WordTable, group_texts, prepare_batches, ranges, segment_sum,
+                                split_all, tidy)
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Lower-cased letters of Latin-1; only for texts without other characters.
@@ -165,4 +166,4 @@ def with_ids(documents: DataFrame, config: str,
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=names)
 
-    return documents.mapInArrow(run, schema)
+    return documents.mapInArrow(tidy(run), schema)

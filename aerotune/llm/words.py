@@ -9,6 +9,7 @@ which costs time but never changes a result.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -78,6 +79,21 @@ def prepare_batches(spark: SparkSession) -> None:
         spark.conf.set(key, "1000")
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, giving its memory back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks, and their allocators keep what
+    was freed, which the next job may need elsewhere on the machine.
+    """
+    def wrapped(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # absent outside glibc
+        if trim:
+            trim(0)
+    return wrapped
+
+
 def group_texts(batch: pa.RecordBatch, column: str = "text",
                 chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into slices of at most about ``chars`` characters; null texts become empty."""
