@@ -3,8 +3,8 @@
 A random walk reads a text: at every step it notes the character under it, then
 moves on or stays, as a table shared by all texts says for that step and
 character. After an insertion or deletion two walks soon fall into step again,
-so texts at a small edit distance give notes at a small Hamming distance. A
-long text is walked in segments of 4096 characters, each with a walk of its own.
+so texts at a small edit distance give notes at a small Hamming distance. Every
+text is walked once from its start to its end, however long it is.
 
 The fingerprint samples the notes at regular steps. The stride is a power of two
 that grows with the text, so a fingerprint has 128 to 256 samples, and those of
@@ -15,6 +15,7 @@ samples find candidates, which are verified on their whole fingerprints.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.llm.words import group_texts, mix, prepare_batches, ranges
+from aerotune.llm.words import group_texts, mix, prepare_batches
 from aerotune.session import ensure_checkpoint_dir
 
-SEGMENT = 4096
 SAMPLES = 128
 ALIKE = 0.8
 BANDS, BAND_SAMPLES = 12, 10
@@ -45,6 +45,8 @@ def _stay_table() -> np.ndarray:
 
 
 _STAY = _stay_table()
+_STAY_ROWS = [row.tobytes() for row in _STAY.reshape(-1, _PERIOD)]
+_FEW = 64  # so many texts or fewer are walked faster one by one than side by side
 # By code point: the row of the stay table, and the four-bit symbol that is noted.
 _KNOWN = mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(7))
 _KIND = (((_KNOWN >> np.uint64(40)) & np.uint64(63)) * np.uint64(_PERIOD)).astype(np.int32)
@@ -57,6 +59,14 @@ def levels(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(0, np.floor(np.log2(np.maximum(sizes, 1) * 2 / SAMPLES))).astype(np.int64)
 
 
+def _steps(kinds: np.ndarray, step: int) -> Iterator[int]:
+    """Steps at which a walk that is at ``step`` now arrives at each character."""
+    for start in range(0, len(kinds), 1 << 16):
+        for row in map(_STAY_ROWS.__getitem__, (kinds[start:start + (1 << 16)] // _PERIOD).tolist()):
+            yield step
+            step += row[step & (_PERIOD - 1)]
+
+
 def fingerprints(texts: list[str]) -> list[str]:
     """One per text: a letter for the stride, then a hexadecimal digit per sample."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -64,30 +74,30 @@ def fingerprints(texts: list[str]) -> list[str]:
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
     points = (points & 0xFFFF).astype(np.uint16)
     kind = _KIND[points]
-    number = np.maximum(1, -(-sizes // SEGMENT))
-    owner = np.repeat(np.arange(len(texts)), number)
-    place = ranges(np.zeros(len(texts), np.int64), number)
-    start = (np.cumsum(sizes) - sizes)[owner] + place * SEGMENT
-    length = np.clip(sizes[owner] - place * SEGMENT, 0, SEGMENT)
-    # All segments are walked side by side, the longest first.
-    order = np.argsort(-length, kind="stable")
-    begin, left = start[order], length[order]
-    active = np.searchsorted(-left, -np.arange(int(left[0]) if len(left) else 0), "left")
+    start = np.cumsum(sizes) - sizes
+    # Texts are walked side by side, the longest first, and the last few one by one.
+    order = np.argsort(-sizes, kind="stable")
+    begin, left = start[order], sizes[order]
+    together = int(left[_FEW]) if len(left) > _FEW else 0
+    active = np.searchsorted(-left, -np.arange(together), "left")
     step = np.zeros(len(order), np.int32)
     arrival = np.zeros(len(points), np.int32)
     for i, n in enumerate(active.tolist()):
         at, now = begin[:n] + i, step[:n]
         arrival[at] = now
         now += _STAY[kind[at] + (now & (_PERIOD - 1))]
-    # The k-th sample of a segment is the character under the walk at step k * stride.
+    for at, size, now in zip(begin[:_FEW].tolist(), left[:_FEW].tolist(), step[:_FEW].tolist()):
+        if size > together:
+            arrival[at + together:at + size] = np.fromiter(
+                _steps(kind[at + together:at + size], now), np.int32, size - together)
+    # The k-th sample of a text is the character under the walk at step k * stride.
     del kind
-    shift = np.repeat(level[owner].astype(np.int32), length)
-    limit = np.repeat((2 * length).astype(np.int32), length)
+    shift, limit = np.repeat(level.astype(np.int32), sizes), np.repeat((2 * sizes).astype(np.int32), sizes)
     up = (np.int32(1) << shift) - 1
     first = (np.minimum(arrival, limit) + up) >> shift
     following = np.empty_like(first)
     following[:-1] = first[1:]
-    ends = (start + length - 1)[length > 0]
+    ends = (start + sizes - 1)[sizes > 0]
     following[ends] = (limit[ends] + up[ends]) >> shift[ends]
     taken = following - first
     notes = _HEX[_SYMBOL[np.repeat(points, taken)]].tobytes().decode()

@@ -26,7 +26,7 @@ def _edit(rng, text, edits):
 
 
 def _walk(text):
-    """One text, one step at a time: the notes at every step, for texts of one segment."""
+    """One text, one step at a time: the notes at every step."""
     kinds = ee.mix(np.array([ord(c) & 0xFFFF for c in text], np.uint64) + np.uint64(7))
     notes, at, step = [], 0, 0
     for k in kinds.tolist():
@@ -39,6 +39,7 @@ def _walk(text):
 def test_fingerprint_is_the_sampled_walk():
     rng = random.Random(1)
     texts = [_text(rng, rng.randint(1, 4000)) for _ in range(40)] + ["é😀" * 30]
+    texts += [_text(rng, n) for n in (4097, 9000, 30_000)] + [_text(rng, rng.randint(0, 300)) for _ in range(80)]
     for text, mark in zip(texts, ee.fingerprints(texts)):
         assert mark[1:] == "".join(_walk(text)[::1 << (ord(mark[0]) - 97)])
 
@@ -57,6 +58,13 @@ def test_likeness_follows_edits():
     assert a[0] != b[0] and ee.likeness(a, b) > 0.98 and ee.likeness("a", "a") == 1.0
 
 
+def test_long_text_stays_alike_after_an_insertion():
+    rng = random.Random(4)
+    texts = [_text(rng, 60_000) for _ in range(15)]
+    moved = ee.fingerprints([_text(rng, 20) + t for t in texts])
+    assert np.median([ee.likeness(a, b) for a, b in zip(ee.fingerprints(texts), moved)]) > 0.9
+
+
 def test_report(spark):
     rng = random.Random(3)
     texts = [_text(rng, rng.randint(200, 3000)) for _ in range(60)]
