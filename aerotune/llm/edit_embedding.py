@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotune.llm.words import group_texts, mix, prepare_batches
@@ -29,7 +29,7 @@ from aerotune.session import ensure_checkpoint_dir
 
 SAMPLES = 128
 ALIKE = 0.8
-BANDS, BAND_SAMPLES = 12, 10
+BANDS, BAND_SAMPLES = 30, 8
 _PERIOD = 4096
 
 
@@ -199,17 +199,54 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     return found.filter("place IS NULL").unionByName(lasts).drop("part", "place", "text")
 
 
-def _bands(fingerprint: Column) -> Column:
-    """Band keys at the fingerprint's own stride and the next: positions drawn once, from the first 64 samples."""
-    rng = np.random.default_rng(5)
-    keys = []
-    for up in (0, 1):
-        level = F.ascii(fingerprint) + up
-        for band in range(BANDS):
-            at = rng.choice(SAMPLES // 2, BAND_SAMPLES, replace=False) if up == 0 else keys[band][0]
-            digits = [F.substring(fingerprint, int(p) * (1 + up) + 2, 1) for p in at]
-            keys.append((at, F.xxhash64(F.lit(band), level, *digits)))
-    return F.array(*[key for _, key in keys])
+def _drawn() -> np.ndarray:
+    """For fingerprints of n samples (row n), which sample each place of each band takes.
+
+    Every place has an order of all samples of its own and takes the first one
+    that the fingerprint has. So two fingerprints agree on a place with a
+    probability equal to their likeness, wherever they differ and whatever their
+    lengths. At a likeness of 0.8 they share a band with probability 0.996.
+    """
+    order = np.random.default_rng(5).random((2 * SAMPLES, BANDS * BAND_SAMPLES))
+    taken = np.zeros((2 * SAMPLES + 1, BANDS * BAND_SAMPLES), np.int64)
+    for n in range(1, 2 * SAMPLES):
+        best = taken[n]
+        taken[n + 1] = np.where(order[n] < order[best, np.arange(len(best))], n, best)
+    return taken
+
+
+_DRAWN = _drawn()
+
+
+def _digits(fingerprints: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Samples of each fingerprint, one row each with zeros behind; how many there are; and its stride's letter."""
+    data = np.array([f.encode() for f in fingerprints], f"S{2 * SAMPLES + 1}").view(np.uint8)
+    data = data.reshape(len(fingerprints), -1)
+    return data[:, 1:], np.array([len(f) - 1 for f in fingerprints], np.int64), data[:, 0]
+
+
+def _coarser(digits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The samples at the next stride."""
+    half = np.zeros_like(digits)
+    half[:, :SAMPLES] = digits[:, ::2]
+    return half, (sizes + 1) // 2
+
+
+def band_keys(fingerprints: list[str]) -> list[np.ndarray]:
+    """Keys of each fingerprint's bands, at its own stride and, if a longer text can be alike, at the next."""
+    def keys(digits, sizes, stride):
+        at = _DRAWN[sizes]
+        notes = (at << 8 | np.take_along_axis(digits, at, 1)).astype(np.uint64).reshape(len(at), BANDS, BAND_SAMPLES)
+        key = mix(stride.astype(np.uint64)[:, None] << np.uint64(8) | np.arange(BANDS, dtype=np.uint64))
+        for i in range(BAND_SAMPLES):
+            key = mix(key * np.uint64(3) + notes[:, :, i])
+        return key.view(np.int64)
+    digits, sizes, stride = _digits(fingerprints)
+    found = list(keys(digits, sizes, stride))
+    near = np.flatnonzero(sizes >= int(2 * SAMPLES * ALIKE) - 1)
+    for i, more in zip(near.tolist(), keys(*_coarser(digits[near], sizes[near]), stride[near] + 1)):
+        found[i] = np.concatenate([found[i], more])
+    return found
 
 
 def similar_texts(marked: DataFrame) -> DataFrame:
@@ -224,8 +261,12 @@ def similar_texts(marked: DataFrame) -> DataFrame:
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         return a.combine(b, likeness)
 
+    @F.pandas_udf("array<long>")
+    def keys(fingerprints: pd.Series) -> pd.Series:
+        return pd.Series(band_keys(fingerprints.tolist()))
+
     marked = marked.filter("doc_id IS NOT NULL AND length(fingerprint) > 1").select("doc_id", "fingerprint")
-    rows = marked.select("doc_id", F.explode(F.array_distinct(_bands(F.col("fingerprint")))).alias("band"))
+    rows = marked.select("doc_id", F.explode(F.array_distinct(keys("fingerprint"))).alias("band"))
     heads = rows.groupBy("band").agg(F.min("doc_id").alias("like_id"), F.max("doc_id").alias("_last")).filter(
         F.col("like_id") < F.col("_last")).drop("_last")
     pairs = rows.join(heads, "band").filter(F.col("doc_id") > F.col("like_id")).select("doc_id", "like_id").distinct()

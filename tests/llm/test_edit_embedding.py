@@ -83,7 +83,17 @@ def test_report(spark):
         a, b, c = ee.fingerprints([text, edited, after])
         assert (r["fingerprint"], r["edited_fingerprint"]) == (a, b)
         assert (r["near_edited"], r["near_next"]) == (ee.likeness(a, b), ee.likeness(a, c))
-    assert got[61]["like_id"] == 5 and got[60]["like_id"] in (0, None) and got[7]["like_id"] is None
+    assert got[61]["like_id"] == 5 and got[60]["like_id"] == 0 and got[7]["like_id"] is None
     assert ee.fingerprint_report(docs.limit(0)).count() == 0
     odd = spark.createDataFrame([(None, "lone"), (4, "twice"), (4, "twice")], "doc_id long, text string")
     assert ee.fingerprint_report(odd).count() == 3
+
+
+def test_copies_with_a_rewritten_start_share_a_band():
+    rng = random.Random(5)
+    texts = [_text(rng, rng.randint(1000, 4000)) for _ in range(300)]
+    edited = [_text(rng, len(t) // 10) + t[len(t) // 10:] for t in texts]
+    one, other = ee.fingerprints(texts), ee.fingerprints(edited)
+    shared = [bool(set(a.tolist()) & set(b.tolist())) for a, b, x, y in zip(
+        ee.band_keys(one), ee.band_keys(other), one, other) if ee.likeness(x, y) >= ee.ALIKE]
+    assert len(shared) > 100 and np.mean(shared) > 0.98
