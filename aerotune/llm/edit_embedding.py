@@ -18,18 +18,19 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.llm.words import group_texts, mix, prepare_batches
+from aerotune.llm.sizes import broadcast_if_small
+from aerotune.llm.words import group_texts, mix, prepare_batches, ranges
 from aerotune.session import ensure_checkpoint_dir
 
 SAMPLES = 128
 ALIKE = 0.8
 BANDS, BAND_SAMPLES = 30, 8
+BLOCK = 1000  # fingerprints of a band's bucket that are compared in one task
 _PERIOD = 4096
 
 
@@ -195,7 +196,7 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     following = firsts.select("_part", F.coalesce(F.lead("after").over(order), F.first("after").over(every))
                               .alias("after"))
     lasts = found.filter("place = 'last'").join(following, F.col("part") == F.col("_part")).select(
-        "doc_id", "text", "after").mapInArrow(finish, result)
+        "doc_id", "text", "after").mapInArrow(finish, result).checkpoint()
     return found.filter("place IS NULL").unionByName(lasts).drop("part", "place", "text")
 
 
@@ -249,35 +250,126 @@ def band_keys(fingerprints: list[str]) -> list[np.ndarray]:
     return found
 
 
+def _likenesses(marks: tuple[np.ndarray, ...], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """:func:`likeness` of rows ``a`` to rows ``b``, whose strides are equal or neighbours."""
+    digits, sizes, stride = marks
+    half, half_sizes = _coarser(digits, sizes)
+
+    def side(one, other):
+        finer = stride[one] < stride[other]
+        rows = digits[one]
+        rows[finer] = half[one[finer]]
+        return rows, np.where(finer, half_sizes[one], sizes[one])
+    (x, nx), (y, ny) = side(a, b), side(b, a)
+    most = np.maximum(nx, ny)
+    return (np.count_nonzero(x == y, axis=1) - (x.shape[1] - most)) / most
+
+
+def _best_earlier(table: pa.Table) -> pa.Table:
+    """For rows sorted by bucket and pair of blocks, the earlier text that each is most like, if one is alike."""
+    task = np.stack([table[c].to_numpy() for c in ("bucket", "low", "high")])
+    starts = np.flatnonzero(np.concatenate([[True], (task[:, 1:] != task[:, :-1]).any(0)]))
+    ends = np.append(starts[1:], len(table))
+    ids, block = table["first_id"].to_numpy(), table["block"].to_numpy()
+    marks = _digits(table["fingerprint"].to_pylist())
+    # Each row is compared with the later rows of its task; inside two blocks only across them.
+    following = np.repeat(ends, ends - starts) - np.arange(len(table)) - 1
+    rows, others, values = [], [], []
+    cuts = np.concatenate([[0], np.cumsum(following)])
+    at = 0
+    while at < len(table):
+        to = max(at + 1, int(np.searchsorted(cuts, cuts[at] + 50_000, "right")) - 1)
+        a = np.repeat(np.arange(at, to), following[at:to])
+        b = ranges(np.arange(at, to) + 1, following[at:to])
+        across = (block[a] != block[b]) | (task[1][a] == task[2][a])
+        a, b = a[across], b[across]
+        alike = _likenesses(marks, a, b)
+        near = np.flatnonzero((alike >= ALIKE) & (ids[a] != ids[b]))
+        a, b = a[near], b[near]
+        later = ids[a] > ids[b]
+        rows.append(np.where(later, a, b))
+        others.append(np.where(later, b, a))
+        values.append(alike[near])
+        at = to
+    row, other, value = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, others, values))
+    order = np.lexsort((ids[other], -value, row))
+    row, other, value = row[order], other[order], value[order]
+    best = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]])) if len(row) else row
+    return pa.table({"mark": table["mark"].take(pa.array(row[best])), "like_id": table["first_id"].take(
+        pa.array(other[best])), "likeness": pa.array(value[best], pa.float64())})
+
+
 def similar_texts(marked: DataFrame) -> DataFrame:
-    """For each ``(doc_id, fingerprint)`` an earlier text alike: ``(doc_id, like_id, likeness)``.
+    """``marked``, rows with ``doc_id`` and ``fingerprint``, with the earlier text each is most like.
 
-    Texts that share a band of samples are candidates. Each is verified against
-    the smallest id of its bands only, so a large group costs one comparison
-    per text and band. Texts without an earlier one alike, or without an id,
-    have no row.
+    Fingerprints that share a band of samples are candidates, and all of them are
+    compared. A bucket of many fingerprints is cut into blocks, and every pair of
+    blocks is compared on its own. ``like_id`` and ``likeness`` are null for texts
+    without an earlier one alike, or without an id.
     """
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return a.combine(b, likeness)
-
-    @F.pandas_udf("array<long>")
-    def keys(fingerprints: pd.Series) -> pd.Series:
-        return pd.Series(band_keys(fingerprints.tolist()))
-
-    marked = marked.filter("doc_id IS NOT NULL AND length(fingerprint) > 1").select("doc_id", "fingerprint")
-    rows = marked.select("doc_id", F.explode(F.array_distinct(keys("fingerprint"))).alias("band"))
-    heads = rows.groupBy("band").agg(F.min("doc_id").alias("like_id"), F.max("doc_id").alias("_last")).filter(
-        F.col("like_id") < F.col("_last")).drop("_last")
-    pairs = rows.join(heads, "band").filter(F.col("doc_id") > F.col("like_id")).select("doc_id", "like_id").distinct()
-    others = marked.select(F.col("doc_id").alias("like_id"), F.col("fingerprint").alias("_other"))
-    alike = (pairs.join(marked, "doc_id").join(others, "like_id")
-             .withColumn("likeness", compare("fingerprint", "_other")).filter(F.col("likeness") >= ALIKE))
-    return alike.groupBy("doc_id").agg(F.max_by(F.struct("like_id", "likeness"), F.struct(
-        "likeness", -F.col("like_id"))).alias("best")).select("doc_id", "best.like_id", "best.likeness")
+    kind = marked.schema["doc_id"].dataType.simpleString()
+    rows = marked.filter("doc_id IS NOT NULL AND length(fingerprint) > 1").select(
+        "doc_id", "fingerprint", F.xxhash64("fingerprint").alias("mark"))
+    firsts = rows.groupBy("mark").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    every = rows.drop("doc_id").join(broadcast_if_small(firsts), "mark")
+    # Fingerprints are shuffled for repeated ones only.
+    distinct = every.filter("copies = 1").unionByName(every.filter("copies > 1").dropDuplicates(["mark"]))
+
+    def bands(batches):
+        for batch in batches:
+            keys = band_keys(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))], names=["mark", "bucket"])
+
+    def compare(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            if not len(table):
+                continue
+            # The last task's rows may go on in the next batch.
+            last = np.ones(len(table), bool)
+            for c in ("bucket", "low", "high"):
+                values = table[c].to_numpy()
+                last &= values == values[-1]
+            whole = len(table) - int(last.sum())
+            held = table.slice(whole)
+            if whole:
+                yield from _best_earlier(table.slice(0, whole)).to_batches()
+        if held is not None:
+            yield from _best_earlier(held).to_batches()
+
+    banded = distinct.select("mark", "fingerprint").mapInArrow(bands, "mark long, bucket long")
+    bucket = Window.partitionBy("bucket")
+    shared = banded.select("mark", "bucket", F.count(F.lit(1)).over(bucket).alias("size"),
+                           F.bit_xor("mark").over(bucket).alias("_one"),
+                           F.bit_xor(F.xxhash64("mark")).over(bucket).alias("_two")).filter("size > 1")
+    # Of buckets with the same members one is compared.
+    members = (shared.groupBy("mark", "size", "_one", "_two").agg(F.min("bucket").alias("bucket"))
+               .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+               .select("mark", "bucket", "blocks", F.pmod(F.xxhash64("mark"), "blocks").cast("int").alias("block"))
+               .checkpoint())
+    needed = distinct.join(broadcast_if_small(members.select("mark").distinct()), "mark", "left_semi")
+    tasks = (members.join(needed, "mark")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("mark", "first_id", "fingerprint", "bucket", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+    alike = (tasks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+             .mapInArrow(compare, f"mark long, like_id {kind}, likeness double"))
+    best = alike.groupBy("mark").agg(F.min_by(F.struct("like_id", "likeness"), F.struct(
+        -F.col("likeness"), "like_id")).alias("best"))
+    known = firsts.join(best, "mark", "left").filter("copies > 1 OR best IS NOT NULL").select(
+        F.col("mark").alias("_mark"), "first_id", "best").checkpoint()
+    # A later copy is most like the first text with its fingerprint, unless an even earlier one equals it too.
+    copy = (F.col("doc_id") > F.col("first_id")) & (F.coalesce("best.likeness", F.lit(0.0)) < 1)
+    like = F.when(copy, F.struct(F.col("first_id").alias("like_id"), F.lit(1.0).alias("likeness"))).when(
+        F.col("doc_id").isNotNull(), F.col("best"))
+    return marked.join(broadcast_if_small(known), F.xxhash64("fingerprint") == F.col("_mark"), "left").select(
+        *marked.columns, like["like_id"].alias("like_id"), like["likeness"].alias("likeness"))
 
 
 def fingerprint_report(documents: DataFrame) -> DataFrame:
     """:func:`edit_likeness` with the earlier text that each document is most like, if any."""
-    found = edit_likeness(documents).checkpoint()
-    return found.join(similar_texts(found), "doc_id", "left")
+    return similar_texts(edit_likeness(documents))

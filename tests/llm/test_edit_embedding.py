@@ -97,3 +97,19 @@ def test_copies_with_a_rewritten_start_share_a_band():
     shared = [bool(set(a.tolist()) & set(b.tolist())) for a, b, x, y in zip(
         ee.band_keys(one), ee.band_keys(other), one, other) if ee.likeness(x, y) >= ee.ALIKE]
     assert len(shared) > 100 and np.mean(shared) > 0.98
+
+
+def test_every_candidate_is_compared(spark, monkeypatch):
+    """Each text is like the one before it, and the first of a bucket is not like all of them."""
+    monkeypatch.setattr(ee, "BLOCK", 3)
+    rng = random.Random(6)
+    texts = [_text(rng, 2000)]
+    for i in range(40):
+        at = i * 130 % 1870
+        texts.append(texts[-1][:at] + _text(rng, 130) + texts[-1][at + 130:])
+    marks = ee.fingerprints(texts)
+    frame = spark.createDataFrame(list(enumerate(marks)), "doc_id long, fingerprint string")
+    got = {r["doc_id"]: (r["like_id"], r["likeness"]) for r in ee.similar_texts(frame).collect()}
+    for i in range(1, len(marks)):
+        value, other = max((ee.likeness(marks[i], marks[j]), -j) for j in range(i))
+        assert got[i] == ((-other, value) if value >= ee.ALIKE else (None, None))
