@@ -34,6 +34,7 @@ FILE_BYTES = 16_000_000
 RECORD_SCHEMA = ("file string, at long, length long, fault string, record_type string, record_id string, "
                  "uri string, refers_to string, payload_digest string, payload binary")
 _NEXT = re.compile(rb"WARC/1\.[01]\r\n")
+_HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/1\.[01]\r\n)")  # or the next record, if the end is missing
 _MEMBER = b"\x1f\x8b\x08"
 
 
@@ -93,9 +94,10 @@ def _header(data: bytes, at: int) -> tuple[dict[str, str], int] | None:
     """Header fields of the record that starts at ``at`` and where its payload starts."""
     if not _NEXT.match(data, at):
         return None
-    end = data.find(END, at, at + 65_536)
-    if end < 0:
+    found = _HEADER_END.search(data, at)
+    if not found or found.group() != END:
         return None
+    end = found.start()
     fields = {}
     for line in data[at:end].split(b"\r\n")[1:]:
         name, colon, value = line.partition(b":")

@@ -43,6 +43,14 @@ def test_round_trip(spark, pages, tmp_path, sf01):
     assert warc.archived_pages(pages.limit(0), str(tmp_path / "c")).count() == 0
 
 
+def test_urls_of_any_length(spark, tmp_path):
+    big = "<p>shared</p>" * 100
+    rows = [(1, "http://a/" + "x" * 70_000, "short"), (2, "http://b", big), (3, "http://c/" + "y" * 300_000, big)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = warc.archived_pages(frame, str(tmp_path / "a")).collect()
+    assert sorted(repr(tuple(r)) for r in got) == expected([(i, html) for i, _, html in rows])
+
+
 def _file(pages):
     """Bytes of all records, and where each starts."""
     records = [r["record"].encode() + warc.END for r in warc.page_records(pages).collect()]
