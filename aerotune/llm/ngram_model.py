@@ -1,16 +1,18 @@
-"""A word bigram model with interpolated modified Kneser-Ney smoothing.
-
-Pairs of neighbouring words are counted in Spark: every task counts its own
-texts, and counts are summed per shard of the pairs' first words. The model is a
-set of files in the session's shared folder that hold sorted arrays of hashes
-with their counts. Scoring is a pass over the documents; the workers map the
-files into memory, so only the pages they look at are read, and look up the
-distinct pairs of many documents at once in sorted order.
-
-A pair's probability is its discounted share of its first word's followers plus
-the left-over mass times the second word's own probability. That one rests on
-how many different words precede it, discounted and mixed with an even share
-for every word, known or not.
+"""A word n-gram model with interpolated modified Kneser-Ney smoothing.
+
+Runs of neighbouring words are counted in Spark: every task counts its own texts,
+and counts are summed per shard of the words that come before the last one. From
+each order follows the next lower one, where a run counts by how many different
+words precede it; runs at the start of a text, which nothing precedes, keep their
+own counts. The model is a set of files in the session's shared folder that hold
+sorted arrays of hashes with their counts. Scoring is a pass over the documents;
+the workers map the files into memory, so only the pages they look at are read,
+and look up the distinct runs of many documents at once in sorted order.
+
+A word's probability after some others is its discounted share of what follows
+them plus the left-over mass times its probability after one word less. Without
+any word before it, that is its share mixed with an even one for every word,
+known or not.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from aerotune.llm.classify import held_out
-from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, segment_sum, split_all
+from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, ranges, segment_sum, split_all
 
 _START, _END = np.uint64(1), np.uint64(2)  # stand before the first word and after the last
-_GROUP = 8_000_000  # characters whose pairs are counted or looked up together
+_GROUP = 8_000_000  # characters whose runs of words are counted or looked up together
 
 
 def split_tokens(text: str) -> list[bytes]:
@@ -44,21 +46,23 @@ class _Tokens:
         self.table, self.hashes = WordTable(), Column(np.uint64)
         self.hashes.extend(np.array([_START, _END]))
 
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First and second word of every pair, and pairs per text (one more than its words)."""
+    def read(self, texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+        """A column per word, with the ``order - 1`` before it; and columns per text (one more than its words)."""
         words, counts = split_all(texts, split_tokens)
         numbers = self.table.numbers(words) + 2
         self.hashes.extend(hash_words([w.decode("latin-1") for w in self.table.take_fresh()]))
-        ends = np.cumsum(counts)
-        second = np.insert(numbers, ends, 1)
-        first = np.concatenate([[0], second[:-1]])
-        first[first == 1] = 0
-        return first, second, counts + 1
+        last = np.insert(numbers, np.cumsum(counts), 1)
+        place = ranges(np.zeros(len(texts), np.int64), counts + 1)
+        columns = [np.where(place >= back, np.roll(last, back), 0) for back in range(order - 1, -1, -1)]
+        return np.stack(columns), counts + 1
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
-    keys, inverse, counts = np.unique((first << 32) | second, return_inverse=True, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, inverse, counts
+def _sequence(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of word hashes."""
+    key = words[0]
+    for word in words[1:]:
+        key = mix(key * np.uint64(3) + word)
+    return key
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -137,13 +141,14 @@ def discounts(seen: list[int]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """Where the arrays lie, and the totals that scoring needs."""
+class NgramModel:
+    """Where the arrays lie, by order and shard, and the totals that scoring needs."""
 
-    pairs: dict[int, dict]
+    order: int
+    runs: dict[int, dict[int, dict]]
     words: dict[int, dict]
     shards: int
-    pair_discounts: np.ndarray
+    run_discounts: dict[int, np.ndarray]
     word_discounts: np.ndarray
     tokens: int
     vocabulary: int
@@ -151,84 +156,91 @@ class BigramModel:
     even_mass: float
 
 
-def fit(documents: DataFrame, folder: str) -> BigramModel:
+_ROWS = "shard int, words binary, counts binary, times binary, note string"
+_ARROW = pa.schema([("shard", pa.int32()), *[(n, pa.binary()) for n in ("words", "counts", "times")],
+                    ("note", pa.string())])
+
+
+def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
     """Count the whole texts of ``documents`` and write the model under ``folder``, a new folder.
 
-    A null text is empty and counts one end. The driver gets one short note per
-    shard.
+    ``order`` is the longest run of words that is counted, 2 or more. A null text
+    is empty and counts one end. The driver gets one short note per shard and order.
     """
     spark = documents.sparkSession
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    def summed(words: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+        """Distinct columns of ``words`` and the sums of ``values`` for each."""
+        key = _sequence(words)
+        return [words[:, np.unique(key, return_index=True)[1]], *_sum_by(key, *values)[1:]]
+
+    def by_shard(words: np.ndarray, counts: np.ndarray, times: np.ndarray) -> list[dict]:
+        shard = _shard(_sequence(words[:-1] if len(words) > 1 else words), shards)
+        order = np.lexsort([*words[::-1], shard])
+        words, counts, times = words[:, order], counts[order], times[order]
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        return [{"shard": to, "words": words[:, cuts[to]:cuts[to + 1]].tobytes(),
+                 "counts": counts[cuts[to]:cuts[to + 1]].tobytes(), "times": times[cuts[to]:cuts[to + 1]].tobytes()}
+                for to in np.flatnonzero(np.diff(cuts)).tolist()]
+
     def count(batches):
         for batch in batches:
             for _, texts in group_texts(batch, chars=_GROUP):
                 tokens = _Tokens()
-                a, b, _, c = _distinct_pairs(*tokens.read(texts)[:2])
-                hashes = tokens.hashes.values
-                order = np.lexsort((hashes[b], hashes[a]))
-                a, b, c = hashes[a][order], hashes[b][order], c[order].astype("<u4")
-                cuts = np.searchsorted(_shard(a, shards), np.arange(shards + 1))
-                rows = []
-                for shard in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = slice(cuts[shard], cuts[shard + 1])
-                    heads, runs = np.unique(a[part], return_counts=True)
-                    rows.append({"shard": shard, "a": heads.tobytes(), "runs": runs.astype("<u4").tobytes(),
-                                 "b": b[part].tobytes(), "c": c[part].tobytes()})
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                    [("shard", pa.int32()), *[(n, pa.binary()) for n in ("a", "runs", "b", "c")]]))
-
-    def joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-
-    def merge_pairs(table: pa.Table) -> pa.Table:
-        a = np.repeat(joined(table, "a", "<u8"), joined(table, "runs", "<u4"))
-        b, c = joined(table, "b", "<u8"), joined(table, "c", "<u4").astype(np.int64)
-        order = np.lexsort((b, a))
-        a, b, c = a[order], b[order], c[order]
-        starts = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-        a, b, c = a[starts], b[starts], np.add.reduceat(c, starts)
-        heads, total, one, two, more = _sum_by(a, c, *[k.astype(np.int64) for k in (c == 1, c == 2, c > 2)])
-        key = mix(a * np.uint64(3) + b)
-        single, rest = np.sort(key[c == 1]), np.argsort(key[c > 1])
-        shard = table["shard"][0].as_py()
-        saved = save_arrays(folder, {
-            "heads": heads, "total": total, "one": one.astype("<u4"), "two": two.astype("<u4"),
-            "more": more.astype("<u4"), "single": single, "repeated": key[c > 1][rest],
-            "count": c[c > 1][rest].astype("<u4")})
-        rows = [{"shard": -1 - shard, "note": json.dumps(saved | {"pairs": shard, "seen": _four(c)})}]
-        word, before, times = _sum_by(b, np.ones(len(b), np.int64), c)
-        cuts = np.searchsorted(_shard(word, shards), np.arange(shards + 1))
-        for to in np.flatnonzero(np.diff(cuts)).tolist():
-            part = slice(cuts[to], cuts[to + 1])
-            rows.append({"shard": to, "b": word[part].tobytes(), "before": before[part].astype("<u4").tobytes(),
-                         "times": times[part].tobytes()})
-        return pa.Table.from_pylist(rows, schema=pa.schema(
-            [("shard", pa.int32()), *[(n, pa.binary()) for n in ("b", "before", "times")], ("note", pa.string())]))
+                numbers, _ = tokens.read(texts, order)
+                runs = tokens.hashes.values[numbers]
+                runs, counts = summed(runs, np.ones(runs.shape[1], np.int64))
+                yield pa.RecordBatch.from_pylist(by_shard(runs, counts, counts), schema=_ARROW)
+
+    def joined(table: pa.Table, size: int) -> list[np.ndarray]:
+        words = [np.frombuffer(x.as_buffer(), "<u8").reshape(size, -1) for x in table["words"]]
+        return summed(np.concatenate(words, 1), *[np.concatenate(
+            [np.frombuffer(x.as_buffer(), "<i8") for x in table[n]]) for n in ("counts", "times")])
+
+    def merge_runs(size: int):
+        def merge(table: pa.Table) -> pa.Table:
+            shard = table["shard"][0].as_py()
+            if shard < 0:
+                return table
+            runs, c, times = joined(table, size)
+            heads, total, one, two, more = _sum_by(
+                _sequence(runs[:-1]), c, *[k.astype(np.int64) for k in (c == 1, c == 2, c > 2)])
+            key = _sequence(runs)
+            single, rest = np.sort(key[c == 1]), np.argsort(key[c > 1])
+            saved = save_arrays(folder, {
+                "heads": heads, "total": total, "one": one.astype("<u4"), "two": two.astype("<u4"),
+                "more": more.astype("<u4"), "single": single, "repeated": key[c > 1][rest],
+                "count": c[c > 1][rest].astype("<u4")})
+            note = {"shard": -1 - shard, "note": json.dumps(saved | {"runs": shard, "order": size, "seen": _four(c)})}
+            lower = summed(runs[1:], np.where(runs[1] == _START, c, 1), times)
+            return pa.Table.from_pylist([note, *by_shard(*lower)], schema=_ARROW)
+        return merge
 
     def merge_words(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         if shard < 0:
             return table.select(["note"])
-        word, before, times = _sum_by(joined(table, "b", "<u8"), joined(table, "before", "<u4").astype(np.int64),
-                                      joined(table, "times", "<i8"))
-        saved = save_arrays(folder, {"word": word, "before": before.astype("<u4"), "times": times})
+        word, before, times = joined(table, 1)
+        saved = save_arrays(folder, {"word": word[0], "before": before.astype("<u4"), "times": times})
         return pa.table({"note": [json.dumps(saved | {
-            "words": shard, "seen": _four(before), "size": len(word), "tokens": int(times.sum()),
+            "words": shard, "seen": _four(before), "size": len(before), "tokens": int(times.sum()),
             "preceding": int(before.sum())})]})
 
-    notes = [json.loads(r["note"]) for r in (
-        documents.select("text").mapInArrow(count, "shard int, a binary, runs binary, b binary, c binary")
-        .groupBy("shard").applyInArrow(merge_pairs, "shard int, b binary, before binary, times binary, note string")
-        .groupBy("shard").applyInArrow(merge_words, "note string").collect())]
-    pairs, words = [n for n in notes if "pairs" in n], [n for n in notes if "words" in n]
+    counted = documents.select("text").mapInArrow(count, _ROWS)
+    for size in range(order, 1, -1):
+        counted = counted.groupBy("shard").applyInArrow(merge_runs(size), _ROWS)
+    notes = [json.loads(r["note"]) for r in counted.groupBy("shard").applyInArrow(merge_words, "note string").collect()]
+    words = [n for n in notes if "words" in n]
+    runs = {size: [n for n in notes if n.get("order") == size] for size in range(2, order + 1)}
     seen = [sum(n["seen"][k] for n in words) for k in range(4)]
     taken, size = discounts(seen), sum(n["size"] for n in words)
     preceding = sum(n["preceding"] for n in words)
     mass = taken[1] * seen[0] + taken[2] * seen[1] + taken[3] * (size - seen[0] - seen[1])
-    return BigramModel({n["pairs"]: n for n in pairs}, {n["words"]: n for n in words}, shards,
-                       discounts([sum(n["seen"][k] for n in pairs) for k in range(4)]), taken,
-                       sum(n["tokens"] for n in words), size, preceding, mass / preceding if preceding else 1.0)
+    return NgramModel(order, {k: {n["runs"]: n for n in some} for k, some in runs.items()},
+                      {n["words"]: n for n in words}, shards,
+                      {k: discounts([sum(n["seen"][i] for n in some) for i in range(4)]) for k, some in runs.items()},
+                      taken, sum(n["tokens"] for n in words), size, preceding, mass / preceding if preceding else 1.0)
 
 
 # ---------------------------------------------------------------------------
@@ -245,11 +257,11 @@ def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Scorer:
-    """Looks up words and pairs of groups of texts in a mapped model."""
+    """Looks up words and runs of words of groups of texts in a mapped model."""
 
-    def __init__(self, model: BigramModel) -> None:
+    def __init__(self, model: NgramModel) -> None:
         self.model = model
-        self.pairs = {s: map_arrays(saved) for s, saved in model.pairs.items()}
+        self.runs = {k: {s: map_arrays(saved) for s, saved in some.items()} for k, some in model.runs.items()}
         self.words = {s: map_arrays(saved) for s, saved in model.words.items()}
 
     def _by_shard(self, hashes: np.ndarray, tables: dict[int, dict]):
@@ -260,46 +272,49 @@ class Scorer:
             if shard in tables:
                 yield tables[shard], order[cuts[shard]:cuts[shard + 1]]
 
-    def _describe(self, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per word: its count, its own probability, its followers, and the mass left for unseen ones."""
+    def _describe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per word: its count and its own probability."""
         m = self.model
         times, own = np.zeros(len(hashes), np.int64), np.full(len(hashes), m.even_mass / (m.vocabulary + 1))
-        total, left = np.zeros(len(hashes), np.int64), np.ones(len(hashes))
         for table, at in self._by_shard(hashes, self.words):
             known, found = _find(table["word"], hashes[at])
             before = table["before"][found].astype(np.int64)
             times[at[known]] = table["times"][found]
             own[at[known]] += (before - m.word_discounts[np.minimum(before, 3)]) / m.preceding
-        for table, at in self._by_shard(hashes, self.pairs):
-            known, found = _find(table["heads"], hashes[at])
+        return times, own
+
+    def _shares(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per run: its last word's discounted share after the others, and the mass left for the lower order."""
+        key, first, inverse = np.unique(_sequence(runs), return_index=True, return_inverse=True)
+        head, d = _sequence(runs[:-1, first]), self.model.run_discounts[len(runs)]
+        count, total, left = np.zeros(len(key), np.int64), np.ones(len(key), np.int64), np.ones(len(key))
+        for table, at in self._by_shard(head, self.runs[len(runs)]):
+            known, found = _find(table["heads"], head[at])
             total[at[known]] = table["total"][found]
-            d = m.pair_discounts
             left[at[known]] = (d[1] * table["one"][found] + d[2] * table["two"][found]
                                + d[3] * table["more"][found]) / table["total"][found]
-        return times, own, total, left
+            at = np.sort(at)  # keys ascend
+            count[at[_find(table["single"], key[at])[0]]] = 1
+            known, found = _find(table["repeated"], key[at])
+            count[at[known]] = table["count"][found]
+        return ((count - d[np.minimum(count, 3)]) / total)[inverse], left[inverse]
 
     def scores(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probabilities by single words and by the model."""
         m, tokens = self.model, _Tokens()
-        first, second, sizes = tokens.read(texts)
-        hashes = tokens.hashes.values
-        times, own, total, left = self._describe(hashes)
-        a, b, inverse, _ = _distinct_pairs(first, second)
-        count = np.zeros(len(a), np.int64)
-        key = mix(hashes[a] * np.uint64(3) + hashes[b])
-        for table, at in self._by_shard(hashes[a], self.pairs):
-            at = at[np.argsort(key[at])]
-            count[at[_find(table["single"], key[at])[0]]] = 1
-            known, found = _find(table["repeated"], key[at])
-            count[at[known]] = table["count"][found]
-        share = (count - m.pair_discounts[np.minimum(count, 3)]) / np.maximum(total[a], 1)
-        log = np.log10(share + left[a] * own[b])
+        numbers, sizes = tokens.read(texts, m.order)
+        hashes, last = tokens.hashes.values, numbers[-1]
+        times, own = self._describe(hashes)
+        chance = own[last]
+        for size in range(2, m.order + 1):
+            share, left = self._shares(hashes[numbers[-size:]])
+            chance = share + left * chance
         base = np.log10((times + 0.5) / (m.tokens + 0.5 * (m.vocabulary + 1)))
-        return {"n_tokens": sizes, "n_known": segment_sum((times[second] > 0).astype(np.int64), sizes),
-                "base_score": segment_sum(base[second], sizes), "score": segment_sum(log[inverse], sizes)}
+        return {"n_tokens": sizes, "n_known": segment_sum((times[last] > 0).astype(np.int64), sizes),
+                "base_score": segment_sum(base[last], sizes), "score": segment_sum(np.log10(chance), sizes)}
 
 
-def score(documents: DataFrame, model: BigramModel) -> DataFrame:
+def score(documents: DataFrame, model: NgramModel) -> DataFrame:
     """Log10 probability of every whole text, its end included: one row per row of ``documents``.
 
     Columns: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (from
@@ -323,8 +338,8 @@ def score(documents: DataFrame, model: BigramModel) -> DataFrame:
         run, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def held_out_scores(documents: DataFrame, folder: str) -> DataFrame:
+def held_out_scores(documents: DataFrame, folder: str, order: int = 3) -> DataFrame:
     """Scores of all documents by a model that has not read a fifth of them."""
     apart = held_out("doc_id", 5, 1)
-    return score(documents, fit(documents.filter(~apart), folder)).withColumn("held_out", apart).select(
+    return score(documents, fit(documents.filter(~apart), folder, order)).withColumn("held_out", apart).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -67,6 +67,6 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under a smoothed bigram model."""
+    """Log10 probability of every document under a smoothed trigram model."""
     return ngram_model.held_out_scores(read_table(spark, data_dir, "documents"),
                                        fresh_dir(spark, "ngram_model"))

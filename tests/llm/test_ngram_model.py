@@ -1,4 +1,4 @@
-"""The smoothed bigram model equals one counted with dictionaries, and its probabilities sum to one."""
+"""The smoothed n-gram model equals one counted with dictionaries, and its probabilities sum to one."""
 
 import math
 import random
@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from aerotune.llm import ngram_model as nm
 
@@ -19,42 +20,47 @@ def tokens(text):
 class Plain:
     """The same formulas over Python dictionaries."""
 
-    def __init__(self, texts):
-        self.pairs, self.words = Counter(), Counter()
+    def __init__(self, texts, order):
+        self.order, self.words, self.runs = order, Counter(), {order: Counter()}
         for t in map(tokens, texts):
-            self.pairs.update(zip(["<s>", *t], t))
+            self.runs[order].update(self.split(t))
             self.words.update(t)
-        self.before = Counter(b for _, b in self.pairs)
-        self.total = Counter()
-        for (a, _), c in self.pairs.items():
-            self.total[a] += c
-        four = lambda counts: [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
-        self.d, self.e = nm.discounts(four(self.pairs.values())), nm.discounts(four(self.before.values()))
-
-    def own(self, b):
-        all_before = sum(self.before.values())
-        mass = sum(self.e[min(c, 3)] for c in self.before.values()) / all_before
-        c = self.before[b]
-        return (c - self.e[min(c, 3)]) / all_before + mass / (len(self.words) + 1)
-
-    def p(self, a, b):
-        if not self.total[a]:
-            return self.own(b)
-        c = self.pairs[a, b]
-        left = sum(self.d[min(n, 3)] for (x, _), n in self.pairs.items() if x == a) / self.total[a]
-        return (c - self.d[min(c, 3)]) / self.total[a] + left * self.own(b)
-
-
-def test_equals_dictionaries(spark, tmp_path):
+        for k in range(order - 1, 0, -1):
+            self.runs[k] = Counter()
+            for run, c in self.runs[k + 1].items():
+                self.runs[k][run[1:]] += c if run[1] == "<s>" else 1
+        self.d, self.after = {}, {}
+        for k, runs in self.runs.items():
+            self.d[k] = nm.discounts([sum(c == n for c in runs.values()) for n in (1, 2, 3, 4)])
+            for run, c in runs.items():
+                self.after.setdefault((k, run[:-1]), []).append(c)
+
+    def split(self, t):
+        padded = ["<s>"] * (self.order - 1) + t
+        return zip(*[padded[i:] for i in range(self.order)])
+
+    def p(self, *run):
+        k = len(run)
+        lower = self.p(*run[1:]) if k > 1 else 1 / (len(self.words) + 1)
+        after = self.after.get((k, run[:-1]))
+        if not after:
+            return lower
+        c, d = self.runs[k][run], self.d[k]
+        return (c - d[min(c, 3)] + sum(d[min(n, 3)] for n in after) * lower) / sum(after)
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_equals_dictionaries(spark, tmp_path, order):
     rng = random.Random(3)
     vocabulary = ["a", "B", "c", "É", "é", "x.", "y\x1cz", "\xa0"] + [f"w{i}" for i in range(30)]
     texts = [" ".join(rng.choices(vocabulary, weights=range(len(vocabulary), 0, -1), k=rng.randint(0, 40)))
              for _ in range(80)]
     train, rest = texts[:60], texts[60:] + [None, "", "unseen words here", "a\tb\nc " * 2000]
-    plain = Plain(train)
-    assert abs(sum(plain.p("a", b) for b in plain.words) + plain.p("a", "never") - 1) < 1e-9
+    plain = Plain(train, order)
+    before = ["a"] * (order - 1)
+    assert abs(sum(plain.p(*before, b) for b in plain.words) + plain.p(*before, "never") - 1) < 1e-9
     frame = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(train)], "doc_id long, text string, score double")
-    model = nm.fit(frame.repartition(3), str(tmp_path / "m"))
+    model = nm.fit(frame.repartition(3), str(tmp_path / "m"), order)
     asked = spark.createDataFrame(list(enumerate(train[:5] + rest)), "doc_id long, text string")
     got = {r["doc_id"]: r for r in nm.score(asked, model).collect()}
     size, distinct = sum(plain.words.values()), len(plain.words)
@@ -63,7 +69,7 @@ def test_equals_dictionaries(spark, tmp_path):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t), sum(w in plain.words for w in t), size)
         base = sum(math.log10((plain.words[w] + 0.5) / (size + 0.5 * (distinct + 1))) for w in t)
         assert math.isclose(r["base_score"], base, rel_tol=1e-9)
-        want = sum(c * math.log10(plain.p(a, b)) for (a, b), c in Counter(zip(["<s>", *t], t)).items())
+        want = sum(c * math.log10(plain.p(*run)) for run, c in Counter(plain.split(t)).items())
         assert math.isclose(r["score"], want, rel_tol=1e-9)
 
 
