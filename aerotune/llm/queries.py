@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotune.llm import (bpe, decontaminate, edit_embedding, lengths, near_duplicates, ngram_model,
-                          quality, repair, toxicity, warc)
+                          quality, repair, resampling, toxicity, warc)
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.session import fresh_dir
 from aerotune.sources.tables import read_table
@@ -70,3 +70,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a smoothed trigram model."""
     return ngram_model.held_out_scores(read_table(spark, data_dir, "documents"),
                                        fresh_dir(spark, "ngram_model"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and place in the draw of every document, resampled towards the benchmark texts."""
+    return resampling.importance_ranks(read_table(spark, data_dir, "documents"),
+                                       read_table(spark, data_dir, "benchmark"))
