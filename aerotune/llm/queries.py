@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotune.llm import (bpe, decontaminate, edit_embedding, lengths, near_duplicates, ngram_model,
+from aerotune.llm import (alignment, bpe, decontaminate, edit_embedding, lengths, near_duplicates, ngram_model,
                           quality, repair, resampling, toxicity, warc)
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.session import fresh_dir
@@ -76,3 +76,8 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight and place in the draw of every document, resampled towards the benchmark texts."""
     return resampling.importance_ranks(read_table(spark, data_dir, "documents"),
                                        read_table(spark, data_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual each link is."""
+    return alignment.align_documents(read_table(spark, data_dir, "documents"), alignment.tokenizer_pair(), digest=True)
