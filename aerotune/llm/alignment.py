@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -168,10 +169,12 @@ class Aligner:
 
     def __init__(self, pair: TokenizerPair) -> None:
         self.a, self.b = ByteSide(pair.byte_config), PieceSide(pair.piece_model)
+        self.fill = 0  # how often the tables were emptied
         self._reset()
 
     def _reset(self) -> None:
-        self.table = WordTable(300_000)
+        self.fill += 1
+        self.table = WordTable(400_000)
         self.valid = Column(np.bool_)
         self.n_a, self.n_b = Column(np.int64), Column(np.int64)
         self.first, self.links = Column(np.int64), Column(np.int64)  # where a chunk's links begin; how many
@@ -237,6 +240,12 @@ class Aligner:
         return self.pairs.values[ranges(self.first.values[numbers], each)], each
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(pair: TokenizerPair) -> Aligner:
+    """The aligner of this worker process, kept for its later tasks: both passes meet the same chunks."""
+    return Aligner(pair)
+
+
 # ---------------------------------------------------------------------------
 # Counts over all texts
 
@@ -252,7 +261,7 @@ def link_counts(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def count(batches):
-        aligner = Aligner(shared.value)
+        aligner = worker_aligner(shared.value)
         seen = np.zeros(0, np.int64)
 
         def rows() -> pa.RecordBatch:
@@ -281,21 +290,23 @@ def link_counts(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
             .select("pair", "n", (F.col("n") == F.col("_most")).alias("best")).checkpoint())
 
 
-class CountedAligner(Aligner):
-    """An aligner that also knows how often frequent pairs are linked in all texts."""
+class LinkTotals:
+    """What each chunk of an aligner adds to a document's sums, given the counts of frequent pairs."""
 
-    def __init__(self, pair: TokenizerPair, keys: np.ndarray, counts: np.ndarray, best: np.ndarray) -> None:
-        self.keys, self.counts, self.best = keys, counts, best  # sorted by key
-        super().__init__(pair)
+    def __init__(self, aligner: Aligner, keys: np.ndarray, counts: np.ndarray, best: np.ndarray) -> None:
+        self.aligner, self.keys, self.counts, self.best = aligner, keys, counts, best  # sorted by key
+        self._reset()
 
     def _reset(self) -> None:
-        super()._reset()
+        self.fill = self.aligner.fill
         self.count_sum, self.n_best = Column(np.int64), Column(np.int64)
         self.rare_first, self.n_rare, self.rare = Column(np.int64), Column(np.int64), Column(np.int64)
 
-    def _describe(self, chunks: list[str]) -> None:
-        super()._describe(chunks)
-        pairs, each = self.linked(np.arange(len(self.table) - len(chunks), len(self.table)))
+    def update(self) -> None:
+        """Takes in the chunks that the aligner has met since the last call."""
+        if self.fill != self.aligner.fill:
+            self._reset()
+        pairs, each = self.aligner.linked(np.arange(len(self.count_sum.values), len(self.aligner.table)))
         at = np.minimum(np.searchsorted(self.keys, pairs), max(len(self.keys) - 1, 0))
         known = self.keys[at] == pairs if len(self.keys) else np.zeros(len(pairs), bool)
         counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
@@ -334,19 +345,21 @@ def align_documents(documents: DataFrame, tokenizers: TokenizerPair, head_pairs:
 
     def run(batches):
         pair, known = shared.value
-        aligner = CountedAligner(pair, *known)
+        aligner = worker_aligner(pair)
+        totals = LinkTotals(aligner, *known)
         for batch in batches:
             for part, texts in group_texts(batch):
                 numbers, chunks = aligner.numbers(texts)
+                totals.update()
                 links = segment_sum(aligner.links.values[numbers], chunks)  # one for each group
                 sums = [segment_sum(c.values[numbers], chunks)
-                        for c in (aligner.n_a, aligner.n_b, aligner.n_best, aligner.count_sum, aligner.n_rare)]
+                        for c in (aligner.n_a, aligner.n_b, totals.n_best, totals.count_sum, totals.n_rare)]
                 ends = np.cumsum(chunks)
                 found = [";".join(map(aligner.groups.__getitem__, numbers[e - n:e].tolist()))
                          for e, n in zip(ends.tolist(), chunks.tolist())]
                 if digest:
                     found = [sha256(g.encode()).hexdigest() if g else "" for g in found]
-                rare = aligner.rare.values[ranges(aligner.rare_first.values[numbers], aligner.n_rare.values[numbers])]
+                rare = totals.rare.values[ranges(totals.rare_first.values[numbers], totals.n_rare.values[numbers])]
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sums[4])]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *map(pa.array, (sums[0], sums[1], links, links, sums[2], sums[3])),
