@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotune.llm import (alignment, bpe, decontaminate, edit_embedding, lengths, near_duplicates, ngram_model,
-                          quality, repair, resampling, toxicity, warc)
+                          personal_data, quality, repair, resampling, toxicity, warc)
 from aerotune.llm.tokens import tokenizer_json
 from aerotune.session import fresh_dir
 from aerotune.sources.tables import read_table
@@ -81,3 +81,9 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual each link is."""
     return alignment.align_documents(read_table(spark, data_dir, "documents"), alignment.tokenizer_pair(), digest=True)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of e-mail and IP addresses, card and phone numbers in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return personal_data.personal_data(documents, personal_data.fit(documents))
