@@ -129,7 +129,9 @@ class ByteSide:
         self.tokenizer.encode_special_tokens = True
         alphabet = _byte_alphabet()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes = {i: bytes(alphabet[c] for c in token) for token, i in vocabulary.items()}
+        known = {i: bytes(alphabet[c] for c in token) for token, i in vocabulary.items()}
+        self.bytes = [known.get(i, b"") for i in range(max(known) + 1)]
+        self.sizes = np.array(list(map(len, self.bytes)))
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -140,11 +142,10 @@ class PieceSide:
 
     def __init__(self, model: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
-        self.bytes = {}
-        for i in range(len(self.model)):
-            piece = self.model.id_to_piece(i)
-            self.bytes[i] = bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else \
-                piece.replace(_SPACE, " ").encode()
+        pieces = map(self.model.id_to_piece, range(len(self.model)))
+        self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(_SPACE, " ").encode()
+                      for i, piece in enumerate(pieces)]
+        self.sizes = np.array(list(map(len, self.bytes)))
 
     def encode(self, text: str) -> list[int]:
         return self.model.encode(text[1:], num_threads=1)
@@ -153,10 +154,10 @@ class PieceSide:
 def _encode(side: ByteSide | PieceSide, text: str) -> tuple[np.ndarray, np.ndarray] | None:
     """Ids and byte ends of a text that begins with a space; None if the tokens hold other bytes."""
     ids = side.encode(text)
-    parts = [side.bytes[i] for i in ids]
-    if b"".join(parts) != text.encode():
+    if b"".join(map(side.bytes.__getitem__, ids)) != text.encode():
         return None
-    return np.array(ids, np.int32), np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    found = np.array(ids, np.int32)
+    return found, np.cumsum(side.sizes[found])
 
 
 def split_chunks(text: str) -> list[str]:
@@ -165,9 +166,13 @@ def split_chunks(text: str) -> list[str]:
 
 
 class Aligner:
-    """Aligned tokens of distinct chunks, each worked out once per worker."""
+    """Aligned tokens of distinct chunks, each worked out once per worker.
 
-    def __init__(self, pair: TokenizerPair) -> None:
+    With ``spelled``, each chunk's groups are also written out as text.
+    """
+
+    def __init__(self, pair: TokenizerPair, spelled: bool = True) -> None:
+        self.spelled = spelled
         self.a, self.b = ByteSide(pair.byte_config), PieceSide(pair.piece_model)
         self.fill = 0  # how often the tables were emptied
         self._reset()
@@ -199,6 +204,8 @@ class Aligner:
         self.n_a.extend(np.diff(i[stops - 1], prepend=-1))
         self.n_b.extend(np.diff(j[stops - 1], prepend=-1))
         self.valid.extend(np.ones(len(texts), bool))
+        if not self.spelled:
+            return True
         a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
         spans, at_a, at_b = [], 0, 0
         for end_a, end_b in zip((i + 1).tolist(), (j + 1).tolist()):
@@ -241,9 +248,9 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def worker_aligner(pair: TokenizerPair) -> Aligner:
-    """The aligner of this worker process, kept for its later tasks: both passes meet the same chunks."""
-    return Aligner(pair)
+def worker_aligner(pair: TokenizerPair, spelled: bool) -> Aligner:
+    """The aligner of this worker process, kept for its later tasks, which meet many of the same chunks."""
+    return Aligner(pair, spelled)
 
 
 # ---------------------------------------------------------------------------
@@ -261,7 +268,7 @@ def link_counts(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def count(batches):
-        aligner = worker_aligner(shared.value)
+        aligner = worker_aligner(shared.value, spelled=False)
         seen = np.zeros(0, np.int64)
 
         def rows() -> pa.RecordBatch:
@@ -345,7 +352,7 @@ def align_documents(documents: DataFrame, tokenizers: TokenizerPair, head_pairs:
 
     def run(batches):
         pair, known = shared.value
-        aligner = worker_aligner(pair)
+        aligner = worker_aligner(pair, spelled=True)
         totals = LinkTotals(aligner, *known)
         for batch in batches:
             for part, texts in group_texts(batch):

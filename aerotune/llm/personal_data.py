@@ -176,9 +176,12 @@ def fit(documents: DataFrame, passages: int = TRAIN_PASSAGES, windows: int = TRA
     """A tagger trained on labelled spans within at most ``passages`` passages of 200 characters."""
     draw = F.xxhash64("text")
     at = F.pmod(draw, F.greatest(F.length("text") - 199, F.lit(1))) + 1
+    passage = F.substr("text", at.cast("int"), F.lit(200))
+    # One passage per slot of the hash: as many rows reach the driver, however many tasks there are.
     found = (documents.filter(F.length("text") > 0)
-             .select(draw.alias("_draw"), F.substr("text", at.cast("int"), F.lit(200)).alias("passage"))
-             .orderBy("_draw", "passage").limit(passages).collect())
+             .groupBy(F.pmod(draw, F.lit(passages)).alias("_slot"))
+             .agg(F.min(F.struct(F.xxhash64(draw).alias("_draw"), passage.alias("passage"))).alias("_first"))
+             .orderBy("_slot").select("_first.passage").collect())
     return train(*labelled_windows([r["passage"] for r in found], windows), len(KINDS) + 1)
 
 
