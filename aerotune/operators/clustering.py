@@ -6,7 +6,7 @@ All tasks are clustered together, each within its own ``task`` value.
 k-means keeps its k centroids per task on the driver (at most ``k`` rows per
 task per round) and broadcasts them as a table, so a round is one map-side
 combined aggregation over the cached points and nothing else. Coordinates are
-summed as decimals, so the means do not depend on how rows are partitioned.
+summed exactly, so the means do not depend on how rows are partitioned.
 
 Agglomeration follows the head-linkage rule: distinct points in order start as
 single clusters, a cluster's head is its first point, and the adjacent pair
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -110,19 +111,44 @@ def assign_nearest(points: DataFrame, centroids: dict[str, list[tuple]]) -> Data
     return out.drop(*[c for c in table.columns if c != "task"])
 
 
-def _mean(column: str) -> Column:
-    """Mean of a column, the same for every order of its rows."""
-    exact = F.sum(F.col(column).cast("decimal(28,15)")).cast("double")
-    return F.try_divide(exact, F.count(column).cast("double"))
+_STEP = 27  # powers of two that one range of magnitudes spans
+
+
+def _scaled(column: str) -> tuple[Column, Column]:
+    """A double as ``(range, value)``: the value times a power of two, as a decimal between 1 and 2^27.
+
+    Decimals of one range add up exactly, whatever the order of rows. The power is
+    applied in two halves, since the whole of it may not fit a double.
+    """
+    x = F.col(column)
+    size = F.when(x == 0, 0).otherwise(F.floor(F.log2(F.abs(x)) / _STEP)).cast("int")
+    half = F.floor(size / 2) * -_STEP
+    value = x * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), -_STEP * size - half)
+    return size, value.cast("decimal(28,17)")
 
 
 def update_centroids(assigned: DataFrame) -> dict[str, list[tuple]]:
-    """Member means per cluster; empty clusters vanish. Collects at most k rows per task."""
-    rows = (assigned.groupBy("task", "cluster_id")
-            .agg(_mean("x").alias("cx"), _mean("y").alias("cy")).collect())
+    """Member means per cluster, correctly rounded; empty clusters vanish.
+
+    Any finite doubles are summed exactly, so neither their order nor their size
+    matters. Collects a row per cluster and range of magnitudes, of which doubles
+    have fewer than 80.
+    """
+    (x_range, x), (y_range, y) = _scaled("x"), _scaled("y")
+    rows = (assigned.select("task", "cluster_id", x_range.alias("xr"), x.alias("xv"), y_range.alias("yr"),
+                            y.alias("yv"))
+            .groupBy("task", "cluster_id", "xr", "yr")
+            .agg(F.sum("xv").alias("sx"), F.sum("yv").alias("sy"), F.count(F.lit(1)).alias("n")).collect())
+    sums: dict[tuple, list] = {}
+    for r in rows:
+        total = sums.setdefault((r["task"], r["cluster_id"]), [0, Fraction(0), None])
+        total[0] += r["n"]
+        total[1] += Fraction(r["sx"]) * Fraction(2) ** (_STEP * r["xr"])
+        if r["yr"] is not None:
+            total[2] = (total[2] or 0) + Fraction(r["sy"]) * Fraction(2) ** (_STEP * r["yr"])
     out: dict[str, list[tuple]] = {}
-    for r in sorted(rows, key=lambda r: (r["task"], r["cluster_id"])):
-        out.setdefault(r["task"], []).append((int(r["cluster_id"]), r["cx"], r["cy"]))
+    for (task, cluster), (n, sx, sy) in sorted(sums.items()):
+        out.setdefault(task, []).append((int(cluster), float(sx / n), None if sy is None else float(sy / n)))
     return out
 
 

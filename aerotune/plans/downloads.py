@@ -21,6 +21,7 @@ from aerotune.operators import linkage, songs
 from aerotune.plans.common import inputs_id, out_dir, state_dir_for
 from aerotune.plans.songs import read_catalog
 from aerotune.sources import reports
+from aerotune.sources import songs as song_files
 from aerotune.sources.tables import VersionedTable
 
 DOWNLOADS_SCHEMA = "artist string, title string, price double, downloads int, confidence string"
@@ -79,6 +80,18 @@ def build_feature_table(downloads: DataFrame, catalog: DataFrame, path: str) ->
     return downloads.sparkSession.read.parquet(f"{path}/table")
 
 
+def feature_table_from_files(spark: SparkSession, catalog_path: str, downloads_path: str, store: str) -> DataFrame:
+    """The feature table built from delivered text files.
+
+    Saved under ``store`` as the new current version of a versioned table, in place
+    of any earlier one. The order of files and records does not matter.
+    """
+    folder = VersionedTable(spark, store).commit_with(
+        lambda path: build_feature_table(song_files.read_downloads(spark, downloads_path),
+                                         song_files.read_song_catalog(spark, catalog_path), path))
+    return spark.read.parquet(f"{folder}/table")
+
+
 MODEL_INPUTS = ["downloads", "song_catalog"]
 
 

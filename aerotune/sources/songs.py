@@ -21,15 +21,24 @@ CATALOG_SCHEMA = ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
 DOWNLOADS_SCHEMA = "artist string, title string, price double, downloads int, confidence string"
 
 
-def read_song_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog files: semicolons, a header line, every value kept as text.
+def _read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Semicolon-separated records with a header line; empty text becomes null.
 
-    Quoting is off: titles may contain double quotes that are part of the text.
+    A field may stand in double quotes, and then hold semicolons, line breaks and
+    doubled quotes; backslashes are plain text. Since a record may span lines, a
+    file is read by one task: deliver large tables as many files.
     """
-    return (spark.read.schema(CATALOG_SCHEMA)
-            .option("sep", ";").option("header", "true").option("quote", "")
+    read = (spark.read.schema(schema).option("sep", ";").option("header", "true")
+            .option("quote", '"').option("escape", '"').option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "PERMISSIVE").csv(path))
+    return read.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string"
+                         else F.col(f.name) for f in read.schema])
+
+
+def read_song_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog files, every value kept as text."""
+    return _read_records(spark, path, CATALOG_SCHEMA)
 
 
 def read_song_features(spark: SparkSession, path: str) -> DataFrame:
@@ -39,11 +48,8 @@ def read_song_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Download files: semicolons, a header line, five typed nullable columns."""
-    return (spark.read.schema(DOWNLOADS_SCHEMA)
-            .option("sep", ";").option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE").csv(path))
+    """Download files: five typed nullable columns."""
+    return _read_records(spark, path, DOWNLOADS_SCHEMA)
 
 
 def read_song_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -160,3 +160,26 @@ def test_centroids_do_not_depend_on_partitions(spark):
     _, one = clustering.kmeans(pts.repartition(1), 3, 4, seed=1)
     _, many = clustering.kmeans(pts.repartition(7), 3, 4, seed=1)
     assert one == many
+
+
+def test_centroids_of_very_large_and_small_values(spark):
+    from fractions import Fraction
+    groups = {0: [1e15, 3e15, 2.5e15 + 0.5], 1: [1e-17, 3e-17, -2e-18], 2: [1.7e308, 1.6e308, 1.0],
+              3: [5e-324, 1.5e-323, 0.0], 4: [0.1, 1e15, -1e15, 1e-17]}
+    rows = [("t", str(i), v, -v if c % 2 else None, c) for c, vs in groups.items() for i, v in enumerate(vs)]
+    frame = spark.createDataFrame(rows, "task string, track_id string, x double, y double, cluster_id int")
+    got = clustering.update_centroids(frame)["t"]
+    assert got == clustering.update_centroids(frame.repartition(4))["t"]
+    for cluster, x, y in got:
+        exact = float(sum(map(Fraction, groups[cluster])) / len(groups[cluster]))
+        assert abs(x - exact) <= 1e-15 * max(map(abs, groups[cluster])), (cluster, x, exact)
+        assert x != 0 and y == (-x if cluster % 2 else None)
+
+
+def test_kmeans_keeps_clusters_of_tiny_values(spark):
+    values = [1e-17, 2e-17, 3e-17, 5.0, 6.0, 1e15, 2e15]
+    points = spark.createDataFrame([("t", str(i), v, None) for i, v in enumerate(values)],
+                                   "task string, track_id string, x double, y double")
+    start = {"t": [(0, 1e-17, None), (1, 5.0, None), (2, 1e15, None)]}
+    _, centroids = clustering.kmeans(points, 3, 5, init=start)
+    assert [c[1] for c in centroids["t"]] == [2e-17, 5.5, 1.5e15]

@@ -114,29 +114,58 @@ def test_flight_file_round_trip(spark, sf01, tmp_path):
         sorted((tuple(r) for r in from_table.select(*key).collect()), key=str)
 
 
+def write_records(df, path):
+    (df.write.option("sep", ";").option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(str(path)))
+    return str(path)
+
+
+def with_nulls(df):
+    """Rows as tuples, with empty text as null: files cannot tell the two apart."""
+    return sorted((tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr)
+
+
+# Made-up texts with everything that means something in such files.
+HARD_TEXTS = ['a;b', '"', 'say "so"', ';"', '\\', 'end\\', '\\"', 'two\nlines', 'cr\rlf\r\nend', ' outer ', 'NA', '""',
+              '\n', "'", 'é\u2028ß\U0001f600', '#no comment', 'tab\t', '\ufeffmark']
+
+
 def test_song_file_round_trips(spark, sf01, tmp_path):
     from aerotune.sources import songs as song_files
     catalog = spark.read.parquet(f"{sf01}/song_catalog.parquet")
-    clean = catalog.filter(~F.exists(F.array(*catalog.columns), lambda c: c.contains(";")))
-    clean.write.option("sep", ";").option("header", "true").option("quote", "").option(
-        "nullValue", "").option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false").option(
-        "ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "catalog"))
-    back = song_files.read_song_catalog(spark, str(tmp_path / "catalog"))
-    norm = [F.coalesce(F.col(c), F.lit("")) for c in catalog.columns]
-    assert sorted(tuple(r) for r in back.select(*norm).collect()) == \
-        sorted(tuple(r) for r in clean.select(*norm).collect())
+    hard = spark.createDataFrame([tuple(f"{t}" for _ in catalog.columns) for t in HARD_TEXTS], catalog.schema)
+    catalog = catalog.unionByName(hard)
+    back = song_files.read_song_catalog(spark, write_records(catalog, tmp_path / "catalog"))
+    assert with_nulls(back) == with_nulls(catalog)
     assert back.columns[:6] == ["track_id", "audio_md5", "end_of_fade_in", "start_of_fade_out",
                                 "analysis_sample_rate", "duration"]
     downloads = spark.read.parquet(f"{sf01}/downloads.parquet")
-    downloads.write.option("sep", ";").option("header", "true").option(
-        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(
-        str(tmp_path / "downloads"))
-    dl = song_files.read_downloads(spark, str(tmp_path / "downloads"))
-    # CSV cannot tell an empty text from a missing one, so compare texts with both as ''
-    blank = [F.coalesce(F.col(c), F.lit("")) if t == "string" else F.col(c) for c, t in downloads.dtypes]
-    assert sorted(map(tuple, dl.select(*blank).collect()), key=str) == \
-        sorted(map(tuple, downloads.select(*blank).collect()), key=str)
+    hard = spark.createDataFrame([(t, t, 0.1 + i, i, t) for i, t in enumerate(HARD_TEXTS)], downloads.schema)
+    downloads = downloads.unionByName(hard)
+    assert with_nulls(song_files.read_downloads(spark, write_records(downloads, tmp_path / "downloads"))) == \
+        with_nulls(downloads)
     requests = spark.read.parquet(f"{sf01}/song_requests.parquet")
     requests.select("line").write.text(str(tmp_path / "requests"))
     req = song_files.read_song_requests(spark, str(tmp_path / "requests"))
     assert req.count() == requests.select("line").distinct().count()
+
+
+def test_feature_table_from_files(spark, sf001, tmp_path):
+    from aerotune.plans import downloads as jobs
+    catalog = write_records(jobs.read_catalog(spark, sf001).repartition(3), tmp_path / "catalog")
+    records = write_records(jobs.read_downloads(spark, sf001), tmp_path / "downloads")
+    got = jobs.feature_table_from_files(spark, catalog, records, str(tmp_path / "store"))
+    want = jobs.song_feature_table(spark, sf001)
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert with_nulls(got) == with_nulls(want) and want.count() > 0
+
+
+def test_routes_from_text_questions(spark, sf001, tmp_path):
+    from aerotune.plans import routes as jobs
+    asked = spark.read.parquet(f"{sf001}/route_requests.parquet")
+    asked.selectExpr("concat(request_id, '\t', request)").write.text(str(tmp_path / "asked"))
+    got = jobs.routes_from_files(spark.read.parquet(f"{sf001}/flight_records.parquet"), str(tmp_path / "asked"),
+                                 str(tmp_path / "out"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, jobs.one_stop_routes(spark, sf001).collect()))
+    (tmp_path / "plain.txt").write_text("(2010, 1, 2, AAA, BBB)\n\n(2010, 1, 2, AAA, BBB)\nno question\n")
+    assert jobs.read_route_requests_text(spark, str(tmp_path / "plain.txt")).count() == 2
