@@ -187,10 +187,14 @@ class HeadStack:
     when a later point is merged: each has a higher level than those after it.
     The next point is compared with the nearest head first and passes it over
     if that head is merged away earlier.
+
+    With ``cut``, the given heads are only the nearest ones. Should a point look
+    beyond them, ``short`` is set and the levels found are not to be used.
     """
 
-    def __init__(self, heads: list[tuple]) -> None:
+    def __init__(self, heads: list[tuple], cut: bool = False) -> None:
         self.heads = list(heads)  # (x, y, distance, turn, position)
+        self.cut, self.short = cut, False
 
     def visit(self, x: float, y: float | None, position: int) -> tuple:
         """Adds a point; returns it with its level as ``(x, y, distance, turn, position)``."""
@@ -204,6 +208,8 @@ class HeadStack:
                 level = candidate
                 break
             passed = (distance, turn)
+        else:
+            self.short |= self.cut
         while self.heads and self.heads[-1][2:4] <= level:
             self.heads.pop()
         head = (x, y, *level, position)
@@ -214,13 +220,13 @@ class HeadStack:
 _HEAD = "struct<x:double,y:double,distance:double,turn:bigint,position:bigint>"
 
 
-def _scan_blocks(k: int):
-    """Visits each block's points after its incoming heads; returns its own heads and highest levels."""
+def _scan_blocks(k: int, most: int):
+    """Visits each block's points after its incoming heads; returns its own last heads and highest levels."""
     def run(batches):
         for pdf in batches:
             rows = []
-            for task, block, points, heads in zip(pdf["task"], pdf["block"], pdf["points"], pdf["heads"]):
-                stack = HeadStack([tuple(h[c] for c in ("x", "y", "distance", "turn", "position")) for h in heads])
+            for task, block, points, heads, cut in zip(*(pdf[c] for c in ("task", "block", "points", "heads", "cut"))):
+                stack = HeadStack([tuple(h[c] for c in ("x", "y", "distance", "turn", "position")) for h in heads], cut)
                 top: list[tuple] = []
                 for p in points:
                     y = None if p["y"] is None or math.isnan(p["y"]) else p["y"]
@@ -229,56 +235,74 @@ def _scan_blocks(k: int):
                         heapq.heappush(top, (head[2:], head))
                     elif head[2:] > top[0][0]:
                         heapq.heapreplace(top, (head[2:], head))
-                first = points[0]["position"]
-                rows.append((task, block, [h for h in stack.heads if h[4] >= first], [h for _, h in top]))
-            yield pd.DataFrame(rows, columns=["task", "block", "own", "top"])
+                own = [h for h in stack.heads if h[4] >= points[0]["position"]]
+                rows.append((task, block, own[-most:], len(own) > most, [h for _, h in top], stack.short))
+            yield pd.DataFrame(rows, columns=["task", "block", "own", "cut", "top", "short"])
     return run
 
 
-def final_heads(distinct: DataFrame, k: int, block: int) -> dict[str, list[tuple]]:
+HEADS_PASSED = 64
+
+
+def final_heads(distinct: DataFrame, k: int, block: int, most: int = HEADS_PASSED) -> dict[str, list[tuple]]:
     """The ``k`` surviving heads ``(x, y)`` per task, in order, of distinct points ``(task, x, y, _norm)``.
 
     The points are cut into ordered blocks that are scanned side by side. A
     scan needs the heads that earlier blocks leave standing. At first each
     block assumes just the point before it; after a round the driver works out
     from the blocks' own heads what each should have been given, and blocks
-    that were given something else are scanned again. Only a few heads per
-    block are passed on, since levels fall along the stack.
+    that were given something else are scanned again.
+
+    Any number of heads may stand, but a point rarely looks past the nearest few.
+    Each block therefore hands on and receives at most its last ``most`` heads, so
+    the driver holds a fixed number of rows per block. If some point does look
+    further back, the scan is repeated with eight times as many.
     """
     ensure_checkpoint_dir(distinct.sparkSession)
-    spark = distinct.sparkSession
     seq = ordered_with_previous(distinct, ["task"], ["_norm", "x", "y"], ["x", "y"])
     blocks = (seq.groupBy("task", F.floor(F.col("position") / block).alias("block"))
               .agg(F.array_sort(F.collect_list(F.struct("position", "x", "y"))).alias("points"),
                    F.min_by(F.struct(F.col("prev_x").alias("x"), F.col("prev_y").alias("y")), "position")
                    .alias("previous")).checkpoint())
     starts = blocks.select("task", "block", "previous").orderBy("task", "block").collect()
-    given = {(r["task"], r["block"]): [(r["previous"]["x"], r["previous"]["y"], math.inf, 0, r["block"] * block - 1)]
-             if r["block"] else [] for r in starts}
-    found: dict[tuple, tuple] = {}
-    pending = dict(given)
-    while pending:
-        asked = spark.createDataFrame([(t, b, h) for (t, b), h in pending.items()],
-                                      f"task string, block bigint, heads array<{_HEAD}>")
-        scanned = blocks.join(F.broadcast(asked), ["task", "block"]).select("task", "block", "points", "heads")
-        for r in scanned.mapInPandas(_scan_blocks(k), f"task string, block bigint, own array<{_HEAD}>, "
-                                                      f"top array<{_HEAD}>").collect():
-            found[r["task"], r["block"]] = [tuple(h) for h in r["own"]], [tuple(h) for h in r["top"]]
-        pending, standing = {}, []
-        for key in given:  # in order of task and block
-            standing = standing if key[1] else []
-            if key[1] and standing != given[key]:
-                pending[key] = given[key] = standing
-            own, top = found[key]
-            highest = max(h[2:4] for h in top)
-            standing = [h for h in standing if h[2:4] > highest] + own
+    first = {(r["task"], r["block"]): ([(r["previous"]["x"], r["previous"]["y"], math.inf, 0, r["block"] * block - 1)]
+                                       if r["block"] else [], False) for r in starts}
+    found = None
+    while found is None:
+        found = _scan_until_settled(blocks, first, k, most)
+        most *= 8
     best: dict[str, list[tuple]] = {}
-    for (task, _), (_, top) in found.items():
+    for (task, _), top in found.items():
         best.setdefault(task, []).extend(top)
     return {task: [h[:2] for h in sorted(heapq.nlargest(k, tops, key=lambda h: h[2:]), key=lambda h: h[4])]
             for task, tops in best.items()}
 
 
+def _scan_until_settled(blocks: DataFrame, first: dict[tuple, tuple], k: int, most: int) -> dict | None:
+    """Each block's highest heads once all blocks were given the right ones; None if ``most`` heads are too few."""
+    given, pending = dict(first), dict(first)
+    found: dict[tuple, tuple] = {}
+    while pending:
+        asked = blocks.sparkSession.createDataFrame([(t, b, h, cut) for (t, b), (h, cut) in pending.items()],
+                                                    f"task string, block bigint, heads array<{_HEAD}>, cut boolean")
+        scanned = blocks.join(F.broadcast(asked), ["task", "block"]).select("task", "block", "points", "heads", "cut")
+        for r in scanned.mapInPandas(_scan_blocks(k, most), f"task string, block bigint, own array<{_HEAD}>, cut boolean, "
+                                                            f"top array<{_HEAD}>, short boolean").collect():
+            found[r["task"], r["block"]] = ([tuple(h) for h in r["own"]], r["cut"], [tuple(h) for h in r["top"]],
+                                            r["short"])
+        pending, standing, cut = {}, [], False
+        for key in given:  # in order of task and block
+            standing, cut = (standing, cut) if key[1] else ([], False)
+            if key[1] and (standing, cut) != given[key]:
+                pending[key] = given[key] = standing, cut
+            own, own_cut, top, _ = found[key]
+            highest = max(h[2:4] for h in top)
+            standing = [h for h in standing if h[2:4] > highest]
+            cut = cut or own_cut or len(standing) + len(own) > most
+            standing = own if own_cut else (standing + own)[-most:]
+    return None if any(short for *_, short in found.values()) else {key: top for key, (_, _, top, _) in found.items()}
+
+
 def agglomerate(points: DataFrame, k: int = 3, block: int = 100_000) -> DataFrame:
     """Head-linkage clusters ``cluster_id`` (0..k-1 in order) for every point row.
 

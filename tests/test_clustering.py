@@ -183,3 +183,37 @@ def test_kmeans_keeps_clusters_of_tiny_values(spark):
     start = {"t": [(0, 1e-17, None), (1, 5.0, None), (2, 1e15, None)]}
     _, centroids = clustering.kmeans(points, 3, 5, init=start)
     assert [c[1] for c in centroids["t"]] == [2e-17, 5.5, 1.5e15]
+
+
+def _shrinking(count):
+    """Values whose gaps shrink, so that every one of them stays a head until the end."""
+    values, at = [], 0.0
+    for i in range(count):
+        at += 1.0 + 1.0 / (i + 1)
+        values.append((at,))
+    return values
+
+
+@pytest.mark.parametrize("most", [1, 3, 64])
+def test_few_heads_are_handed_on(spark, most):
+    rng = random.Random(most)
+    far = [(v[0] + 500.0,) for v in _shrinking(60)]
+    cases = [_shrinking(150), _shrinking(90) + far,
+             _ordered(sorted({(float(rng.choice([rng.randint(0, 40), 40 * rng.random()])),) for _ in range(120)}))]
+    rows = [(f"t{i}", p[0], None, p[0]) for i, case in enumerate(cases) for p in case]
+    frame = spark.createDataFrame(rows, "task string, x double, y double, _norm double")
+    heads = clustering.final_heads(frame, 3, 20, most)
+    for i, case in enumerate(cases):
+        labels = brute_head_linkage(case, 3)
+        assert [h[0] for h in heads[f"t{i}"]] == [case[labels.index(c)][0] for c in range(3)]
+
+
+def test_driver_receives_few_heads_of_shrinking_gaps(spark):
+    stack = clustering.HeadStack([])
+    for i, p in enumerate(_shrinking(2000)):
+        stack.visit(p[0], None, i)
+    assert len(stack.heads) == 2000  # all of them stand
+    later = clustering.HeadStack(stack.heads[-8:], cut=True)
+    for i, p in enumerate(_shrinking(2100)[2000:], 2000):
+        assert later.visit(p[0], None, i) == stack.visit(p[0], None, i)
+    assert not later.short
