@@ -40,9 +40,10 @@ def _folded_words(text: Column) -> Column:
     """As :func:`exact_words`, but all letters are lower-cased, which is much faster.
 
     There are as many words, and equal exact words stay equal, so fingerprints
-    of these find every match.
+    of these find every match. Both forms of the small sigma count as one: which of
+    them a capital becomes depends on what follows the word.
     """
-    return _split(F.lower(text))
+    return _split(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
 
 
 def window_minima(hashes: Column, size: int) -> Column:

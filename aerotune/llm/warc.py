@@ -29,6 +29,7 @@ from aerotune.session import ensure_checkpoint_dir
 
 VERSION = b"WARC/1.0\r\n"
 END = b"\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 SHARED_BYTES = 1000  # smaller payloads are cheaper to repeat than to refer to
 FILE_BYTES = 16_000_000
 RECORD_SCHEMA = ("file string, at long, length long, fault string, record_type string, record_id string, "
@@ -47,7 +48,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     Of the pages with equal payloads of at least 1000 bytes the one with the
     largest id is the response. Rows that repeat that id are responses too. A
-    null html is an empty payload; line ends inside a url become spaces.
+    null html is an empty payload; line ends inside a url become spaces. Records are
+    dated with the time of writing.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     payload = F.coalesce("html", F.lit(""))
@@ -63,14 +65,18 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                            "yyyy-MM-dd'T'HH:mm:ss'Z'")
     sha = F.base64(F.unhex("digest"))
     head = F.concat(
         F.lit(VERSION.decode()),
         line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), page, F.lit(">"))),
+        line("WARC-Date", written),
         line("WARC-Target-URI", F.col("url")),
-        F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("kept").cast("string"),
-                                                        F.lit(">")))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(
+            line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("kept").cast("string"), F.lit(">"))),
+            line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1-base64:"), sha)),
         line("Content-Length", F.when(revisit, F.lit("0")).otherwise(F.col("bytes").cast("string"))),
         F.lit("\r\n"))
@@ -233,7 +239,7 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     own = records.select(
         page("record_id").alias("page_id"), F.length("payload").cast("long").alias("own_bytes"),
         F.lower(F.hex(F.unbase64(F.substring_index("payload_digest", ":", -1)))).alias("payload_digest"),
-        "record_type", page("refers_to").alias("refers_to"))
+        "record_type", page("refers_to").alias("refers_to")).checkpoint()  # narrow, and read three times
     # Sizes of shared payloads come from the responses that were read.
     referred = own.filter("record_type = 'revisit'").select(F.col("refers_to").alias("_page")).distinct()
     sizes = own.filter("record_type = 'response'").join(referred, F.col("page_id") == F.col("_page")).groupBy(

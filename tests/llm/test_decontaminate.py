@@ -62,6 +62,14 @@ def test_real_tables_and_digests(spark, sf01):
         assert row["items_sha256"] == hashlib.sha256(",".join(ids).encode()).hexdigest()
 
 
+def test_capitals_whose_small_form_depends_on_the_next_character(spark):
+    passage = "ΝΟΜΟΣ ΑΡΘΡΟΣ ΛΟΓΟΣ ΤΟΠΟΣ ΧΡΟΝΟΣ ΔΡΟΜΟΣ ΚΗΠΟΣ ΒΙΟΣ ΗΛΙΟΣ ΑΝΕΜΟΣ"
+    docs = [(i, passage.replace(" ", mark)) for i, mark in enumerate([" ", ".", ":", "'", "-"])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert [r["n_hit"] for r in find_benchmark(frame, bench).collect()] == [10] * len(docs)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "other words")], "item_id long, text string")

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -43,6 +44,19 @@ def test_round_trip(spark, pages, tmp_path, sf01):
     assert warc.archived_pages(pages.limit(0), str(tmp_path / "c")).count() == 0
 
 
+def test_records_have_all_required_fields(pages):
+    kinds = set()
+    for record in warc.page_records(pages).collect():
+        head = record["record"].split("\r\n\r\n", 1)[0].split("\r\n")
+        assert head[0] == "WARC/1.0"
+        fields = dict(line.split(": ", 1) for line in head[1:])
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type", "WARC-Target-URI"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (fields["WARC-Type"] == "revisit")
+        kinds.add(fields["WARC-Type"])
+    assert kinds == {"response", "revisit"}
+
+
 def test_urls_of_any_length(spark, tmp_path):
     big = "<p>shared</p>" * 100
     rows = [(1, "http://a/" + "x" * 70_000, "short"), (2, "http://b", big), (3, "http://c/" + "y" * 300_000, big)]
