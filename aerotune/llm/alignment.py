@@ -18,6 +18,7 @@ it. Each worker therefore aligns each distinct chunk between such places once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -119,8 +121,16 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(rest)}
 
 
+# How byte-level tokenizers of this kind split texts before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteSide:
-    """Ids and byte lengths by the byte-level tokenizer; the names of special tokens are plain text."""
+    """Ids and byte lengths by the byte-level tokenizer; the names of special tokens are plain text.
+
+    If the vocabulary lists its merges in order, as usual, ids are also ranks, and
+    the tiktoken library gives the same ids in a fraction of the time.
+    """
 
     def __init__(self, config: str) -> None:
         self.tokenizer = Tokenizer.from_str(config)
@@ -132,9 +142,18 @@ class ByteSide:
         known = {i: bytes(alphabet[c] for c in token) for token, i in vocabulary.items()}
         self.bytes = [known.get(i, b"") for i in range(max(known) + 1)]
         self.sizes = np.array(list(map(len, self.bytes)))
+        parts = json.loads(config)
+        merges = [m if isinstance(m, str) else " ".join(m) for m in parts["model"]["merges"]]
+        ranked = all(vocabulary.get(m.replace(" ", "")) == 256 + i for i, m in enumerate(merges))
+        split = parts["pre_tokenizer"] or {}
+        usual = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+        ranks = {token: i for i, token in known.items() if i < 256 + len(merges)}
+        self.fast = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}) \
+            if ranked and usual and not parts["normalizer"] else None
 
     def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text) if self.fast else \
+            self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class PieceSide:
