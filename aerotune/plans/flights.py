@@ -338,6 +338,21 @@ def delay_report_from_feed(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return _publish_report(flight_source.feed_as_records(good), "delay_report_from_feed_current", data_dir, k)
 
 
+def delay_report_from_files(spark: SparkSession, files: str, store: str, k: int = 5) -> DataFrame:
+    """The whole report job from a folder of delivered flight files, some of them compressed.
+
+    ``store`` is a versioned table: each run adds a version with the parsed
+    records, those that cannot be read (with their file and reason) and the four
+    report outputs, and makes it the current one. A file delivered twice counts twice.
+    """
+    def run(folder: str) -> None:
+        reports.write_table(flight_source.read_flight_files(spark, files), f"{folder}/parsed")
+        good, bad = flight_source.split_feed(spark.read.parquet(f"{folder}/parsed"), ["file_name"])
+        reports.write_table(bad, f"{folder}/unreadable")
+        run_delay_report(flight_source.feed_as_records(good), folder, k)
+    return reports.read_delay_series(spark, VersionedTable(spark, store).commit_with(run))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered under their names.
 

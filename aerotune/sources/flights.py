@@ -78,6 +78,13 @@ def _typed(value: Column, kind: str) -> tuple[Column, Column]:
     return value, F.lit(False)
 
 
+def _split(line: Column) -> Column:
+    """The unquoted fields of a line and how many quote characters it has."""
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return F.struct(fields.alias("_fields"), quotes.alias("_quotes"))
+
+
 def parse_flight_lines(lines: DataFrame, line_col: str = "line",
                        width: int = FEED_WIDTH) -> DataFrame:
     """Split and type raw flight lines.
@@ -88,13 +95,15 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line",
     line has.
     """
     line = F.col(line_col)
-    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return _typed_rows(lines.filter(line != ""), F.array(_split(line)), width)
+
+
+def _typed_rows(rows: DataFrame, records: Column, width: int) -> DataFrame:
+    """``rows`` with typed columns and a reason for each of their split ``records``."""
     # The split runs once per line inside a generator: predicates on the typed
     # columns or the reason cannot be pushed below it, so the regular
     # expression is never copied into each of the ~60 places that read a field.
-    staged = lines.filter(line != "").select(
-        *lines.columns, F.inline(F.array(F.struct(fields.alias("_fields"), quotes.alias("_quotes")))))
+    staged = rows.select("*", F.inline(records))
     typed_cols, bad_flags = [], []
     for pos, (name, kind) in FEED_FIELDS.items():
         value, bad = _typed(F.get(F.col("_fields"), pos), kind)
@@ -106,8 +115,7 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line",
     reason = (F.when(F.pmod(F.col("_quotes"), F.lit(2)) == 1, F.lit("quotes"))
               .when(F.size("_fields") != width, F.lit("width"))
               .when(any_bad, F.lit("type")))
-    keep = [c for c in lines.columns]
-    return staged.select(*keep, *typed_cols, reason.alias("reason"))
+    return staged.select(*rows.columns, *typed_cols, reason.alias("reason"))
 
 
 def split_feed(parsed: DataFrame, id_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -127,11 +135,22 @@ def feed_as_records(good: DataFrame, source_col: str = "file_name") -> DataFrame
 
 
 def read_flight_files(spark: SparkSession, path: str, width: int = FEED_WIDTH) -> DataFrame:
-    """Raw on-time CSV files (plain or compressed) as parsed lines.
+    """Records of a folder of on-time CSV files, plain or compressed, with the file each came from.
 
-    Every line keeps the file it came from; headers are not skipped, they
-    fail typing and end up quarantined like any other malformed line.
+    Quoted text may hold commas, doubled quotes and line breaks. A record without
+    ``width`` fields is split again line by line, so a quote that is never closed
+    costs its own line and not the lines after it. Headers are not skipped: they
+    fail typing and end up quarantined like any other malformed line. Since a
+    record may span lines, a file is read by one task.
     """
-    raw = (spark.read.schema("line string").text(path)
-           .select("line", F.col("_metadata.file_path").alias("file_name")))
-    return parse_flight_lines(raw, "line", width)
+    names = [f"_{i}" for i in range(width)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in [*names, "_broken"]))
+           .options(quote='"', escape='"', multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="_broken",
+                    columnPruning=False, recursiveFileLookup=True,
+                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+    whole = F.struct(F.array(*[F.nullif(F.col(c), F.lit("")) for c in names]).alias("_fields"),
+                     F.lit(0).alias("_quotes"))
+    lines = F.filter(F.split("_broken", "\r\n|\r|\n", -1), lambda line: line != "")
+    records = F.when(F.col("_broken").isNull(), F.array(whole)).otherwise(F.transform(lines, _split))
+    rows = raw.select("*", F.col("_metadata.file_path").alias("file_name"))
+    return _typed_rows(rows, records, width).drop(*names, "_broken")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerotune.functions import text
 from aerotune.sources import flights as feed
+from tests.conftest import rows_equal
 
 
 def one(spark, expr, value, schema="s string"):
@@ -114,6 +115,30 @@ def test_flight_file_round_trip(spark, sf01, tmp_path):
         sorted((tuple(r) for r in from_table.select(*key).collect()), key=str)
 
 
+def test_delay_report_from_flight_files(spark, sf001, tmp_path):
+    from aerotune.plans import flights as jobs
+    from aerotune.sources.flights import FEED_FIELDS, FEED_WIDTH
+    records = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    # Made-up city names with everything that means something in such files.
+    hard = F.element_at(F.array(*[F.lit(t) for t in HARD_TEXTS]),
+                        (F.pmod(F.xxhash64("flight_num", "day"), F.lit(len(HARD_TEXTS))) + 1).cast("int"))
+    records = records.withColumn("dest_city", F.when(F.col("dest_city") != "", hard))
+    fields = [F.col(FEED_FIELDS[i][0]) if i in FEED_FIELDS else F.lit("").alias(f"x{i}") for i in range(FEED_WIDTH)]
+    for part, codec in enumerate(["gzip", "none"]):
+        (records.filter(F.col("day") % 2 == part).select(*fields).write.options(
+            header=True, escape='"', compression=codec, ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "in" / codec)))
+    # A made-up file of a broken record; the flights around it would count if they were valid.
+    (tmp_path / "in" / "broken.csv").write_text('1,2,"never closed\n\n3,4\n')
+    got = jobs.delay_report_from_files(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    want = jobs.run_delay_report(records, str(tmp_path / "direct"))
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    assert want.count() > 0
+    back = jobs.flight_source.read_flight_files(spark, str(tmp_path / "in"))
+    texts = ["dest_city", "dest", "flight_num", "arr_delay"]
+    assert with_nulls(back.filter("reason IS NULL").select(*texts)) == with_nulls(records.select(*texts))
+
+
 def write_records(df, path):
     (df.write.option("sep", ";").option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(str(path)))
