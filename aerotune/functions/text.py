@@ -76,3 +76,8 @@ def space_tokens_sql(column: str) -> str:
     return (f"CASE WHEN rtrim({column}) IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
             f"WHEN rtrim({column}) = '' THEN CAST(array() AS ARRAY<STRING>) "
             f"ELSE split(rtrim({column}), ' ', -1) END")
+
+
+def hashed_tokens_sql(column: str, buckets: int) -> str:
+    """SQL text of :func:`space_tokens` with each token replaced by the number of its hash bucket."""
+    return f"transform({space_tokens_sql(column)}, t -> CAST(pmod(xxhash64(t), {buckets}) AS STRING))"

@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.functions.text import space_tokens_sql
+from aerotune.functions.text import hashed_tokens_sql
 from aerotune.operators.ordering import with_buckets
 from aerotune.session import ensure_checkpoint_dir
 
@@ -26,8 +26,10 @@ SPLIT_SEED = 5043
 UNMATCHED_PREDICTION = 4175
 # Word embeddings depend on how many parts they are trained in, and trees on how
 # the rows are spread, so both numbers are the same for every table and cluster.
-# Word2Vec keeps its vocabulary, every distinct token, on the driver.
 EMBEDDING_PARTS = 4
+# Word2Vec keeps its vocabulary on the driver. Tokens are hashed into this many
+# buckets first: every token counts, and the vocabulary stays below 2^18 words.
+TOKEN_BUCKETS = 1 << 18
 ROW_PARTS = 16
 
 
@@ -91,8 +93,8 @@ def feature_pipeline(label: str = "downloads", features: list[str] | None = None
     if label in scalars:
         raise ValueError(f"label {label!r} is also a feature")
     tokens = SQLTransformer(statement=(
-        f"SELECT *, {space_tokens_sql('artist')} AS artist_tokens, "
-        f"{space_tokens_sql('title')} AS title_tokens FROM __THIS__"))
+        f"SELECT *, {hashed_tokens_sql('artist', TOKEN_BUCKETS)} AS artist_tokens, "
+        f"{hashed_tokens_sql('title', TOKEN_BUCKETS)} AS title_tokens FROM __THIS__"))
     artist_vec = Word2Vec(vectorSize=EMBEDDING_SIZE, minCount=0, seed=seed, inputCol="artist_tokens",
                           outputCol="artist_vec", numPartitions=partitions)
     title_vec = Word2Vec(vectorSize=EMBEDDING_SIZE, minCount=0, seed=seed, inputCol="title_tokens",

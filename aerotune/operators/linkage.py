@@ -24,26 +24,27 @@ def probe_key(value: Column, length: int = PREFIX_LENGTH) -> Column:
     return F.substring(value, 1, length)
 
 
-def catalog_keys(value: Column, length: int = PREFIX_LENGTH) -> Column:
-    """Every prefix of a catalog value of length 1 to ``min(length, len(value))``."""
+def catalog_keys(value: Column, length: int = PREFIX_LENGTH, shortest: int = 1) -> Column:
+    """Every prefix of a catalog value of length ``shortest`` to ``min(length, len(value))``."""
     n = F.least(F.length(value), F.lit(length))
-    return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(value, 1, i))) \
+    return F.when(n >= shortest, F.transform(F.sequence(F.lit(shortest), n), lambda i: F.substring(value, 1, i))) \
         .otherwise(F.array().cast("array<string>"))
 
 
 def prefix_join(probe: DataFrame, probe_col: str, catalog: DataFrame, catalog_col: str,
                 exact: list[tuple[str, str]] | None = None,
-                length: int = PREFIX_LENGTH) -> DataFrame:
+                length: int = PREFIX_LENGTH, shortest: int = 1) -> DataFrame:
     """Pairs where ``catalog[catalog_col]`` starts with ``probe[probe_col]``.
 
     ``exact`` lists further (probe column, catalog column) pairs that must be
-    equal. Null or empty probe values match nothing. Column names of the two
-    sides must not collide.
+    equal. Null or empty probe values match nothing. If every probe value has
+    ``shortest`` characters or more, saying so spares copies of catalog rows.
+    Column names of the two sides must not collide.
     """
     exact = exact or []
     p = probe.filter(F.col(probe_col).isNotNull() & (F.col(probe_col) != "")) \
         .withColumn("_pk", probe_key(F.col(probe_col), length))
-    c = catalog.withColumn("_pk", F.explode(catalog_keys(F.col(catalog_col), length)))
+    c = catalog.withColumn("_pk", F.explode(catalog_keys(F.col(catalog_col), length, shortest)))
     cond = (p["_pk"] == c["_pk"]) & c[catalog_col].startswith(p[probe_col])
     for a, b in exact:
         cond = cond & (p[a] == c[b])
@@ -105,12 +106,8 @@ def _requests(requests: DataFrame) -> DataFrame:
                            F.col("title").alias("r_title"))
 
 
-def _matched(pairs: DataFrame) -> DataFrame:
-    return pairs.select("request_id", *[F.col(f"m_{c}").alias(c) for c in MATCH_COLUMNS])
-
-
 def _out(pairs: DataFrame) -> DataFrame:
-    return _matched(pairs).distinct()
+    return pairs.select("request_id", *[F.col(f"m_{c}").alias(c) for c in MATCH_COLUMNS]).distinct()
 
 
 def _artist_pairs(requests: DataFrame, features: DataFrame, length: int) -> DataFrame:
@@ -134,27 +131,62 @@ def match_any(requests: DataFrame, features: DataFrame, length: int = PREFIX_LEN
             .unionByName(_out(_title_pairs(requests, features, length))).distinct())
 
 
-def _best(matches: DataFrame) -> DataFrame:
-    order = F.struct((F.length("artist") + F.length("title")).alias("_len"),
-                     *[F.col(c) for c in MATCH_COLUMNS])
-    return matches.groupBy("request_id").agg(F.min(order).alias("_best"))
+def _ranked() -> Column:
+    """A feature row as a struct whose minimum is the best match."""
+    return F.struct((F.length("artist") + F.length("title")).alias("_len"), *[F.col(c) for c in MATCH_COLUMNS])
+
+
+def _best_by_prefix(requests: DataFrame, rows: DataFrame, asked: str, value: str, length: int) -> DataFrame:
+    """(request_id, _best): the best of ``rows`` whose ``value`` starts with each request's ``asked``.
+
+    The best row of every prefix of up to ``length`` characters is worked out
+    once, so a short prefix is one lookup however many rows start with it.
+    Longer ones are looked up by their first ``length`` characters.
+    """
+    tops = (rows.select(F.explode(catalog_keys(F.col(value), length)).alias("_prefix"), "_row")
+            .groupBy("_prefix").agg(F.min("_row").alias("_best")))
+    short = requests.filter(F.length(asked) <= length).join(tops, F.col(asked) == F.col("_prefix"))
+    long = prefix_join(requests.filter(F.length(asked) > length), asked, rows, value, length=length, shortest=length)
+    return short.select("request_id", "_best").unionByName(
+        long.groupBy("request_id").agg(F.min("_row").alias("_best")))
 
 
-def match_tiers(requests: DataFrame, features: DataFrame, length: int = PREFIX_LENGTH) -> DataFrame:
+def _best_of_both(requests: DataFrame, rows: DataFrame, length: int, short: int) -> DataFrame:
+    """(request_id, _best): the best of ``rows`` whose artist and title both start with the request's.
+
+    If both are of up to ``short`` characters, the best row of that pair of
+    prefixes is looked up. Otherwise the longer one finds the candidates.
+    """
+    requests = requests.filter("r_artist <> '' AND r_title <> ''")
+    brief = F.greatest(F.length("r_artist"), F.length("r_title")) <= short
+    tops = (rows.select(F.explode(catalog_keys(F.col("_artist"), short)).alias("_a"), "_title", "_row")
+            .select("_a", F.explode(catalog_keys(F.col("_title"), short)).alias("_t"), "_row")
+            .groupBy("_a", "_t").agg(F.min("_row").alias("_best")))
+    found = requests.filter(brief).join(
+        tops, (F.col("r_artist") == F.col("_a")) & (F.col("r_title") == F.col("_t"))).select("request_id", "_best")
+    by_artist = F.length("r_artist") >= F.length("r_title")
+    for chosen, asked, value, other, other_value in (
+            (by_artist, "r_artist", "_artist", "r_title", "_title"),
+            (~by_artist, "r_title", "_title", "r_artist", "_artist")):
+        pairs = prefix_join(requests.filter(~brief & chosen), asked, rows, value, length=length, shortest=short + 1)
+        found = found.unionByName(pairs.filter(F.col(other_value).startswith(F.col(other)))
+                                  .groupBy("request_id").agg(F.min("_row").alias("_best")))
+    return found
+
+
+def match_tiers(requests: DataFrame, features: DataFrame, length: int = PREFIX_LENGTH,
+                short: int = 3) -> DataFrame:
     """One row per request: its best match and tier (1 all prefixes, 2 any prefix, 3 none).
 
     The best match has the shortest artist plus title, then the smallest
-    remaining columns in order, nulls first; a ``min`` over a struct, so it is
-    combined map-side however many rows a short prefix matches.
+    remaining columns in order, nulls first.
     """
-    by_artist = _artist_pairs(requests, features, length)
-    by_title = _title_pairs(requests, features, length)
-    both = by_artist.filter(F.col("r_title").isNotNull()
-                            & F.col("m_title").startswith(F.col("r_title")))
-    # The artist join feeds both tiers; Spark reuses its exchange within the plan.
-    # Repeated candidates cannot change a minimum, so no distinct is needed here.
-    b1 = _best(_matched(both)).withColumnRenamed("_best", "_b1")
-    b2 = _best(_matched(by_artist).unionByName(_matched(by_title))).withColumnRenamed("_best", "_b2")
+    rows = features.select(F.col("artist").alias("_artist"), F.col("title").alias("_title"), _ranked().alias("_row"))
+    asked = _requests(requests)
+    b1 = _best_of_both(asked, rows, length, short).withColumnRenamed("_best", "_b1")
+    b2 = (_best_by_prefix(asked, rows, "r_artist", "_artist", length)
+          .unionByName(_best_by_prefix(asked, rows, "r_title", "_title", length))
+          .groupBy("request_id").agg(F.min("_best").alias("_b2")))
     joined = requests.select("request_id").join(b1, "request_id", "left").join(b2, "request_id", "left")
     tier = F.when(F.col("_b1").isNotNull(), 1).when(F.col("_b2").isNotNull(), 2).otherwise(3)
     best = F.coalesce(F.col("_b1"), F.col("_b2"))

@@ -1,12 +1,11 @@
 """Global order within groups without putting a whole group into one window.
 
 A plain ``Window.partitionBy(group).orderBy(...)`` sends every row of a group
-to one task. Here rows are first cut into value-range buckets (boundaries from
-a mergeable quantile sketch), windows run per (group, bucket), and what one
-bucket needs from the buckets before it -- its position offset and the last
-row of the previous bucket -- comes from a per-bucket summary table. That
-table has one row per bucket, a count fixed by ``rows_per_bucket``, so it is
-broadcast.
+to one task. Here Spark's range partitioner first cuts the rows into ranges of
+values, windows run per range, and what one range needs from those before it
+-- its position offset and the last row of the previous range -- comes from a
+summary table. That table has one row per group and range, and the number of
+ranges is fixed by ``rows_per_bucket``, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -16,19 +15,22 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotune.session import ensure_checkpoint_dir
+
 
 def with_buckets(df: DataFrame, group: list[str], key: str,
                  rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Adds ``_bucket``: a range bucket of ``key`` within each group (equal keys share one)."""
-    total = df.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
+    """Adds ``_bucket``: a range of ``key`` within each group (equal keys share one).
+
+    The partition that a row was sent to is its bucket. Boundaries come from a
+    sample, so rows are stored once with their bucket rather than sent again.
+    """
+    buckets = max(1, math.ceil(df.count() / rows_per_bucket))
     if buckets == 1:
         return df.withColumn("_bucket", F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group).agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
-    return (df.join(F.broadcast(bounds), group)
-            .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col(key))))
-            .drop("_bounds"))
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(buckets, *[F.col(c).asc_nulls_first() for c in [*group, key]])
+            .withColumn("_bucket", F.spark_partition_id()).checkpoint())
 
 
 def ordered_with_previous(df: DataFrame, group: list[str], order: list[str],

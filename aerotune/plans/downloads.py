@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotune.functions.text import is_missing_text, normalize_key, space_tokens
+from aerotune.functions.text import hashed_tokens_sql, is_missing_text, normalize_key, space_tokens
 from aerotune.operators import features as feat
 from aerotune.operators import linkage, songs
 from aerotune.plans.common import inputs_id, out_dir, state_dir_for
@@ -159,9 +159,8 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-10 word embeddings of artist, title and release tokens, averaged per row."""
     ft = _feature_table(spark, data_dir)
-    tok = ft.select("artist", "title", "release",
-                    *[space_tokens(c).alias(f"{c}_tokens") for c in ("artist", "title", "release")])
-    out = tok
+    out = ft.select("artist", "title", "release", *[
+        F.expr(hashed_tokens_sql(c, feat.TOKEN_BUCKETS)).alias(f"{c}_tokens") for c in ("artist", "title", "release")])
     for c in ("artist", "title", "release"):
         src = out.withColumn(f"{c}_tokens", F.coalesce(f"{c}_tokens", F.array().cast("array<string>")))
         model = Word2Vec(vectorSize=feat.EMBEDDING_SIZE, minCount=0, seed=feat.SPLIT_SEED,

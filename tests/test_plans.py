@@ -44,7 +44,7 @@ def frames(spark, d):
         "match_any": linkage.match_any(req, feats),
         "tiers": linkage.match_tiers(req, feats),
         "itineraries": routes.connect_legs(legs),
-        "summary": routes.hub_summary(rreq, routes.connect_legs(legs)),
+        "summary": routes.hub_summary(rreq, legs),
         "ari": clustering.adjusted_rand(labels, labels, ["task"], ["track_id"]),
         "cramers": clustering.cramers_v(
             labels.groupBy("track_id").pivot("task", list(songs.TASKS)).agg(F.first("cluster_id")),
