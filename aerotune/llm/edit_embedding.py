@@ -19,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotune.llm.sizes import broadcast_if_small
-from aerotune.llm.words import group_texts, mix, prepare_batches, ranges
+from aerotune.llm.words import GROUP_CHARS, group_texts, mix, prepare_batches, ranges
 from aerotune.session import ensure_checkpoint_dir
 
 SAMPLES = 128
@@ -145,12 +146,36 @@ def _batch(rows: dict, schema: pa.Schema) -> pa.RecordBatch:
                                       schema=schema)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the last column's texts one by one."""
+    squeeze = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        packed = pa.array([squeeze(text.as_buffer()) for text in batch.column(batch.num_columns - 1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], names=batch.schema.names)
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of packed rows, so many at a time that the texts take a bounded room."""
+    expand = zstandard.ZstdDecompressor().decompress
+    ids, texts, held = [], [], 0
+    for key, packed in zip(batch.column(0), batch.column(batch.num_columns - 1)):
+        text = expand(packed.as_buffer()).decode()
+        if texts and held + len(text) > GROUP_CHARS:
+            yield ids, texts
+            ids, texts, held = [], [], 0
+        ids.append(key.as_py())
+        texts.append(text)
+        held += len(text)
+    if texts:
+        yield ids, texts
+
+
 def edit_likeness(documents: DataFrame) -> DataFrame:
     """How alike each text is to an edited version of itself and to the next document.
 
     The next document is the one that follows by ``doc_id`` (null first, equal
-    ids by text); the first follows the last. A null text is empty. Texts are
-    shuffled once, into ranges of ids. A range's last document waits for the
+    ids by a hash of their texts); the first follows the last. A null text is empty.
+    Texts are shuffled once, compressed, into ranges of ids. A range's last document waits for the
     first text of the next range; these few rows are finished afterwards.
     """
     spark = documents.sparkSession
@@ -167,8 +192,8 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
         schema = arrow
         for batch in batches:
             schema = arrow.set(0, pa.field("doc_id", batch.schema.field("doc_id").type))
-            for docs, texts in group_texts(batch):
-                ids, marks = docs.column(0).to_pylist(), fingerprints(texts)
+            for ids, texts in _unpack(batch):
+                marks = fingerprints(texts)
                 if waiting is None:
                     yield _batch({"doc_id": ids[:1], "part": [part], "place": ["first"], "text": texts[:1]}, schema)
                 else:
@@ -187,7 +212,9 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
                 yield _batch(rows, arrow.set(0, batch.schema.field("doc_id")))
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = (documents.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
+    packed = documents.select("doc_id", F.xxhash64("text").alias("tie"), "text").mapInArrow(
+        _pack, f"doc_id {kind.simpleString()}, tie long, text binary")
+    found = (packed.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "tie")
              .mapInArrow(run, result).checkpoint())
     # One first and one last row per range: a window over the number of ranges.
     firsts = found.filter("place = 'first'").select(F.col("part").alias("_part"), F.col("text").alias("after"))

@@ -89,6 +89,16 @@ def test_report(spark):
     assert ee.fingerprint_report(odd).count() == 3
 
 
+def test_packed_texts_come_back_in_bounded_groups(monkeypatch):
+    monkeypatch.setattr(ee, "GROUP_CHARS", 1000)
+    texts = ["", "é\U0001f600\x00", "x" * 5000, *["word " * 60] * 9]
+    batch = ee.pa.RecordBatch.from_pydict({"doc_id": [None, *range(1, len(texts))], "text": texts})
+    groups = [g for packed in ee._pack([batch]) for g in ee._unpack(packed)]
+    assert [t for _, group in groups for t in group] == texts
+    assert [i for ids, _ in groups for i in ids] == [None, *range(1, len(texts))]
+    assert all(len(group) == 1 or sum(map(len, group)) <= 1000 for _, group in groups)
+
+
 def test_copies_with_a_rewritten_start_share_a_band():
     rng = random.Random(5)
     texts = [_text(rng, rng.randint(1000, 4000)) for _ in range(300)]
