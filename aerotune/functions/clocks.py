@@ -15,12 +15,6 @@ def clock_minutes(hhmm: Column | str) -> Column:
     return (F.floor(c / 100) * 60 + F.pmod(c, F.lit(100))).cast("int")
 
 
-def clock_from_minutes(minutes: Column) -> Column:
-    """HHMM integer (no zero padding) of a minute of the day, ``0 .. 2359``."""
-    m = F.pmod(minutes, F.lit(1440))
-    return (F.floor(m / 60) * 100 + F.pmod(m, F.lit(60))).cast("int")
-
-
 def day_start(year: Column, month: Column, day: Column) -> Column:
     """Midnight of a calendar date as ``timestamp_ntz``; null when the date does not exist."""
     return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
@@ -34,8 +28,3 @@ def plus_minutes(ts: Column, minutes: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``."""
     return F.timestamp_diff("MINUTE", start, end).cast("int")
-
-
-def clock_of(ts: Column) -> Column:
-    """HHMM integer of a timestamp's time of day."""
-    return (F.hour(ts) * 100 + F.minute(ts)).cast("int")
