@@ -5,17 +5,18 @@ shingles is at least 0.8. The join works on distinct sets of shingles, so exact
 copies are one row however many there are:
 
 1. Every text gets a MinHash signature. Bands of the signature put sets that
-   may be similar into the same bucket, and buckets that share sets are joined
-   into candidate groups.
-2. Within a group, signatures are compared a few values at a time. After each
+   may be similar into the same bucket. Buckets that share sets are joined into
+   a group and compared together while that fits into one task. Loosely similar
+   texts can chain into groups of any size; there every bucket is compared by
+   itself, and a pair counts in the first bucket that it shares.
+2. Within a group or bucket, signatures are compared a few values at a time. After each
    step a pair is dropped when the posterior probability that its similarity
    reaches the threshold, given the matches so far and a flat prior, is below
    a small tolerance.
 3. The pairs that remain are verified on their whole sets of shingles.
 
-Pairs never leave a task: a group returns one row per set, with its number of
-links and a set it is connected to. A group too large for one task is cut into
-blocks, and every pair of blocks is a task of its own.
+Pairs never leave a task: it returns one row per set, with its number of links
+and a set it is connected to. A bucket too large for one task is cut into blocks, and every pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ TOLERANCE = 1e-6
 VALUES, ROWS = 125, 5  # MinHash values, and how many of them make a band
 STEP = 25  # values compared between two looks at the posterior
 BLOCK_SHINGLES = 600_000
+LEAST_SHINGLES = 100  # what a smaller set counts as, so that a block's number of sets is bounded too
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -143,11 +145,14 @@ def _sets(batches):
                                              names=[*rest.schema.names, "shingles"]).filter(keep)
 
 
-def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Which sets of ``left`` are similar to which of ``right``: a matrix of booleans."""
+def linked(left: list[np.ndarray], right: list[np.ndarray], asked: np.ndarray | None = None) -> np.ndarray:
+    """Which sets of ``left`` are similar to which of ``right``: a matrix of booleans.
+
+    Only pairs that are true in the matrix ``asked`` are compared, if it is given.
+    """
     a, b = signatures(left), signatures(right)
     fewest = fewest_matches()
-    alive = np.ones((len(a), len(b)), bool)
+    alive = np.ones((len(a), len(b)), bool) if asked is None else asked.copy()
     matches = np.zeros((len(a), len(b)), np.int16)
     for n in range(STEP, VALUES + 1, STEP):
         for i in np.flatnonzero(alive.any(1)):
@@ -185,14 +190,20 @@ def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Links inside one block, or between two blocks, of a candidate group."""
+    """Links inside one block, or between two blocks, of a group or bucket."""
     keys = np.array(table["key"].to_pylist(), object)
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     copies = table["copies"].to_numpy()
     low, high = table["low"][0].as_py(), table["high"][0].as_py()
     block = table["block"].to_numpy()
     a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    near = linked([sets[i] for i in a], [sets[i] for i in b])
+    asked = np.ones((len(a), len(b)), bool)
+    place = table["place"][0].as_py()
+    if place:  # pairs that share an earlier bucket are compared there
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
+        for earlier in bands[:, :place].T:
+            asked &= earlier[a][:, None] != earlier[b][None, :]
+    near = linked([sets[i] for i in a], [sets[i] for i in b], asked)
     links = np.zeros(len(keys), np.int64)
     head = np.arange(len(keys))
     if low == high:
@@ -216,35 +227,67 @@ def _compare(table: pa.Table) -> pa.Table:
                      "head": pa.array(keys[head].tolist(), pa.binary())})
 
 
+def _comparisons(sets: DataFrame) -> DataFrame:
+    """Rows ``(key, unit, place, blocks)``: which sets are compared with which others, and in how many blocks.
+
+    A unit is a whole group of buckets that share sets if it fits into one block
+    (``place`` 0), else one bucket of the band number ``place``. Of buckets with
+    the same members the first stands for all.
+    """
+    weight = F.greatest("size", F.lit(LEAST_SHINGLES))
+    blocks = F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    banded = sets.filter("size > 0").select("key", weight.alias("weight"), F.posexplode("bands").alias("place", "band"))
+    buckets = banded.groupBy("band").agg(
+        F.min("key").alias("head"), F.max("key").alias("last"), F.first("place").alias("place"), blocks,
+        F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("digest"),
+    ).filter(F.col("head") != F.col("last")).checkpoint()
+    edges = banded.join(buckets.select("band", "head"), "band").select(
+        F.col("key").alias("a"), F.col("head").alias("b")).distinct()
+    groups = connected_components(edges).withColumnsRenamed({"node": "key", "component": "unit"})
+    members = groups.join(sets.select("key", weight.alias("weight")), "key").checkpoint()
+    sized = members.groupBy("unit").agg(blocks).checkpoint()
+    small = members.join(sized.filter("blocks = 1"), "unit").select("key", "unit", F.lit(0).alias("place"), "blocks")
+    # The head of every bucket lies in its group, so buckets are picked before their members.
+    large = members.join(sized.filter("blocks > 1").select("unit"), "unit").select(F.col("key").alias("head"))
+    picked = (buckets.join(large, "head").groupBy("members", "digest", "head", "last")
+              .agg(F.min(F.struct("place", "band", "blocks")).alias("b")).select("b.*"))
+    return small.unionByName(banded.select("key", "band").join(picked, "band").select(
+        "key", F.unhex(F.hex("band")).alias("unit"), "place", "blocks"))
+
+
 def _classified(documents: DataFrame) -> DataFrame:
     """Rows ``(doc_id, text_hash, component, class_id, links)``; see :func:`similarity_join`."""
     ensure_checkpoint_dir(documents.sparkSession)
     prepare_batches(documents.sparkSession)
-    documents = documents.select("doc_id", "text")
-    profiles = documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        tidy(_profile), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, key binary, "
-                  "size long, bands array<long>").checkpoint()
-    sets = profiles.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
-                                       F.first("size").alias("size"), F.first("bands").alias("bands"))
-    banded = sets.filter("size > 0 AND first_id IS NOT NULL").select("key", F.explode("bands").alias("band"))
-    heads = (banded.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("last"))
-             .filter(F.col("head") != F.col("last")).select("band", "head"))
-    edges = banded.join(heads, "band").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()
-    groups = connected_components(edges).withColumnsRenamed({"node": "key", "component": "group"})
-
-    # Candidate sets with one text each, in blocks of bounded size.
-    members = groups.join(sets.drop("bands"), "key").checkpoint()
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "group").select(
-        "key", "group", "copies", "first_id", "blocks",
-        F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"))
-    narrow = broadcast_if_small(placed.withColumnRenamed("first_id", "doc_id"), 100_000)
-    kept = documents.join(narrow, "doc_id").drop("doc_id").mapInArrow(
-        tidy(_sets), "key binary, group binary, copies long, blocks long, block int, shingles binary")
-    pairs = kept.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))).select(
-        "key", "group", "copies", "block", "shingles",
+    documents = documents.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    profiles = documents.mapInArrow(
+        tidy(_profile), f"doc_id {kind}, text_hash long, key binary, size long, bands array<long>").checkpoint()
+    # Every set is read from one row: that with the smallest id, or one without an id if there is no other.
+    source = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash"))
+    sets = profiles.groupBy("key").agg(
+        source.alias("source"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
+        F.first("bands").alias("bands")).select(
+        "key", "copies", "size", "bands", F.col("source.doc_id").alias("first_id"),
+        F.col("source.text_hash").alias("first_hash"))
+
+    units = _comparisons(sets).groupBy("key").agg(
+        F.collect_list(F.struct("unit", "place", "blocks")).alias("units"), F.max("place").alias("places"))
+    placed = units.join(sets, "key").select(
+        "key", "copies", "first_id", "first_hash", "units",
+        F.slice("bands", F.lit(1), F.col("places")).alias("bands")).checkpoint()
+    narrow = broadcast_if_small(placed, 100_000)
+    kept = documents.join(narrow, documents["doc_id"].eqNullSafe(narrow["first_id"])
+                          & (documents["text_hash"] == narrow["first_hash"])).select(
+        "text", "key", "copies", "units", "bands").mapInArrow(
+        tidy(_sets), "key binary, copies long, units array<struct<unit:binary,place:int,blocks:int>>, "
+                     "bands array<long>, shingles binary")
+    pairs = kept.select("key", "copies", "bands", "shingles", F.inline("units")).withColumn(
+        "block", F.pmod(F.xxhash64("key"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", "unit", "place", "copies", "block", "shingles", F.slice("bands", F.lit(1), F.col("place")).alias("bands"),
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    found = (pairs.dropDuplicates(["key", "low", "high"]).groupBy("group", "low", "high")
+    found = (pairs.dropDuplicates(["key", "unit", "low", "high"]).groupBy("unit", "low", "high")
              .applyInArrow(_compare, "key binary, links long, head binary").checkpoint())
     links = found.groupBy("key").agg(F.sum("links").alias("others"))
     classes = connected_components(found.select(F.col("key").alias("a"), F.col("head").alias("b")))
@@ -264,8 +307,8 @@ def similarity_join(documents: DataFrame) -> DataFrame:
     ``links`` counts the other documents with a similarity of at least 0.8,
     exact copies included. Documents connected by links share a class, named by
     its smallest ``doc_id``. Null and empty texts have no shingles and are copies
-    of each other. There is one row per input row. Texts that occur only in rows
-    without an id are compared for exact copies only, and their class has no name.
+    of each other. There is one row per input row. Rows without an id are compared
+    like all others; a class of such rows only has no name.
     """
     return _classified(documents).select("doc_id", "class_id", "links")
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerotune.llm import near_duplicates as nd
@@ -72,6 +73,28 @@ def test_an_id_with_two_texts_keeps_both(spark):
     assert sorted(map(str, nd.keep_one(docs).collect())) == sorted(map(str, docs.collect()[1:]))
 
 
+def test_texts_without_an_id_are_compared_too(spark):
+    words = [str(i) for i in range(80)]
+    docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join(words[:79] + ["new"])),
+                                  (None, "other words than those")], "doc_id long, text string")
+    assert sorted(r["links"] for r in nd.similarity_join(docs).collect()) == [0, 1, 1]
+    assert nd.keep_one(docs).count() == 2
+
+
+def test_a_chain_of_loosely_similar_texts_is_not_compared_with_itself(spark, monkeypatch):
+    """Made-up texts, each three quarters like the next: only those that share a bucket meet."""
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 2000)
+    texts = [" ".join(str(i) for i in range(14 * k, 14 * k + 104)) for k in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts, "text_hash": list(range(300))})
+    sets = spark.createDataFrame([tuple(r.values()) for b in nd._profile([batch]) for r in b.to_pylist()],
+                                 "first_id long, first_hash long, key binary, size long, bands array<long>")
+    units = [r["count"] for r in nd._comparisons(sets).groupBy("unit").count().collect()]
+    assert max(units) <= 20
+    assert sum(n * (n - 1) // 2 for n in units) < 300 * 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert nd.similarity_join(docs).filter("links > 0").count() == 0
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(1)
     left, right = [], []
