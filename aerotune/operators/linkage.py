@@ -7,14 +7,19 @@ its prefixes of length 1 to ``L``. An equi-join on that key (plus any exact
 key, such as the artist) finds every candidate exactly once, and the full
 ``startswith`` test runs as a residual. Catalog rows grow at most ``L``-fold,
 and AQE splits the hot keys that short prefixes create.
+
+Where another column has to be equal too, no catalog row is copied
+(:func:`begun_by`): in sorted order, everything that starts with a value follows
+it without a gap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotune.functions.text import confidence_code, is_missing_text, normalize_key
+from aerotune.operators.ordering import with_buckets
 
 PREFIX_LENGTH = 8
 
@@ -32,23 +37,55 @@ def catalog_keys(value: Column, length: int = PREFIX_LENGTH, shortest: int = 1)
 
 
 def prefix_join(probe: DataFrame, probe_col: str, catalog: DataFrame, catalog_col: str,
-                exact: list[tuple[str, str]] | None = None,
                 length: int = PREFIX_LENGTH, shortest: int = 1) -> DataFrame:
     """Pairs where ``catalog[catalog_col]`` starts with ``probe[probe_col]``.
 
-    ``exact`` lists further (probe column, catalog column) pairs that must be
-    equal. Null or empty probe values match nothing. If every probe value has
+    Null or empty probe values match nothing. If every probe value has
     ``shortest`` characters or more, saying so spares copies of catalog rows.
     Column names of the two sides must not collide.
     """
-    exact = exact or []
     p = probe.filter(F.col(probe_col).isNotNull() & (F.col(probe_col) != "")) \
         .withColumn("_pk", probe_key(F.col(probe_col), length))
     c = catalog.withColumn("_pk", F.explode(catalog_keys(F.col(catalog_col), length, shortest)))
-    cond = (p["_pk"] == c["_pk"]) & c[catalog_col].startswith(p[probe_col])
-    for a, b in exact:
-        cond = cond & (p[a] == c[b])
-    return p.join(c, cond).drop(p["_pk"]).drop(c["_pk"])
+    return p.join(c, (p["_pk"] == c["_pk"]) & c[catalog_col].startswith(p[probe_col])).drop(p["_pk"]).drop(c["_pk"])
+
+
+def begun_by(rows: DataFrame, asked: DataFrame, group: str, value: str, rows_per_bucket: int = 250_000) -> DataFrame:
+    """``rows`` with a column ``begins``: one row for each value of ``asked`` that their own value starts with.
+
+    Both tables have the columns ``group``, which must be equal, and ``value``.
+    Repeats in ``asked`` count once; nulls and empty values in it match nothing.
+
+    Both are put in one order. The asked values that a row starts with are the
+    last one before it or beginnings of that one, so each asked value carries
+    the list of its own beginnings and every row looks at one list. A list from
+    an earlier range of rows comes from a table with one row per range.
+    """
+    asked = asked.filter(F.col(group).isNotNull() & (F.col(value) != "")).select(group, value).distinct()
+    starts = asked.select(group, value, F.explode(F.sequence(F.lit(1), F.length(value))).alias("_n")).select(
+        group, value, F.xxhash64(F.substring(value, 1, F.col("_n"))).alias("_key"))
+    lists = (starts.join(asked.select(group, F.col(value).alias("_start"), F.xxhash64(value).alias("_key")),
+                         [group, "_key"])
+             .filter(F.col(value).startswith(F.col("_start")))
+             .groupBy(group, value).agg(F.collect_set("_start").alias("_starts")))
+    both = rows.withColumn("_row", F.lit(1)).unionByName(
+        lists.withColumn("_row", F.lit(0)), allowMissingColumns=True).withColumn("_spread", F.xxhash64(*rows.columns))
+    listed = F.when(F.col("_row") == 0, F.struct(F.col(group).alias("group"), F.col("_starts").alias("starts")))
+    count = both.count()
+    both = with_buckets(both, [group, value, "_row"], "_spread", rows_per_bucket, count)
+    before = F.lit(None)
+    if count > rows_per_bucket:
+        earlier = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        last = F.max_by(listed, F.when(F.col("_row") == 0, F.struct(group, value))).alias("_last")
+        both = both.join(F.broadcast(both.groupBy("_bucket").agg(last).select(
+            "_bucket", F.last("_last", True).over(earlier).alias("_before"))), "_bucket")
+        before = F.col("_before")
+    so_far = (Window.partitionBy("_bucket").orderBy(group, value, "_row")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.withColumn("_near", F.coalesce(F.last(listed, True).over(so_far), before))
+            .filter((F.col("_row") == 1) & (F.col("_near.group") == F.col(group)))
+            .select(*rows.columns, F.explode("_near.starts").alias("begins"))
+            .filter(F.col(value).startswith(F.col("begins"))))
 
 
 def clean_downloads(downloads: DataFrame) -> DataFrame:
@@ -68,18 +105,13 @@ LINK_COLUMNS = ["price", "downloads", "confidence", "confidence_id", "release",
                 "artist_familiarity", "artist_hotness"]
 
 
-def link_downloads(downloads: DataFrame, catalog: DataFrame,
-                   length: int = PREFIX_LENGTH) -> DataFrame:
+def link_downloads(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct (download, song) rows: equal artist, catalog title starts with the download title."""
-    d = downloads.select(F.col("artist").alias("d_artist"), F.col("title").alias("d_title"),
-                         "price", "downloads", "confidence", "confidence_id")
-    c = catalog.select(F.col("artist").alias("c_artist"), F.col("title").alias("c_title"),
-                       "release", "artist_familiarity", "artist_hotness")
-    pairs = prefix_join(d, "d_title", c, "c_title", exact=[("d_artist", "c_artist")], length=length)
-    return (pairs.select("price", "downloads", "confidence", "confidence_id", "release",
-                         F.col("c_title").alias("title"), F.col("c_artist").alias("artist"),
-                         "artist_familiarity", "artist_hotness")
-            .distinct())
+    songs = begun_by(catalog.select("artist", "title", "release", "artist_familiarity", "artist_hotness"),
+                     downloads, "artist", "title")
+    records = downloads.select("artist", F.col("title").alias("begins"), "price", "downloads", "confidence",
+                               "confidence_id")
+    return songs.join(records, ["artist", "begins"]).select(LINK_COLUMNS).distinct()
 
 
 def parse_song_requests(requests: DataFrame, line_col: str = "line") -> DataFrame:

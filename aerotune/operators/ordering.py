@@ -19,13 +19,15 @@ from aerotune.session import ensure_checkpoint_dir
 
 
 def with_buckets(df: DataFrame, group: list[str], key: str,
-                 rows_per_bucket: int = 1_000_000) -> DataFrame:
+                 rows_per_bucket: int = 1_000_000, rows: int | None = None) -> DataFrame:
     """Adds ``_bucket``: a range of ``key`` within each group (equal keys share one).
 
+    ``rows`` is the number of rows, where it is known; else they are counted.
+
     The partition that a row was sent to is its bucket. Boundaries come from a
     sample, so rows are stored once with their bucket rather than sent again.
     """
-    buckets = max(1, math.ceil(df.count() / rows_per_bucket))
+    buckets = max(1, math.ceil((df.count() if rows is None else rows) / rows_per_bucket))
     if buckets == 1:
         return df.withColumn("_bucket", F.lit(0))
     ensure_checkpoint_dir(df.sparkSession)

@@ -363,9 +363,9 @@ def unlinked_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each distinct name is looked up once, however many records repeat it.
     asked = keyed.filter("_artist IS NOT NULL AND _title IS NOT NULL").select("_artist", "_title").distinct()
     named = catalog.select(F.col("artist").alias("_artist"), F.lit(True).alias("_known")).distinct()
-    starts = linkage.prefix_join(asked, "_title", catalog.select(
-        F.col("artist").alias("c_artist"), F.col("title").alias("c_title")), "c_title",
-        exact=[("_artist", "c_artist")]).select("_artist", "_title", F.lit(True).alias("_starts")).distinct()
+    names = {"_artist": "artist", "_title": "title"}
+    starts = linkage.begun_by(catalog, asked.withColumnsRenamed(names), "artist", "title").select(
+        F.col("artist").alias("_artist"), F.col("begins").alias("_title"), F.lit(True).alias("_starts")).distinct()
     known = asked.join(named, "_artist", "left").join(starts, ["_artist", "_title"], "left")
     reason = (F.when(F.col("_artist").isNull() | F.col("_title").isNull(), F.lit("key"))
               .when(F.col("_known").isNull(), F.lit("artist"))

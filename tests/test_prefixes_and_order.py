@@ -44,6 +44,25 @@ def test_best_match_equals_looking_at_every_row(spark):
     rows_equal([tuple(r) for r in linkage.match_tiers(requests, features).collect()], want)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [1_000, 40])
+def test_begun_values_equal_comparing_all_pairs(spark, rows_per_bucket):
+    rng = random.Random(3)
+
+    def text(size):
+        return "".join(rng.choice("abé ") for _ in range(size))
+    rows = [(i, rng.choice(["x", "x", "y", None]), rng.choice([text(rng.randint(0, 9)), None])) for i in range(250)]
+    rows += [(250 + i, "x", "ab" * 5) for i in range(60)]  # one value over several ranges
+    asked = [(rng.choice(["x", "y", "z", None]), rng.choice([text(rng.randint(0, 4)), None])) for _ in range(90)]
+    asked += [("x", "ab"), ("x", "abab"), ("x", "abab")]
+    got = linkage.begun_by(spark.createDataFrame(rows, "id int, artist string, title string"),
+                           spark.createDataFrame(asked, "artist string, title string"),
+                           "artist", "title", rows_per_bucket)
+    want = {(*r, t) for r in rows for a, t in asked
+            if a is not None and t and r[1] == a and r[2] is not None and r[2].startswith(t)}
+    found = [tuple(r) for r in got.collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
 def test_hub_summary_equals_counting_itineraries(spark):
     rng = random.Random(9)
     day = dt.datetime(2012, 3, 4)
