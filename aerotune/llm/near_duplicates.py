@@ -269,7 +269,7 @@ def _classified(documents: DataFrame) -> DataFrame:
         source.alias("source"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
         F.first("bands").alias("bands")).select(
         "key", "copies", "size", "bands", F.col("source.doc_id").alias("first_id"),
-        F.col("source.text_hash").alias("first_hash"))
+        F.col("source.text_hash").alias("first_hash")).checkpoint()
 
     units = _comparisons(sets).groupBy("key").agg(
         F.collect_list(F.struct("unit", "place", "blocks")).alias("units"), F.max("place").alias("places"))
