@@ -126,6 +126,11 @@ def map_arrays(saved: dict) -> dict[str, np.ndarray]:
 # Counting
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """``counts`` in 32 bits if all of them fit, else in 64."""
+    return counts.astype("<u4" if not len(counts) or counts.max() < 1 << 32 else "<i8")
+
+
 def _four(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
@@ -209,9 +214,9 @@ def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
             key = _sequence(runs)
             single, rest = np.sort(key[c == 1]), np.argsort(key[c > 1])
             saved = save_arrays(folder, {
-                "heads": heads, "total": total, "one": one.astype("<u4"), "two": two.astype("<u4"),
-                "more": more.astype("<u4"), "single": single, "repeated": key[c > 1][rest],
-                "count": c[c > 1][rest].astype("<u4")})
+                "heads": heads, "total": total, "one": compact(one), "two": compact(two),
+                "more": compact(more), "single": single, "repeated": key[c > 1][rest],
+                "count": compact(c[c > 1][rest])})
             note = {"shard": -1 - shard, "note": json.dumps(saved | {"runs": shard, "order": size, "seen": _four(c)})}
             lower = summed(runs[1:], np.where(runs[1] == _START, c, 1), times)
             return pa.Table.from_pylist([note, *by_shard(*lower)], schema=_ARROW)
@@ -222,7 +227,7 @@ def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
         if shard < 0:
             return table.select(["note"])
         word, before, times = joined(table, 1)
-        saved = save_arrays(folder, {"word": word[0], "before": before.astype("<u4"), "times": times})
+        saved = save_arrays(folder, {"word": word[0], "before": compact(before), "times": times})
         return pa.table({"note": [json.dumps(saved | {
             "words": shard, "seen": _four(before), "size": len(before), "tokens": int(times.sum()),
             "preceding": int(before.sum())})]})

@@ -87,3 +87,10 @@ def test_nothing_to_learn_from(spark, tmp_path):
     model = nm.fit(docs.limit(0), str(tmp_path / "m"))
     assert {r["score"] for r in nm.score(docs, model).collect()} == {0.0}
     assert nm.held_out_scores(docs.limit(0), str(tmp_path / "n")).count() == 0
+
+
+def test_counts_beyond_32_bits_are_kept(tmp_path):
+    for counts in ([], [1, 7], [3, (1 << 32) - 1], [5, 1 << 32, 1 << 40]):
+        counts = np.array(counts, np.int64)
+        saved = nm.save_arrays(tmp_path.as_uri(), {"odd": np.ones(1, "<u4"), "count": nm.compact(counts)})
+        assert (nm.map_arrays(saved)["count"] == counts).all()
