@@ -44,6 +44,19 @@ def test_best_match_equals_looking_at_every_row(spark):
     rows_equal([tuple(r) for r in linkage.match_tiers(requests, features).collect()], want)
 
 
+def test_best_match_looks_at_each_name_once(spark):
+    """Rows that share artist and title are one candidate, however many there are."""
+    features = spark.range(5000).selectExpr(
+        "'ab' AS artist", "'cd' AS title", "'r' AS release", "1.0D AS price", "1 AS confidence_id",
+        "0.5D AS artist_familiarity_imputed", "0.5D AS artist_hotness_imputed", "int(id) AS downloads")
+    requests = spark.createDataFrame([(1, "a", "c")], "request_id int, artist string, title string")
+    tiers = linkage.match_tiers(requests, features)
+    plan = tiers._jdf.queryExecution().optimizedPlan().toString()
+    deepest = plan[plan.rindex("Generate"):]  # what the copies by prefix are made from
+    assert "Aggregate" in deepest
+    assert tiers.select("downloads", "match_tier").collect() == [(0, 1)]
+
+
 @pytest.mark.parametrize("rows_per_bucket", [1_000, 40])
 def test_begun_values_equal_comparing_all_pairs(spark, rows_per_bucket):
     rng = random.Random(3)
