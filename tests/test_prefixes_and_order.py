@@ -57,6 +57,24 @@ def test_best_match_looks_at_each_name_once(spark):
     assert tiers.select("downloads", "match_tier").collect() == [(0, 1)]
 
 
+def test_links_are_distinct_without_a_shuffle_of_links(spark):
+    """Titles that begin each other, repeated and null records, and songs dealt over slices."""
+    rng = random.Random(4)
+    records = [(rng.choice("xy"), "ab ab abba"[:rng.randint(1, 10)], rng.choice([None, 1.0]), rng.choice([None, 1, 2]),
+                rng.choice([None, "good"]), 4) for _ in range(80)]
+    catalog = [(rng.choice("xyz"), "ab ab abba ba"[:rng.randint(1, 13)], rng.choice([None, "r"]),
+                rng.choice([None, 0.5]), 0.25) for _ in range(40)]
+    want = {(*r[2:], c[2], c[1], c[0], *c[3:]) for r in records for c in catalog if r[0] == c[0] and c[1].startswith(r[1])}
+    linked = linkage.link_downloads(
+        spark.createDataFrame(records, "artist string, title string, price double, downloads int, confidence string, "
+                                       "confidence_id int"),
+        spark.createDataFrame(catalog, "artist string, title string, release string, artist_familiarity double, "
+                                       "artist_hotness double"), rows_per_slice=5)
+    rows_equal([tuple(r) for r in linked.collect()], [tuple(w) for w in want])
+    plan = linked._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
 @pytest.mark.parametrize("rows_per_bucket", [1_000, 40])
 def test_begun_values_equal_comparing_all_pairs(spark, rows_per_bucket):
     rng = random.Random(3)
