@@ -57,6 +57,41 @@ def test_best_match_looks_at_each_name_once(spark):
     assert tiers.select("downloads", "match_tier").collect() == [(0, 1)]
 
 
+@pytest.fixture(scope="module")
+def matching(spark):
+    """Rows that differ in nothing that is returned, and requests with missing and empty parts."""
+    rng = random.Random(6)
+
+    def text(size):
+        return "".join(rng.choice("ab") for _ in range(size))
+    rows = [(text(rng.randint(1, 9)), text(rng.randint(1, 9)), None, 1.0, 0, 0.5, 0.5, rng.randint(0, 3), c)
+            for _ in range(60) for c in ("unknown", None)]
+    asked = [(i, rng.choice([None, "", text(rng.randint(1, 5))]), rng.choice([None, "", text(rng.randint(1, 5))]))
+             for i in range(60)]
+    features = spark.createDataFrame(rows, "artist string, title string, release string, price double, "
+                                           "confidence_id int, artist_familiarity_imputed double, "
+                                           "artist_hotness_imputed double, downloads int, confidence string")
+    return asked, rows, spark.createDataFrame(asked, "request_id int, artist string, title string"), features
+
+
+def check_matches(found, asked, rows, both):
+    want = set()
+    for i, a, t in asked:
+        for r in rows:
+            hits = [bool(a) and r[0].startswith(a), bool(t) and r[1].startswith(t)]
+            if all(hits) if both else any(hits):
+                want.add((i, *r[:8]))
+    assert want
+    rows_equal([tuple(r) for r in found.collect()], list(want))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
+def test_matches_of_both_parts_are_distinct_without_a_shuffle_of_matches(matching):
+    asked, rows, requests, features = matching
+    check_matches(linkage.match_all(requests, features), asked, rows, both=True)
+
+
 def test_links_are_distinct_without_a_shuffle_of_links(spark):
     """Titles that begin each other, repeated and null records, and songs dealt over slices."""
     rng = random.Random(4)
