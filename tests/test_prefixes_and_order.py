@@ -92,6 +92,11 @@ def test_matches_of_both_parts_are_distinct_without_a_shuffle_of_matches(matchin
     check_matches(linkage.match_all(requests, features), asked, rows, both=True)
 
 
+def test_matches_of_either_part_are_distinct_without_a_shuffle_of_matches(matching):
+    asked, rows, requests, features = matching
+    check_matches(linkage.match_any(requests, features), asked, rows, both=False)
+
+
 def test_links_are_distinct_without_a_shuffle_of_links(spark):
     """Titles that begin each other, repeated and null records, and songs dealt over slices."""
     rng = random.Random(4)
