@@ -26,12 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerotune.llm.classify import held_out
 from aerotune.llm.words import Column, WordTable, group_texts, hash_words, mix, ranges, segment_sum, split_all
 
 _START, _END = np.uint64(1), np.uint64(2)  # stand before the first word and after the last
 _GROUP = 8_000_000  # characters whose runs of words are counted or looked up together
+_SEEN_TEXTS, _SEEN_CHARS = 3000, 5000  # the words in these beginnings of texts are sent in short form
 
 
 def split_tokens(text: str) -> list[bytes]:
@@ -78,6 +80,48 @@ def _sum_by(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return [keys[starts], *[np.add.reduceat(v[order], starts) if len(keys) else v for v in values]]
 
 
+# ---------------------------------------------------------------------------
+# Short forms of word hashes and counts, for sending
+
+
+def usual_words(documents: DataFrame) -> np.ndarray:
+    """Ascending hashes of at most 65,535 words, the most frequent ones at the beginning of some texts.
+
+    They decide only how short :func:`pack_words` gets, never what it holds.
+    """
+    some = documents.select(F.substring("text", 1, _SEEN_CHARS).alias("text")).limit(_SEEN_TEXTS).collect()
+    tokens = _Tokens()
+    numbers, _ = tokens.read([r["text"] or "" for r in some], 1)
+    often = np.argsort(-np.bincount(numbers[0], minlength=2), kind="stable")[:65_534]
+    return np.unique(np.append(tokens.hashes.values[often], _START))
+
+
+def pack_words(words: np.ndarray, usual: np.ndarray) -> tuple[bytes, bytes]:
+    """Two bytes per word hash, its place in ``usual`` from 1; and the hashes that are not in it, marked 0."""
+    words = words.ravel()
+    at = np.minimum(np.searchsorted(usual, words), len(usual) - 1)
+    known = usual[at] == words
+    return np.where(known, at + 1, 0).astype("<u2").tobytes(), words[~known].astype("<u8").tobytes()
+
+
+def unpack_words(places: bytes, rest: bytes, usual: np.ndarray) -> np.ndarray:
+    """The word hashes that :func:`pack_words` was given."""
+    at = np.frombuffer(places, "<u2").astype(np.int64)
+    words = usual[np.maximum(at - 1, 0)]
+    words[at == 0] = np.frombuffer(rest, "<u8")
+    return words
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpack_counts(packed: bytes, size: int) -> np.ndarray:
+    """``size`` counts from :func:`pack_counts`."""
+    return np.frombuffer(packed, f"<u{len(packed) // size}").astype(np.int64)
+
+
 # ---------------------------------------------------------------------------
 # Files of arrays
 
@@ -161,8 +205,8 @@ class NgramModel:
     even_mass: float
 
 
-_ROWS = "shard int, words binary, counts binary, times binary, note string"
-_ARROW = pa.schema([("shard", pa.int32()), *[(n, pa.binary()) for n in ("words", "counts", "times")],
+_ROWS = "shard int, words binary, rest binary, counts binary, times binary, note string"
+_ARROW = pa.schema([("shard", pa.int32()), *[(n, pa.binary()) for n in ("words", "rest", "counts", "times")],
                     ("note", pa.string())])
 
 
@@ -174,6 +218,7 @@ def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
     """
     spark = documents.sparkSession
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    usual = spark.sparkContext.broadcast(usual_words(documents))
 
     def summed(words: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
         """Distinct columns of ``words`` and the sums of ``values`` for each."""
@@ -185,9 +230,13 @@ def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
         order = np.lexsort([*words[::-1], shard])
         words, counts, times = words[:, order], counts[order], times[order]
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        return [{"shard": to, "words": words[:, cuts[to]:cuts[to + 1]].tobytes(),
-                 "counts": counts[cuts[to]:cuts[to + 1]].tobytes(), "times": times[cuts[to]:cuts[to + 1]].tobytes()}
-                for to in np.flatnonzero(np.diff(cuts)).tolist()]
+        rows = []
+        for to in np.flatnonzero(np.diff(cuts)).tolist():
+            own = slice(cuts[to], cuts[to + 1])
+            places, rest = pack_words(words[:, own], usual.value)
+            rows.append({"shard": to, "words": places, "rest": rest, "counts": pack_counts(counts[own]),
+                         "times": pack_counts(times[own])})
+        return rows
 
     def count(batches):
         for batch in batches:
@@ -199,9 +248,10 @@ def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
                 yield pa.RecordBatch.from_pylist(by_shard(runs, counts, counts), schema=_ARROW)
 
     def joined(table: pa.Table, size: int) -> list[np.ndarray]:
-        words = [np.frombuffer(x.as_buffer(), "<u8").reshape(size, -1) for x in table["words"]]
+        words = [unpack_words(places.as_buffer(), rest.as_buffer(), usual.value).reshape(size, -1)
+                 for places, rest in zip(table["words"], table["rest"])]
         return summed(np.concatenate(words, 1), *[np.concatenate(
-            [np.frombuffer(x.as_buffer(), "<i8") for x in table[n]]) for n in ("counts", "times")])
+            [unpack_counts(x.as_buffer(), w.shape[1]) for x, w in zip(table[n], words)]) for n in ("counts", "times")])
 
     def merge_runs(size: int):
         def merge(table: pa.Table) -> pa.Table:
@@ -213,9 +263,10 @@ def fit(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
                 _sequence(runs[:-1]), c, *[k.astype(np.int64) for k in (c == 1, c == 2, c > 2)])
             key = _sequence(runs)
             single, rest = np.sort(key[c == 1]), np.argsort(key[c > 1])
+            lone, heavy = total == 1, total > 1  # most heads are followed once
             saved = save_arrays(folder, {
-                "heads": heads, "total": total, "one": compact(one), "two": compact(two),
-                "more": compact(more), "single": single, "repeated": key[c > 1][rest],
+                "lone": heads[lone], "heads": heads[heavy], "total": compact(total[heavy]), "one": compact(one[heavy]),
+                "two": compact(two[heavy]), "more": compact(more[heavy]), "single": single, "repeated": key[c > 1][rest],
                 "count": compact(c[c > 1][rest])})
             note = {"shard": -1 - shard, "note": json.dumps(saved | {"runs": shard, "order": size, "seen": _four(c)})}
             lower = summed(runs[1:], np.where(runs[1] == _START, c, 1), times)
@@ -294,6 +345,7 @@ class Scorer:
         head, d = _sequence(runs[:-1, first]), self.model.run_discounts[len(runs)]
         count, total, left = np.zeros(len(key), np.int64), np.ones(len(key), np.int64), np.ones(len(key))
         for table, at in self._by_shard(head, self.runs[len(runs)]):
+            left[at[_find(table["lone"], head[at])[0]]] = d[1]
             known, found = _find(table["heads"], head[at])
             total[at[known]] = table["total"][found]
             left[at[known]] = (d[1] * table["one"][found] + d[2] * table["two"][found]

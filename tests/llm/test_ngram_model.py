@@ -94,3 +94,14 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
         counts = np.array(counts, np.int64)
         saved = nm.save_arrays(tmp_path.as_uri(), {"odd": np.ones(1, "<u4"), "count": nm.compact(counts)})
         assert (nm.map_arrays(saved)["count"] == counts).all()
+
+
+def test_frequent_words_and_small_counts_are_sent_in_few_bytes():
+    usual = np.sort(nm.mix(np.arange(1, 1001, dtype=np.uint64)))
+    words = np.stack([usual[::-1], nm.mix(np.arange(900, 1900, dtype=np.uint64))])
+    places, rest = nm.pack_words(words, usual)
+    assert (len(places), len(rest)) == (2 * 2000, 8 * 899)
+    assert (nm.unpack_words(places, rest, usual).reshape(2, -1) == words).all()
+    for most, size in ((255, 1), (256, 2), (1 << 32, 8)):
+        packed = nm.pack_counts(np.array([1, most]))
+        assert len(packed) == 2 * size and nm.unpack_counts(packed, 2).tolist() == [1, most]
