@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aerotune.operators import linkage, ordering, routes
+from aerotune.operators import features, linkage, ordering, routes
 from tests.conftest import rows_equal
 
 
@@ -115,6 +115,25 @@ def test_links_are_distinct_without_a_shuffle_of_links(spark):
     assert "Aggregate" not in plan[:plan.index("Join")]
 
 
+def test_fill_values_come_from_link_counts(spark):
+    """Medians over all linked rows without building those rows."""
+    rng = random.Random(6)
+    records = spark.createDataFrame(
+        [(rng.choice("xy"), "ab abba"[:rng.randint(1, 7)], rng.choice([None, 1.0]), rng.randint(1, 9), "good", 4)
+         for _ in range(60)],
+        "artist string, title string, price double, downloads int, confidence string, confidence_id int")
+    catalog = spark.createDataFrame(
+        [(rng.choice("xyz"), "ab abba ba"[:rng.randint(1, 10)], None, rng.choice([None, rng.random()]), None)
+         for _ in range(50)],
+        "artist string, title string, release string, artist_familiarity double, artist_hotness double")
+    found = sorted(r[0] for r in linkage.link_downloads(records, catalog).select("artist_familiarity").collect() if r[0])
+    sides = linkage.link_sides(records, catalog)
+    medians = features.lower_medians(linkage.weighted_songs(*sides), ["artist_familiarity", "artist_hotness"],
+                                     times="links")
+    assert {tuple(r) for r in medians.collect()} == {
+        ("artist_familiarity", len(found), found[(len(found) - 1) // 2]), ("artist_hotness", 0, None)}
+
+
 @pytest.mark.parametrize("rows_per_bucket", [1_000, 40])
 def test_begun_values_equal_comparing_all_pairs(spark, rows_per_bucket):
     rng = random.Random(3)
