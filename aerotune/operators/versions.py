@@ -7,7 +7,7 @@ corrected arrival data, so the latest delivery of a flight wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FLIGHT_IDENTITY = ["year", "month", "day", "airline_id", "flight_num", "origin_airport_id",
@@ -28,6 +28,12 @@ def latest_versions(df: DataFrame, identity: list[str] = FLIGHT_IDENTITY,
             .select(*df.columns))
 
 
+def _digest(columns: list[str], name: str) -> list[Column]:
+    """Two 64-bit hashes of ``columns``, ``name`` 1 and 2, that tell apart which of them are null."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(k), nulls, *columns).alias(f"{name}{k}") for k in (1, 2)]
+
+
 def duplicate_audit(df: DataFrame, identity: list[str] = FLIGHT_IDENTITY,
                     file_col: str = "source_file", time_col: str = "loaded_at") -> DataFrame:
     """Per source file: rows, distinct rows, repeated rows, and distinct rows superseded.
@@ -35,9 +41,11 @@ def duplicate_audit(df: DataFrame, identity: list[str] = FLIGHT_IDENTITY,
     A distinct row is superseded when some row of the same flight was loaded
     later. The records are read once: repeated rows collapse before the
     shuffle, and a window over what is left finds each flight's latest load.
+    Digests stand for flights and whole rows, which are much wider.
     """
-    latest = F.max(time_col).over(Window.partitionBy(*identity))
-    marked = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select(
+    short = df.select(file_col, time_col, *_digest(identity, "_flight"), *_digest(df.columns, "_row"))
+    latest = F.max(time_col).over(Window.partitionBy("_flight1", "_flight2"))
+    marked = short.groupBy(*short.columns).agg(F.count(F.lit(1)).alias("_copies")).select(
         file_col, "_copies", (latest > F.col(time_col)).cast("int").alias("_superseded"))
     return (marked.groupBy(file_col)
             .agg(F.sum("_copies").alias("rows"),

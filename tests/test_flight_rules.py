@@ -203,3 +203,14 @@ def test_untouched_months_keep_their_files(spark, sf001, tmp_path):
     assert {m for m in before if after[m] != before[m]} == {"2010-3"}
     rows = spark.read.schema(flights.schema).parquet(*after.values())
     assert rows.count() == flights.select(*versions.FLIGHT_IDENTITY).distinct().count()
+
+
+def test_audit_tells_rows_apart_by_which_values_are_null(spark):
+    """Only short digests of the rows are shuffled; equal values in other columns are other rows."""
+    flight = BASE | {"source_file": "a.csv", "loaded_at": None}
+    rows = [flight | {"dep_time": 930, "arr_time": None}, flight | {"dep_time": None, "arr_time": 930}]
+    names = [c.split()[0] for c in COLUMNS.split(", ")]
+    audit = versions.duplicate_audit(spark.createDataFrame([[r.get(n) for n in names] for r in rows + rows[:1]], COLUMNS))
+    assert [tuple(r) for r in audit.collect()] == [("a.csv", 3, 2, 1, 0)]
+    grouped = [line for line in audit._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in line]
+    assert grouped and not any("dest_city" in line for line in grouped)
