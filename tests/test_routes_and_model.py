@@ -154,3 +154,11 @@ def test_one_saved_model_serves_all_scoring(spark, sf001, monkeypatch):
     assert abs(sum(r.importance for r in shares) - 1) < 1e-6 or not any(r.importance for r in shares)
     store = VersionedTable(spark, state_dir_for(spark, "download_model", sf001))
     assert f"{store.latest_paths()[inputs_id(spark, sf001, downloads.MODEL_INPUTS)]}/model" == path
+
+
+def test_itineraries_take_leg_counts_along(spark):
+    legs = _legs(spark, [60, 90]).withColumn("flights", F.col("leg") + 1).withColumn("bad", F.lit(1))
+    trips = routes.with_delay_risk(routes.connect_legs(legs, keep=("flights", "bad")))
+    assert {(r.leg1_flights, r.leg2_flights, r.delay_risk) for r in trips.collect()} == {(2, 3, 0.4)}
+    plan = trips._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # itineraries are not joined to their legs again
