@@ -162,3 +162,12 @@ def test_itineraries_take_leg_counts_along(spark):
     assert {(r.leg1_flights, r.leg2_flights, r.delay_risk) for r in trips.collect()} == {(2, 3, 0.4)}
     plan = trips._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1  # itineraries are not joined to their legs again
+
+
+def test_itinerary_lines_are_compressed(spark, sf001, tmp_path):
+    from aerotune.plans import routes as plans
+    out = str(tmp_path / "trips")
+    trips = plans.run_one_stop_routes(plans.table(spark, sf001, "flight_records"),
+                                      plans.route_request_parse(spark, sf001), out)
+    assert not list((tmp_path / "trips/lines").glob("*.txt"))
+    assert spark.read.text(f"{out}/lines").count() == trips.count()
