@@ -171,3 +171,24 @@ def test_itinerary_lines_are_compressed(spark, sf001, tmp_path):
                                       plans.route_request_parse(spark, sf001), out)
     assert not list((tmp_path / "trips/lines").glob("*.txt"))
     assert spark.read.text(f"{out}/lines").count() == trips.count()
+
+
+@pytest.mark.parametrize("compat", [False, True])
+def test_correlations_need_no_linked_rows(spark, compat):
+    # Names and numbers are made up for the test.
+    rng = random.Random(5)
+    songs = spark.createDataFrame(
+        [("a", f"song {rng.choice('xyz')}{i}", f"r{i}", rng.choice([None, rng.random()]), 0.5) for i in range(40)],
+        "artist string, title string, release string, artist_familiarity double, artist_hotness double")
+    records = spark.createDataFrame(
+        [("a", f"song {rng.choice(['', 'x', 'y', 'z'])}", float(i), rng.choice([None, i * i]), "good", 4)
+         for i in range(60)],
+        "artist string, title string, price double, downloads int, confidence string, confidence_id int")
+    got = downloads.linked_correlations(*downloads.linkage.link_sides(records, songs), compat)
+    expected = {r.feature: r for r in downloads.correlations(
+        downloads.linkage.link_downloads(records, songs), compat).collect()}
+    rows = {r.feature: r for r in got.collect()}
+    assert set(rows) == set(expected) and rows["artist_familiarity"].pairs > 100
+    assert {n: r.pairs for n, r in rows.items()} == {n: r.pairs for n, r in expected.items()}
+    assert rows["artist_familiarity"].correlation == pytest.approx(expected["artist_familiarity"].correlation, rel=1e-9)
+    assert rows["artist_hotness"].correlation is None and expected["artist_hotness"].correlation is None
