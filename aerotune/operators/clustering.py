@@ -22,7 +22,7 @@ import heapq
 import math
 from fractions import Fraction
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,24 +220,40 @@ class HeadStack:
 _HEAD = "struct<x:double,y:double,distance:double,turn:bigint,position:bigint>"
 
 
+_SCANNED = f"task string, block bigint, own array<{_HEAD}>, cut boolean, top array<{_HEAD}>, short boolean"
+
+
 def _scan_blocks(k: int, most: int):
-    """Visits each block's points after its incoming heads; returns its own last heads and highest levels."""
+    """Visits each block's points after its incoming heads; returns its own last heads and highest levels.
+
+    A batch may hold many blocks. Only one of them at a time is turned into Python numbers.
+    """
+    heads_type = pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64()), ("distance", pa.float64()),
+                                     ("turn", pa.int64()), ("position", pa.int64())]))
+    schema = pa.schema([("task", pa.string()), ("block", pa.int64()), ("own", heads_type), ("cut", pa.bool_()),
+                        ("top", heads_type), ("short", pa.bool_())])
+    names = heads_type.value_type.names
+
+    def scan(row: pa.RecordBatch) -> dict:
+        task, block, heads, cut = (row.column(c)[0].as_py() for c in ("task", "block", "heads", "cut"))
+        stack = HeadStack([tuple(h[c] for c in names) for h in heads], cut)
+        points = row.column("points").flatten()
+        positions, xs, ys = (points.field(c).to_pylist() for c in ("position", "x", "y"))
+        top: list[tuple] = []
+        for position, x, y in zip(positions, xs, ys):
+            head = stack.visit(x, None if y is None or math.isnan(y) else y, position)
+            if len(top) < k:
+                heapq.heappush(top, (head[2:], head))
+            elif head[2:] > top[0][0]:
+                heapq.heapreplace(top, (head[2:], head))
+        own = [h for h in stack.heads if h[4] >= positions[0]]
+        return {"task": task, "block": block, "own": [dict(zip(names, h)) for h in own[-most:]],
+                "cut": len(own) > most, "top": [dict(zip(names, h)) for _, h in top], "short": stack.short}
+
     def run(batches):
-        for pdf in batches:
-            rows = []
-            for task, block, points, heads, cut in zip(*(pdf[c] for c in ("task", "block", "points", "heads", "cut"))):
-                stack = HeadStack([tuple(h[c] for c in ("x", "y", "distance", "turn", "position")) for h in heads], cut)
-                top: list[tuple] = []
-                for p in points:
-                    y = None if p["y"] is None or math.isnan(p["y"]) else p["y"]
-                    head = stack.visit(p["x"], y, p["position"])
-                    if len(top) < k:
-                        heapq.heappush(top, (head[2:], head))
-                    elif head[2:] > top[0][0]:
-                        heapq.heapreplace(top, (head[2:], head))
-                own = [h for h in stack.heads if h[4] >= points[0]["position"]]
-                rows.append((task, block, own[-most:], len(own) > most, [h for _, h in top], stack.short))
-            yield pd.DataFrame(rows, columns=["task", "block", "own", "cut", "top", "short"])
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield pa.RecordBatch.from_pylist([scan(batch.slice(i, 1))], schema=schema)
     return run
 
 
@@ -286,8 +302,7 @@ def _scan_until_settled(blocks: DataFrame, first: dict[tuple, tuple], k: int, mo
         asked = blocks.sparkSession.createDataFrame([(t, b, h, cut) for (t, b), (h, cut) in pending.items()],
                                                     f"task string, block bigint, heads array<{_HEAD}>, cut boolean")
         scanned = blocks.join(F.broadcast(asked), ["task", "block"]).select("task", "block", "points", "heads", "cut")
-        for r in scanned.mapInPandas(_scan_blocks(k, most), f"task string, block bigint, own array<{_HEAD}>, cut boolean, "
-                                                            f"top array<{_HEAD}>, short boolean").collect():
+        for r in scanned.mapInArrow(_scan_blocks(k, most), _SCANNED).collect():
             found[r["task"], r["block"]] = ([tuple(h) for h in r["own"]], r["cut"], [tuple(h) for h in r["top"]],
                                             r["short"])
         pending, standing, cut = {}, [], False

@@ -217,3 +217,24 @@ def test_driver_receives_few_heads_of_shrinking_gaps(spark):
     for i, p in enumerate(_shrinking(2100)[2000:], 2000):
         assert later.visit(p[0], None, i) == stack.visit(p[0], None, i)
     assert not later.short
+
+
+def test_a_scan_holds_one_block_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+    points = [{"position": i, "x": float(i), "y": None} for i in range(5_000)]
+
+    def peak(blocks: int) -> int:
+        rows = [{"task": "t", "block": b, "points": points, "heads": [], "cut": False} for b in range(blocks)]
+        batch = pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("task", pa.string()), ("block", pa.int64()),
+            ("points", pa.list_(pa.struct([("position", pa.int64()), ("x", pa.float64()), ("y", pa.float64())]))),
+            ("heads", pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64()), ("distance", pa.float64()),
+                                          ("turn", pa.int64()), ("position", pa.int64())]))), ("cut", pa.bool_())]))
+        tracemalloc.start()
+        assert sum(out.num_rows for out in clustering._scan_blocks(3, 64)([batch])) == blocks
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+    assert peak(20) < 2 * peak(1)
