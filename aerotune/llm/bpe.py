@@ -16,16 +16,18 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerotune.llm.tokens import LETTER_RUN, letter_spelling, with_ids
+from aerotune.llm.tokens import LETTER_RUN, id_batches, letter_spelling, with_ids
+from aerotune.llm.words import prepare_batches, tidy
 
 _END = "\x00"  # stands for the end of a word; the byte alphabet has no such character
 
@@ -138,20 +140,14 @@ def encode(documents: DataFrame, config: str) -> DataFrame:
     return with_ids(documents, config, PrefixEncoder)
 
 
-def decode(encoded: DataFrame, config: str) -> DataFrame:
-    """``encoded`` with the text of its ``ids`` in a column ``decoded`` (null ids: empty text).
-
-    Tokens are joined by one space, special tokens included, as is the rule for
-    vocabularies without a decoder of their own.
-    """
+def text_batches(spark: SparkSession, config: str) -> Callable[[Iterator], Iterator]:
+    """A function for ``mapInArrow`` that adds a column ``decoded`` to batches with a column ``ids``."""
     settings = json.loads(config)
     if settings.get("decoder"):
         raise ValueError("only vocabularies without a decoder are supported")
     names = {i: t for t, i in settings["model"]["vocab"].items()}
     names |= {t["id"]: t["content"] for t in settings["added_tokens"]}
-    shared = encoded.sparkSession.sparkContext.broadcast([names.get(i, "") for i in range(max(names) + 1)])
-    encoded = encoded.drop("decoded")
-    schema = encoded.withColumn("decoded", F.lit("")).schema
+    shared = spark.sparkContext.broadcast([names.get(i, "") for i in range(max(names) + 1)])
 
     def run(batches):
         tokens = pa.array(shared.value, pa.string())
@@ -166,13 +162,34 @@ def decode(encoded: DataFrame, config: str) -> DataFrame:
                     tokens.take(ids.flatten()))
                 yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(lists, " ")],
                                                  names=[*part.schema.names, "decoded"])
+    return run
 
-    return encoded.mapInArrow(run, schema)
+
+def decode(encoded: DataFrame, config: str) -> DataFrame:
+    """``encoded`` with the text of its ``ids`` in a column ``decoded`` (null ids: empty text).
+
+    Tokens are joined by one space, special tokens included, as is the rule for
+    vocabularies without a decoder of their own.
+    """
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(text_batches(encoded.sparkSession, config), encoded.withColumn("decoded", F.lit("")).schema)
 
 
 def round_trip(documents: DataFrame, config: str) -> DataFrame:
-    """Per document its ``ids``, their number, and digests of the ids and of their decoded text."""
-    both = decode(encode(documents.select("doc_id", "text"), config).drop("text"), config)
+    """Per document its ``ids``, their number, and digests of the ids and of their decoded text.
+
+    :func:`encode` and :func:`decode` one after the other would keep two Python
+    workers for every task. Here one worker does both.
+    """
+    spark = documents.sparkSession
+    prepare_batches(spark)
+    documents = documents.select("doc_id", "text")
+    encoding, decoding = id_batches(spark, config, PrefixEncoder), text_batches(spark, config)
+
+    def run(batches):
+        return decoding(batch.select(["doc_id", "ids"]) for batch in encoding(batches))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    both = documents.mapInArrow(tidy(run), f"doc_id {kind}, ids array<int>, decoded string")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
                        .alias("ids_sha256"),

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from aerotune.llm.words import (Column, WordTable, group_texts, prepare_batches, ranges, segment_sum,
@@ -68,7 +69,11 @@ class PieceIds:
         numbers = self.table.numbers(pieces)
         fresh = self.table.take_fresh()
         if fresh:
-            ids, each = self.encode(fresh)
+            try:
+                ids, each = self.encode(fresh)
+            except BaseException:
+                self._reset()  # the table must not name pieces without ids
+                raise
             self.first.extend(len(self.ids.values) + np.cumsum(each) - each)
             self.count.extend(each)
             self.ids.extend(ids)
@@ -143,6 +148,31 @@ class LibraryEncoder:
         return np.fromiter(chain.from_iterable(each), np.int32, int(counts.sum())), counts
 
 
+@lru_cache(maxsize=1)
+def known_pieces(config: str, make: Callable[[str], Callable] = LibraryEncoder) -> PieceIds:
+    """The ids of pieces met so far in this process.
+
+    Spark runs many tasks in one Python worker. Each goes on with what the tasks
+    before it have worked out.
+    """
+    return PieceIds(make(config))
+
+
+def id_batches(spark: SparkSession, config: str, make: Callable[[str], Callable]) -> Callable[[Iterator], Iterator]:
+    """A function for ``mapInArrow`` that adds a column ``ids`` to batches with a column ``text``."""
+    shared = spark.sparkContext.broadcast(config)
+
+    def run(batches):
+        known = known_pieces(shared.value, make)
+        for batch in batches:
+            for part, texts in group_texts(batch):
+                ids, counts = known.encode_texts(texts)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+                lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "ids"])
+    return run
+
+
 def with_ids(documents: DataFrame, config: str,
              make: Callable[[str], Callable] = LibraryEncoder) -> DataFrame:
     """``documents`` with the ids of every whole text in a column ``ids`` (null text: none).
@@ -151,19 +181,7 @@ def with_ids(documents: DataFrame, config: str,
     """
     prepare_batches(documents.sparkSession)
     documents = documents.drop("ids")
-    names = [*documents.columns, "ids"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", ids array<int>"
     if not documents.columns:
         raise ValueError("documents have no columns")
-    shared = documents.sparkSession.sparkContext.broadcast(config)
-
-    def run(batches):
-        known = PieceIds(make(shared.value))
-        for batch in batches:
-            for part, texts in group_texts(batch):
-                ids, counts = known.encode_texts(texts)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=names)
-
-    return documents.mapInArrow(tidy(run), schema)
+    return documents.mapInArrow(tidy(id_batches(documents.sparkSession, config, make)), schema)

@@ -89,3 +89,31 @@ def test_lengths_of_all_documents(spark, config, library):
         n = len(library.encode(r["text"] or "", add_special_tokens=False).ids)
         want[n] = want.get(n, 0) + 1
     assert found == want
+
+
+def test_tasks_of_one_worker_share_known_pieces():
+    from aerotune.llm.tokens import known_pieces
+    first = known_pieces(tokenizer_json())
+    first.encode_texts(["shared words"])
+    again = known_pieces(tokenizer_json())
+    assert again is first and "shared" in again.table
+
+
+def test_a_failed_encoding_leaves_no_piece_without_ids():
+    encoder, calls = LibraryEncoder(tokenizer_json()), []
+
+    def failing_once(pieces):
+        calls.append(pieces)
+        if len(calls) == 1:
+            raise MemoryError
+        return encoder(pieces)
+    known = PieceIds(failing_once)
+    with pytest.raises(MemoryError):
+        known.encode_texts(["some words"])
+    assert known.encode_texts(["some words"])[0].tolist() == encoder._ids("some words")
+
+
+def test_round_trip_needs_one_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    plan = bpe.round_trip(docs, tokenizer_json())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
