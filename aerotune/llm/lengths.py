@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotune.llm.tokens import LibraryEncoder, PieceIds
+from aerotune.llm.tokens import known_pieces
 from aerotune.llm.words import group_texts
 from aerotune.session import ensure_checkpoint_dir
 
@@ -25,7 +25,7 @@ def length_histogram(documents: DataFrame, config: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(config)
 
     def run(batches):
-        known = PieceIds(LibraryEncoder(shared.value))
+        known = known_pieces(shared.value)
         for batch in batches:
             for _, texts in group_texts(batch):
                 yield pa.RecordBatch.from_arrays([pa.array(known.lengths(texts), pa.int64())],

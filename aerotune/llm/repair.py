@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotune.llm.sizes import broadcast_if_small
-from aerotune.llm.tokens import LibraryEncoder, PieceIds
+from aerotune.llm.tokens import known_pieces
 from aerotune.llm.words import group_texts, ranges, segment_sum
 
 END_ID = 2
@@ -135,7 +135,7 @@ def write_tokens(documents: DataFrame, config: str, path: str) -> None:
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        known, row = PieceIds(LibraryEncoder(shared.value)), 0
+        known, row = known_pieces(shared.value), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             for docs, texts in group_texts(batch, chars=STRETCH):
