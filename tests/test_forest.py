@@ -1,4 +1,4 @@
-"""The regression forest."""
+"""The regression forest and the word embeddings that feed it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from aerotune.operators.features import TextEmbedding
 from aerotune.operators.forest import RegressionForest, RegressionForestModel
 
 
@@ -44,3 +45,13 @@ def test_equal_labels_give_one_leaf_a_tree(rows):
     model = RegressionForest("y", 2, 5, 1).fit(rows.withColumn("y", F.lit(0.1)))
     assert model.nodes.count() == 2 and not model.importances().any()
     assert model.transform(rows).first().prediction == pytest.approx(0.1)
+
+
+def test_repeated_texts_do_not_change_embeddings(spark):
+    texts = spark.createDataFrame([(["red", "song"],), (["blue", "song"],), (["red", "moon"],)], "words array<string>")
+    often = texts.join(spark.range(50)).repartition(7).select("words")
+    once, repeated = [{r.word: r.vector.toArray().tolist() for r in TextEmbedding(
+        vectorSize=4, minCount=0, seed=1, inputCol="words", outputCol="v", numPartitions=2).fit(t).getVectors().collect()}
+        for t in (texts, often)]
+    assert set(once) == set(repeated) == {"red", "blue", "song", "moon"}
+    assert all(repeated[w] == pytest.approx(once[w], abs=1e-3) for w in once)
